@@ -15,13 +15,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logslice.functions import parsing as P
 
 _TOKENS = "_tokens"
 
+# DuckDB statement of the line parser over a ``log_lines`` table, used as an
+# independent check of the Spark parser (RE2 and Java agree on these patterns
+# for the white space that occurs in access logs: space, tab, CR, LF).
+PARSE_LINES_SQL = r"""
+SELECT file_key, line_no, value,
+       CASE WHEN ts IS NOT NULL THEN split_part(toks[3], ':', 1) END AS ip,
+       epoch_us(ts) // 1000000 AS ts_sec,
+       strftime(ts, '%Y-%m-%dT%H:%M:%S') AS ts_text,
+       CASE WHEN ts IS NULL THEN NULL
+            WHEN regexp_matches(toks[12], '(?is)^"(?:GET|PUT)(.*)HTTP/1\.1"$')
+            THEN trim(regexp_extract(toks[12], '(?is)^"(?:GET|PUT)(.*)HTTP/1\.1"$', 1))
+            ELSE toks[12] END AS url,
+       CASE WHEN len(toks) < 12 THEN 'too_few_tokens'
+            WHEN ts IS NULL THEN 'bad_timestamp' END AS reason
+FROM (
+  SELECT *, CASE WHEN len(toks) >= 12
+                  AND regexp_full_match(substr(toks[1], 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(substr(toks[1], 1, 19), '%Y-%m-%dT%H:%M:%S') END AS ts
+  FROM (SELECT file_key, line_no, value, regexp_extract_all(value, '"[^"]*"|\S+') AS toks FROM log_lines)
+)
+"""
+
+PARSE_ACCESS_LOG_SQL = f"SELECT value, ip, ts_sec, ts_text, url FROM ({PARSE_LINES_SQL})"
+
+FILTER_VALID_HITS_SQL = f"SELECT ip, ts_sec, url FROM ({PARSE_LINES_SQL}) WHERE reason IS NULL"
+
+QUARANTINE_INVALID_LINES_SQL = (
+    f"SELECT file_key, line_no, value, reason FROM ({PARSE_LINES_SQL}) WHERE reason IS NOT NULL"
+)
+
+INGESTED_HITS_SQL = (
+    f"SELECT file_key, line_no, ip, ts_sec, url FROM ({PARSE_LINES_SQL}) WHERE reason IS NULL"
+)
+
 
 def _with_tokens(lines: DataFrame, value_col: str) -> DataFrame:
     # explode(array(x)) yields x once; as a Generate it is a barrier to
@@ -29,35 +63,40 @@ def _with_tokens(lines: DataFrame, value_col: str) -> DataFrame:
     return lines.select("*", F.explode(F.array(P.tokens(value_col))).alias(_TOKENS))
 
 
-def _parsed_columns(value_col: str) -> dict[str, Column]:
-    toks = F.col(_TOKENS)
-    time_tok = P.token(toks, 0)
-    ts = P.epoch_seconds(time_tok)
-    enough = F.size(toks) >= P.MIN_TOKENS
-    valid = enough & ts.isNotNull()
-    reason = (
-        F.when(~enough, F.lit(P.REASON_TOO_FEW_TOKENS))
-        .when(ts.isNull(), F.lit(P.REASON_BAD_TIMESTAMP))
-    )
-    return {
-        "ip": F.when(valid, P.client_ip(P.token(toks, 2))),
-        "ts_sec": F.when(valid, ts),
-        "ts_text": F.when(valid, P.time_text(time_tok)),
-        "url": F.when(valid, P.request_url(P.token(toks, 11))),
-        "reason": reason,
-    }
-
-
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ("value",), value_col: str = "value") -> DataFrame:
     """Parse ``value_col`` and keep the ``keep`` columns beside the result.
 
     Output: ``keep`` columns, then ``ip, ts_sec, ts_text, url, reason``.
     ``reason`` is null for a valid line, else ``too_few_tokens`` or
     ``bad_timestamp``; the four hit fields are null exactly when it is set.
+
+    Three projections: tokens (once, behind the ``explode`` barrier), then the
+    raw fields with the time parsed once, then the validity-gated outputs.
+    Catalyst keeps the middle projection because its parsed time is not a
+    cheap expression and is used several times.
     """
-    cols = _parsed_columns(value_col)
-    return _with_tokens(lines.select(*dict.fromkeys([*keep, value_col])), value_col).select(
-        *keep, *(expr.alias(name) for name, expr in cols.items())
+    cols = list(dict.fromkeys([*keep, value_col]))
+    toks = F.col(_TOKENS)
+    fields = _with_tokens(lines.select(*cols), value_col).select(
+        *cols,
+        F.size(toks).alias("_n"),
+        P.token(toks, 0).alias("_t0"),
+        P.token(toks, 2).alias("_t2"),
+        P.token(toks, 11).alias("_t11"),
+        P.epoch_seconds(P.token(toks, 0)).alias("_ts"),
+    )
+    enough = F.col("_n") >= P.MIN_TOKENS
+    valid = enough & F.col("_ts").isNotNull()
+    reason = F.when(~enough, F.lit(P.REASON_TOO_FEW_TOKENS)).when(
+        F.col("_ts").isNull(), F.lit(P.REASON_BAD_TIMESTAMP)
+    )
+    return fields.select(
+        *keep,
+        F.when(valid, P.client_ip(F.col("_t2"))).alias("ip"),
+        F.when(valid, F.col("_ts")).alias("ts_sec"),
+        F.when(valid, P.time_text(F.col("_t0"))).alias("ts_text"),
+        F.when(valid, P.request_url(F.col("_t11"))).alias("url"),
+        reason.alias("reason"),
     )
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logslice.operators.sessions import session_label
+from logslice.operators.sessions import WEB_HITS_SQL, sessionize_sql, session_label
 
 
 def usable_hits(hits: DataFrame) -> DataFrame:
@@ -226,3 +226,128 @@ def client_profile(sessions: DataFrame) -> DataFrame:
         "ip", "hits", "sessions", "unique_urls", "avg_time_sec",
         F.col("b.url").alias("top_url"), (-F.col("b.neg_hits")).alias("top_url_hits"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Independent statements of the reports, used to check the Spark plans. Each
+# builder takes the SQL of its input: hits ``ip, ts_sec, url`` or sessionized
+# hits (hits plus ``session_id, session, anchor_sec``).
+
+
+def hits_per_session_ip_sql(s: str) -> str:
+    return f"SELECT session, ip, count(*) AS hits FROM ({s}) GROUP BY session, ip"
+
+
+def unique_urls_per_session_sql(s: str) -> str:
+    return f"SELECT session, count(DISTINCT url) AS unique_urls FROM ({s}) GROUP BY session"
+
+
+def unique_urls_per_session_ip_sql(s: str) -> str:
+    return f"SELECT session, ip, count(DISTINCT url) AS unique_urls FROM ({s}) GROUP BY session, ip"
+
+
+def time_spent_per_ip_url_sql(h: str) -> str:
+    return f"SELECT ip, url, max(ts_sec) - min(ts_sec) AS span_sec FROM ({h}) GROUP BY ip, url"
+
+
+def avg_time_per_ip_sql(h: str) -> str:
+    return (f"SELECT ip, (sum(span_sec) // count(*))::BIGINT AS avg_time_sec "
+            f"FROM ({time_spent_per_ip_url_sql(h)}) GROUP BY ip")
+
+
+def hits_per_ip_url_sql(h: str) -> str:
+    return f"SELECT ip, url, count(*) AS hits FROM ({h}) GROUP BY ip, url"
+
+
+def top_url_per_ip_sql(h: str) -> str:
+    return f"""
+SELECT ip, url, hits FROM (
+  SELECT ip, url, hits, row_number() OVER (PARTITION BY ip ORDER BY hits DESC, url ASC) AS r
+  FROM ({hits_per_ip_url_sql(h)})
+) WHERE r = 1
+"""
+
+
+def most_engaged_ips_sql(h: str, k: int = 10) -> str:
+    return f"""
+SELECT (row_number() OVER (ORDER BY avg_time_sec DESC, ip ASC))::INT AS rank, ip, avg_time_sec
+FROM ({avg_time_per_ip_sql(h)}) ORDER BY avg_time_sec DESC, ip ASC LIMIT {int(k)}
+"""
+
+
+_S = sessionize_sql(WEB_HITS_SQL, 300)
+_H = WEB_HITS_SQL
+
+HITS_PER_SESSION_IP_SQL = hits_per_session_ip_sql(_S)
+UNIQUE_URLS_PER_SESSION_SQL = unique_urls_per_session_sql(_S)
+UNIQUE_URLS_PER_SESSION_IP_SQL = unique_urls_per_session_ip_sql(_S)
+TIME_SPENT_PER_IP_URL_SQL = time_spent_per_ip_url_sql(_H)
+AVG_TIME_PER_IP_SQL = avg_time_per_ip_sql(_H)
+HITS_PER_IP_URL_SQL = hits_per_ip_url_sql(_H)
+TOP_URL_PER_IP_SQL = top_url_per_ip_sql(_H)
+MOST_ENGAGED_IPS_SQL = most_engaged_ips_sql(_H)
+
+SESSION_URL_HITS_SQL = f"SELECT session, ip, url, count(*) AS hits FROM ({_S}) GROUP BY session, ip, url"
+
+TIME_IN_SESSION_PER_IP_SQL = f"""
+SELECT session, ip, min(ts_sec) AS first_sec, max(ts_sec) AS last_sec,
+       max(ts_sec) - min(ts_sec) AS span_sec, count(*) AS hits
+FROM ({_S}) GROUP BY session, ip
+"""
+
+AVG_SESSION_SPAN_PER_IP_SQL = f"""
+SELECT ip, count(*) AS sessions, (sum(span) // count(*))::BIGINT AS avg_span_sec
+FROM (SELECT session, ip, max(ts_sec) - min(ts_sec) AS span FROM ({_S}) GROUP BY session, ip)
+GROUP BY ip
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT session_id, session, min(anchor_sec) AS anchor_sec, max(ts_sec) AS last_sec, count(*) AS hits,
+       count(DISTINCT ip) AS clients, count(DISTINCT url) AS unique_urls
+FROM ({_S}) GROUP BY session_id, session
+"""
+
+NEW_CLIENTS_PER_SESSION_SQL = f"""
+WITH s AS ({_S}),
+firsts AS (SELECT ip, min(session_id) AS first_id FROM s GROUP BY ip)
+SELECT s.session, count(DISTINCT s.ip) AS clients,
+       count(DISTINCT CASE WHEN f.first_id = s.session_id THEN s.ip END) AS new_clients
+FROM s JOIN firsts f USING (ip) GROUP BY s.session
+"""
+
+TOP_URL_PER_SESSION_SQL = f"""
+SELECT session, url, hits FROM (
+  SELECT session, url, hits, row_number() OVER (PARTITION BY session ORDER BY hits DESC, url ASC) AS r
+  FROM (SELECT session, url, count(*) AS hits FROM ({_S}) GROUP BY session, url)
+) WHERE r = 1
+"""
+
+TOP_CLIENTS_PER_SESSION_SQL = f"""
+SELECT session, rank::INT AS rank, ip, hits FROM (
+  SELECT session, ip, hits, row_number() OVER (PARTITION BY session ORDER BY hits DESC, ip ASC) AS rank
+  FROM (SELECT session, ip, count(*) AS hits FROM ({_S}) GROUP BY session, ip)
+) WHERE rank <= 10
+"""
+
+ENGAGED_CLIENTS_WITH_TOP_URL_SQL = f"""
+SELECT m.rank, m.ip, m.avg_time_sec, t.url AS top_url, t.hits AS top_url_hits
+FROM ({MOST_ENGAGED_IPS_SQL}) m JOIN ({TOP_URL_PER_IP_SQL}) t USING (ip)
+"""
+
+CLIENT_PROFILE_SQL = f"""
+WITH s AS ({_S}),
+per_url AS (SELECT ip, url, count(*) AS hits, max(ts_sec) - min(ts_sec) AS span FROM s GROUP BY ip, url),
+per_ip AS (SELECT ip, sum(hits)::BIGINT AS hits, count(*) AS unique_urls,
+                  (sum(span) // count(*))::BIGINT AS avg_time_sec FROM per_url GROUP BY ip),
+fav AS (SELECT ip, url AS top_url, hits AS top_url_hits FROM (
+          SELECT ip, url, hits, row_number() OVER (PARTITION BY ip ORDER BY hits DESC, url ASC) AS r
+          FROM per_url) WHERE r = 1),
+ses AS (SELECT ip, count(DISTINCT session_id) AS sessions FROM s GROUP BY ip)
+SELECT ip, hits, sessions, unique_urls, avg_time_sec, top_url, top_url_hits
+FROM per_ip JOIN ses USING (ip) JOIN fav USING (ip)
+"""
+
+WRITE_REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY session, ip) AS n, '(' || session || ',' || ip || ',' || hits || ')' AS line
+FROM ({HITS_PER_SESSION_IP_SQL})
+"""

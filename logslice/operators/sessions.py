@@ -202,6 +202,40 @@ def _stitch(
     return entries, offset, last_anchor
 
 
+# DuckDB statements of the session chain, used to check the parallel
+# computation: a recursive walk over the distinct seconds, one step per
+# session, then an as-of join of every hit to the last anchor at or before it.
+WEB_HITS_SQL = "SELECT ip, ts_sec, url FROM web_hits WHERE ip IS NOT NULL AND url IS NOT NULL"
+
+
+def sessionize_sql(hits_sql: str, window_sec: int) -> str:
+    return f"""
+WITH RECURSIVE hits AS ({hits_sql}),
+secs AS (SELECT DISTINCT ts_sec FROM hits),
+anchors(session_id, anchor_sec) AS (
+  SELECT 1::BIGINT, min(ts_sec) FROM secs
+  UNION ALL
+  SELECT session_id + 1, (SELECT min(ts_sec) FROM secs WHERE ts_sec > anchor_sec + {int(window_sec)})
+  FROM anchors WHERE anchor_sec IS NOT NULL
+)
+SELECT h.ip, h.ts_sec, h.url, a.session_id, 'Session_' || a.session_id AS session, a.anchor_sec
+FROM hits h ASOF JOIN (SELECT * FROM anchors WHERE anchor_sec IS NOT NULL) a ON h.ts_sec >= a.anchor_sec
+"""
+
+
+SESSIONIZE_SQL = sessionize_sql(WEB_HITS_SQL, 300)
+
+SESSION_ANCHORS_SQL = f"""
+SELECT DISTINCT session_id, session, anchor_sec FROM ({SESSIONIZE_SQL})
+"""
+
+SESSION_COUNT_BY_WINDOW_SQL = " UNION ALL ".join(
+    f"""(SELECT {m}::INT AS window_minutes, count(*)::BIGINT AS sessions, max(hits)::BIGINT AS max_session_hits
+       FROM (SELECT session_id, count(*) AS hits FROM ({sessionize_sql(WEB_HITS_SQL, 60 * m)}) GROUP BY session_id))"""
+    for m in (0, 1, 5, 30, 60, 1440)
+)
+
+
 class SessionChain:
     """The anchors of a set of hit seconds for one window.
 
@@ -307,3 +341,36 @@ def sessionize_with_chain(hits: DataFrame, window_minutes: int = 5, state: Sessi
     """``sessionize`` that also returns the chain (session count and end state)."""
     chain = SessionChain(hits, window_seconds(window_minutes), state, ts_col=ts_col)
     return chain.label(hits, ts_col=ts_col), chain
+
+
+# Windows (minutes) compared by ``session_count_by_window``.
+WINDOW_CHOICES = (0, 1, 5, 30, 60, 1440)
+
+
+def session_count_by_window(hits: DataFrame, windows: tuple[int, ...] = WINDOW_CHOICES) -> DataFrame:
+    """``window_minutes, sessions, max_session_hits`` for each candidate window.
+
+    Hits are first reduced to per-second counts (at most one row per second),
+    and every window's chain and labels are computed on that small table.
+    """
+    per_sec = (
+        hits.groupBy(F.col("ts_sec").cast("long").alias("ts_sec"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("ts_sec").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    parts = []
+    for minutes in windows:
+        chain = SessionChain(per_sec, window_seconds(minutes))
+        per_session = chain.label(per_sec).groupBy("session_id").agg(F.sum("n").alias("hits"))
+        parts.append(
+            per_session.agg(F.max("hits").cast("long").alias("max_session_hits")).select(
+                F.lit(minutes).cast("int").alias("window_minutes"),
+                F.lit(chain.count).cast("long").alias("sessions"),
+                "max_session_hits",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("sessions") > 0)
