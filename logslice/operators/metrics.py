@@ -351,3 +351,8 @@ WRITE_REPORT_SQL = f"""
 SELECT row_number() OVER (ORDER BY session, ip) AS n, '(' || session || ',' || ip || ',' || hits || ')' AS line
 FROM ({HITS_PER_SESSION_IP_SQL})
 """
+
+FIRST_LAST_PER_IP_URL_SQL = f"""
+SELECT ip, url, min(ts_sec) AS first_sec, max(ts_sec) AS last_sec, max(ts_sec) - min(ts_sec) AS span_sec
+FROM ({_H}) GROUP BY ip, url
+"""

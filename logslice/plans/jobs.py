@@ -283,3 +283,7 @@ RUN_LOG_REPORTS_SQL = most_engaged_ips_sql(FILTER_VALID_HITS_SQL)
 ENGAGEMENT_REPORT_JOB_SQL = avg_time_per_ip_sql(FILTER_VALID_HITS_SQL)
 TOP_URL_JOB_SQL = top_url_per_ip_sql(FILTER_VALID_HITS_SQL)
 INGEST_LOG_LINES_SQL = INGESTED_HITS_SQL
+
+INGEST_NEW_LOG_FILES_SQL = (
+    f"SELECT * FROM ({INGESTED_HITS_SQL}) WHERE file_key IN (SELECT file_key FROM log_files)"
+)

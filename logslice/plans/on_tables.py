@@ -220,3 +220,56 @@ def engagement_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.top_url_job(spark, log_lines(spark, tables_dir))
+
+
+# ------------------------------------------------------------ runs that keep state
+
+# Stop time of the first of the two runs of ``resume_sessionize_after_stop``:
+# 2025-06-05 00:00 UTC.
+RESUME_CUTOFF_SEC = 1_749_081_600
+
+# Number of consecutive slices ``upsert_time_spent_per_ip_url`` merges.
+UPSERT_SLICES = 4
+
+
+def resume_sessionize_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label hits before a stop, store labels and chain state, then resume on later hits."""
+    from logslice.plans.incremental import SessionLabelStore
+
+    store = SessionLabelStore(spark, output_folder(spark, "session-labels"), DEFAULT_WINDOW_MINUTES)
+    hits = web_hits(spark, tables_dir)
+    store.label(hits.where(F.col("ts_sec") < RESUME_CUTOFF_SEC))
+    # A later run, started after the stop, sees only the newer hits plus the stored state.
+    store.label(hits.where(F.col("ts_sec") >= RESUME_CUTOFF_SEC))
+    return store.table()
+
+
+def upsert_hits_per_session_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logslice.plans import incremental
+
+    return incremental.upsert_hits_per_session_ip(
+        spark, web_hits(spark, tables_dir), output_folder(spark, "hits-per-session-ip"), DEFAULT_WINDOW_MINUTES
+    )
+
+
+def upsert_time_spent_per_ip_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logslice.plans import incremental
+
+    raw = table(spark, tables_dir, "web_hits")
+    slices = incremental.row_slices(raw, UPSERT_SLICES)
+    return incremental.upsert_time_spent_per_ip_url(spark, slices, output_folder(spark, "time-spent"))
+
+
+def ingest_new_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the manifest's objects run by run, one run per delivery day, until all are in."""
+    from logslice.plans import incremental
+
+    files = table(spark, tables_dir, "log_files")
+    lines = log_lines(spark, tables_dir)
+    root = output_folder(spark, "ingest")
+    days = [r[0] for r in files.select(F.to_date("delivered_at").alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        cutoff = F.to_timestamp(F.lit(f"{day.isoformat()} 23:59:59.999999"))
+        incremental.ingest_new_log_files(spark, files, lines, root, delivered_by=cutoff)
+    incremental.ingest_new_log_files(spark, files, lines, root)
+    return incremental.ingested_hits(spark, root)
