@@ -32,6 +32,7 @@ from __future__ import annotations
 
 import bisect
 import sys
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -253,14 +254,19 @@ class SessionChain:
         self.prior = state
         b = block_seconds(w)
         enter_after = None if state is None else state.last_anchor + w
-        secs = (
+        # The instance tag makes this cached plan unique: Spark matches cached
+        # data by plan, and a chain built later over the same folder after new
+        # files arrived must not pick up these seconds.
+        cached = (
             seconds.select(F.col(ts_col).cast("long").alias("ts_sec"))
             .where(F.col("ts_sec").isNotNull())
             .distinct()
             .withColumn("block", floor_div(F.col("ts_sec"), b))
+            .withColumn("_chain", F.lit(uuid.uuid4().hex))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self._seconds = secs
+        self._seconds = cached
+        secs = cached.select("ts_sec", "block")
 
         def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
             return _summarize_block(pdf, w, b, enter_after)
@@ -281,7 +287,12 @@ class SessionChain:
         self.anchors = new_anchors
 
     def release(self) -> None:
-        """Drop the cached distinct seconds (the anchors are recomputed if used again)."""
+        """Drop the cached distinct seconds (the anchors are recomputed if used again).
+
+        Release before the hits' source changes: Spark matches cached data by
+        plan, so a later chain over the same folder with new files would
+        otherwise reuse these seconds.
+        """
         self._seconds.unpersist()
 
     def bucketed_anchors(self) -> DataFrame:
