@@ -16,7 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Token pattern: a quoted run closed by the next quote, else a run of non-blanks.
-TOKEN_PATTERN = r'"[^"]*"|\S+'
+# The possessive quantifiers match exactly the same tokens as '"[^"]*"|\S+'
+# but never backtrack.
+TOKEN_PATTERN = r'"[^"]*+"|\S++'
 
 # A request line that yields a bare URL: quote, GET or PUT (any letter case),
 # the target, HTTP/1.1 and the closing quote. Group 1 is the target.

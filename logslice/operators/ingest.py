@@ -57,19 +57,37 @@ INGESTED_HITS_SQL = (
 )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the input has fewer splits than cores.
+
+    Tokenizing is the costly step of every job, and an input of a few gzip
+    objects (which cannot be split) or one large file with few row groups
+    would leave most cores idle. A large input already has many splits and
+    is left alone, so no shuffle of raw text is added at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def _with_tokens(lines: DataFrame, value_col: str) -> DataFrame:
     # explode(array(x)) yields x once; as a Generate it is a barrier to
     # predicate pushdown, so the regex stays evaluated once per line.
     return lines.select("*", F.explode(F.array(P.tokens(value_col))).alias(_TOKENS))
 
 
-def parse_lines(lines: DataFrame, keep: Sequence[str] = ("value",), value_col: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ("value",), value_col: str = "value",
+                extra_tokens: dict[str, int] | None = None) -> DataFrame:
     """Parse ``value_col`` and keep the ``keep`` columns beside the result.
 
     Output: ``keep`` columns, then ``ip, ts_sec, ts_text, url, reason``.
     ``reason`` is null for a valid line, else ``too_few_tokens`` or
     ``bad_timestamp``; the four hit fields are null exactly when it is set.
 
+    ``extra_tokens`` maps output names to token positions to carry raw
+    tokens as well (null when the line is shorter).
+
     Three projections: tokens (once, behind the ``explode`` barrier), then the
     raw fields with the time parsed once, then the validity-gated outputs.
     Catalyst keeps the middle projection because its parsed time is not a
@@ -77,13 +95,14 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ("value",), value_col: s
     """
     cols = list(dict.fromkeys([*keep, value_col]))
     toks = F.col(_TOKENS)
-    fields = _with_tokens(lines.select(*cols), value_col).select(
+    fields = _with_tokens(spread_lines(lines.select(*cols)), value_col).select(
         *cols,
         F.size(toks).alias("_n"),
         P.token(toks, 0).alias("_t0"),
         P.token(toks, 2).alias("_t2"),
         P.token(toks, 11).alias("_t11"),
         P.epoch_seconds(P.token(toks, 0)).alias("_ts"),
+        *[P.token(toks, i).alias(name) for name, i in (extra_tokens or {}).items()],
     )
     enough = F.col("_n") >= P.MIN_TOKENS
     valid = enough & F.col("_ts").isNotNull()
@@ -97,6 +116,7 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ("value",), value_col: s
         F.when(valid, P.time_text(F.col("_t0"))).alias("ts_text"),
         F.when(valid, P.request_url(F.col("_t11"))).alias("url"),
         reason.alias("reason"),
+        *(extra_tokens or {}).keys(),
     )
 
 

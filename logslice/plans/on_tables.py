@@ -273,3 +273,27 @@ def ingest_new_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         incremental.ingest_new_log_files(spark, files, lines, root, delivered_by=cutoff)
     incremental.ingest_new_log_files(spark, files, lines, root)
     return incremental.ingested_hits(spark, root)
+
+
+# ------------------------------------------------------------ learning from clients
+
+
+def bot_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every client of the log lines as bot or not, trained on reviewed clients."""
+    from logslice.ml.bots import bot_client_classifier as classify
+
+    result, _ = classify(log_lines(spark, tables_dir), table(spark, tables_dir, "client_reviews"))
+    return result
+
+
+def client_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logslice.ml.clusters import client_behaviour_clusters as clusters
+
+    return clusters(log_lines(spark, tables_dir))
+
+
+def engagement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logslice.ml.forecast import engagement_forecast as forecast
+
+    result, _ = forecast(web_hits(spark, tables_dir))
+    return result
