@@ -85,6 +85,34 @@ def redelivered_objects(log_files: DataFrame, log_lines: DataFrame) -> DataFrame
     )
 
 
+def deduplicated_hits(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Valid hits with stored copies and redelivered copies removed.
+
+    A row stored twice (same ``file_key`` and ``line_no``) counts once. Lines
+    of objects that cover the same log window (same balancer, node and window
+    start in the manifest) count once per ``(line_no, value)``, credited to
+    the earliest delivered object that holds them. Lines of objects missing
+    from the manifest are kept under their own key. Output:
+    ``file_key, line_no, ip, ts_sec, url``.
+    """
+    objects = distinct_objects(log_files).select(
+        "file_key", "lb_name", "node_ip", "window_start", "delivered_at"
+    )
+    lines = log_lines.select("file_key", "line_no", "value").dropDuplicates(["file_key", "line_no"])
+    keyed = lines.join(objects, "file_key", "left").withColumn(
+        "_window", F.when(F.col("lb_name").isNotNull(),
+                          F.struct("lb_name", "node_ip", "window_start")).otherwise(F.struct(
+                              F.col("file_key").alias("lb_name"), F.lit(None).cast("string").alias("node_ip"),
+                              F.lit(None).cast(objects.schema["window_start"].dataType).alias("window_start")))
+    )
+    first = keyed.groupBy("_window", "line_no", "value").agg(
+        F.min(F.struct(F.col("delivered_at"), F.col("file_key"))).alias("_first")
+    )
+    kept = first.select(F.col("_first.file_key").alias("file_key"), "line_no", "value")
+    parsed = parse_lines(kept, keep=("file_key", "line_no"))
+    return parsed.where(F.col("reason").isNull()).select("file_key", "line_no", "ip", "ts_sec", "url")
+
+
 def reconcile_session_hits(hits: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per client: valid lines vs. hits summed over the session report.
 
@@ -135,6 +163,21 @@ SELECT g.lb_name, g.node_ip, g.window_start, g.copies, g.first_delivered, g.last
 FROM g LEFT JOIN sg ON g.lb_name = sg.lb_name AND g.node_ip = sg.node_ip AND g.window_start = sg.window_start
 """
 
+DEDUPLICATED_HITS_SQL = f"""
+WITH o AS (SELECT DISTINCT file_key, lb_name, node_ip, window_start, delivered_at FROM log_files),
+l AS (SELECT file_key, line_no, any_value(value) AS value FROM log_lines GROUP BY file_key, line_no),
+k AS (SELECT l.file_key, l.line_no, l.value, o.delivered_at,
+             CASE WHEN o.file_key IS NULL THEN l.file_key ELSE o.lb_name END AS w1,
+             o.node_ip AS w2, o.window_start AS w3
+      FROM l LEFT JOIN o ON l.file_key = o.file_key),
+kept AS (SELECT arg_min(file_key, (delivered_at, file_key)) AS file_key, line_no, value
+         FROM k GROUP BY w1, w2, w3, line_no, value),
+log_lines_kept AS (SELECT * FROM kept)
+SELECT file_key, line_no, ip, ts_sec, url
+FROM ({PARSE_LINES_SQL.replace("FROM log_lines", "FROM log_lines_kept")})
+WHERE reason IS NULL
+"""
+
 RECONCILE_SESSION_HITS_SQL = f"""
 WITH s AS ({sessionize_sql(FILTER_VALID_HITS_SQL, 300)}),
 r AS (SELECT ip, sum(hits)::BIGINT AS session_hits, count(*) AS sessions

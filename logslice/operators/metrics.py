@@ -80,7 +80,7 @@ def avg_session_span_per_ip(sessions: DataFrame) -> DataFrame:
     )
     return per_session.groupBy("ip").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.floor(F.sum("span_sec") / F.count(F.lit(1))).cast("long").alias("avg_span_sec"),
+        F.expr("sum(span_sec) div count(1)").alias("avg_span_sec"),
     )
 
 
@@ -152,7 +152,7 @@ def avg_time_per_ip(hits: DataFrame) -> DataFrame:
     """``ip, avg_time_sec``: mean of a client's per-URL spans, zero spans included, rounded down."""
     spans = time_spent_per_ip_url(hits)
     return spans.groupBy("ip").agg(
-        F.floor(F.sum("span_sec") / F.count(F.lit(1))).cast("long").alias("avg_time_sec")
+        F.expr("sum(span_sec) div count(1)").alias("avg_time_sec")
     )
 
 
@@ -216,7 +216,7 @@ def client_profile(sessions: DataFrame) -> DataFrame:
     per_ip = per_url.groupBy("ip").agg(
         F.sum("hits").alias("hits"),
         F.count(F.lit(1)).alias("unique_urls"),
-        F.floor(F.sum("span_sec") / F.count(F.lit(1))).cast("long").alias("avg_time_sec"),
+        F.expr("sum(span_sec) div count(1)").alias("avg_time_sec"),
         F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("url").alias("url"))).alias("b"),
     )
     per_session = sessions.select("ip", "session_id").distinct().groupBy("ip").agg(

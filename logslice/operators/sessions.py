@@ -108,6 +108,29 @@ def _next_pointers(t: np.ndarray, w: int) -> np.ndarray:
     return np.searchsorted(t, t + w, side="right")
 
 
+def _chain_outcomes(t: np.ndarray, w: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every second ``t[i]`` taken as an anchor: anchors from it to the block end, and the last one.
+
+    The next anchor after ``t[i]`` is the first second above ``t[i] + w``.
+    Pointer jumping follows all chains at once: after round r each element
+    knows the 2**r-th element ahead on its chain, how many anchors lie
+    before it and the last of them, so ``log2(n)`` vectorized rounds suffice.
+    """
+    n = len(t)
+    jump = np.append(_next_pointers(t, w), n)
+    count = np.append(np.ones(n, dtype=np.int64), 0)
+    last = np.append(np.arange(n, dtype=np.int64), -1)
+    while True:
+        ahead = jump[:n]
+        if np.all(ahead == n):
+            break
+        moving = ahead != n
+        count[:n] = count[:n] + count[ahead]
+        last[:n] = np.where(moving, last[ahead], last[:n])
+        jump[:n] = jump[ahead]
+    return count[:n], t[last[:n]]
+
+
 def _summarize_block(pdf: pd.DataFrame, w: int, b: int, enter_after: int | None) -> pd.DataFrame:
     """Chain outcomes of one block for every possible entry second.
 
@@ -119,26 +142,15 @@ def _summarize_block(pdf: pd.DataFrame, w: int, b: int, enter_after: int | None)
     t = np.unique(pdf["ts_sec"].to_numpy(dtype=np.int64))
     block = int(pdf["block"].iloc[0])
     n = len(t)
-    nxt = _next_pointers(t, w).tolist()
-    tl = t.tolist()
-    cnt = [0] * n
-    last = [0] * n
-    for i in range(n - 1, -1, -1):
-        j = nxt[i]
-        if j < n:
-            cnt[i] = cnt[j] + 1
-            last[i] = last[j]
-        else:
-            cnt[i] = 1
-            last[i] = tl[i]
+    cnt, last = _chain_outcomes(t, w)
     # Highest threshold with which an earlier chain can enter this block.
     reach = block * b + w - 1
     if enter_after is not None:
         reach = max(reach, enter_after)
     k = int(np.searchsorted(t, reach, side="right"))
     m = min(k, n - 1) + 1
-    c_cnt = np.asarray(cnt[:m], dtype=np.int64)
-    c_last = np.asarray(last[:m], dtype=np.int64)
+    c_cnt = cnt[:m]
+    c_last = last[:m]
     change = np.ones(m, dtype=bool)
     change[1:] = (c_cnt[1:] != c_cnt[:-1]) | (c_last[1:] != c_last[:-1])
     starts = np.flatnonzero(change)

@@ -199,6 +199,10 @@ def redelivered_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.redelivered_objects(table(spark, tables_dir, "log_files"), log_lines(spark, tables_dir))
 
 
+def deduplicated_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.deduplicated_hits(log_lines(spark, tables_dir), table(spark, tables_dir, "log_files"))
+
+
 def reconcile_session_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = I.filter_valid_hits(log_lines(spark, tables_dir))
     return AU.reconcile_session_hits(hits, S.sessionize(hits, DEFAULT_WINDOW_MINUTES))

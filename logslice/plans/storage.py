@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -46,16 +46,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file atomically enough for a commit marker (write, then rename)."""
+    """Create a small commit marker: write a uniquely named file, then rename it into place.
+
+    A marker is never replaced: if ``path`` already exists the new file (made
+    here) is removed and ``FileExistsError`` is raised.
+    """
     fs, hpath = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + "._tmp-" + uuid.uuid4().hex)
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -74,25 +78,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-class ScratchTables:
-    """Parquet tables a job writes under the checkpoint folder and removes itself.
-
-    Writing an intermediate result as a table cuts its lineage: a lost
-    executor then costs a re-read, not a recomputation from raw input.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.root = f"{checkpoint_dir(spark).rstrip('/')}/logslice-{job}-{uuid.uuid4().hex}"
-
-    def put(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def cleanup(self) -> None:
-        fs, hpath = _fs_path(self.spark, self.root)
-        if fs.exists(hpath):
-            fs.delete(hpath, True)

@@ -58,7 +58,7 @@ def time_spent_of(client_url: DataFrame) -> DataFrame:
 
 def avg_time_of(client_url: DataFrame) -> DataFrame:
     return time_spent_of(client_url).groupBy("ip").agg(
-        F.floor(F.sum("span_sec") / F.count(F.lit(1))).cast("long").alias("avg_time_sec")
+        F.expr("sum(span_sec) div count(1)").alias("avg_time_sec")
     )
 
 

@@ -108,6 +108,7 @@ def test_audits_match_duckdb(spark, request, which):
     con = duck(tables)
     assert_same_rows(AU.ingest_audit_per_file(lines, files), con, AU.INGEST_AUDIT_PER_FILE_SQL)
     assert_same_rows(AU.redelivered_objects(files, lines), con, AU.REDELIVERED_OBJECTS_SQL)
+    assert_same_rows(AU.deduplicated_hits(lines, files), con, AU.DEDUPLICATED_HITS_SQL)
     hits = I.filter_valid_hits(lines)
     rec = AU.reconcile_session_hits(hits, S.sessionize(hits, 5))
     assert rec.where("NOT matches").count() == 0

@@ -115,3 +115,19 @@ def test_sessionize_matches_duckdb(spark, request, which):
     assert_same_rows(S.sessionize(hits, 5).select("ip", "ts_sec", "url", "session_id", "session", "anchor_sec"),
                      con, S.SESSIONIZE_SQL)
     assert_same_rows(S.session_anchors(hits, 5), con, S.SESSION_ANCHORS_SQL)
+
+
+def test_chain_outcomes_match_step_by_step_walk():
+    import numpy as np
+
+    rnd = random.Random(1)
+    for _ in range(200):
+        w = rnd.choice([0, 1, 5, 60, 300])
+        t = np.unique(np.array([rnd.randrange(0, 5000) for _ in range(rnd.randrange(1, 300))], dtype=np.int64))
+        count, last = S._chain_outcomes(t, w)
+        for i in range(len(t)):
+            j, n, a = i, 0, None
+            while j < len(t):
+                n, a = n + 1, t[j]
+                j = int(np.searchsorted(t, t[j] + w, side="right"))
+            assert count[i] == n and last[i] == a
