@@ -238,6 +238,18 @@ def ingest_log_lines(spark: SparkSession, lines: DataFrame, output_dir: str) ->
     return read_ingested_hits(spark, output_dir)
 
 
+def write_validated_hits(lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store ``ip, ts_sec, url`` of every line, or fail at the first invalid line and store nothing.
+
+    Validation runs inside the writing job, so a failure aborts that job and
+    Spark's commit protocol publishes no data file.
+    """
+    from logslice.operators.ingest import validate_log_lines_strict
+
+    validate_log_lines_strict(lines).write.mode(mode).parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def write_sessionized_hits(hits: DataFrame, path: str, window_minutes: int = 5) -> DataFrame:
     """Sessionize hits and store them (replacing an earlier table); returns the table read back."""
     sessions, chain = sessionize_with_chain(M.usable_hits(hits), window_minutes)

@@ -184,7 +184,8 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_log_lines_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.validate_log_lines_strict(log_lines(spark, tables_dir))
+    """Validate and store every line's hit; fails quoting a bad line, storing nothing."""
+    return J.write_validated_hits(log_lines(spark, tables_dir), output_folder(spark, "validated"))
 
 
 def ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,19 @@ def test_strict_validation_fails_quoting_the_line(spark):
     assert I.validate_log_lines_strict(lines_df(spark, LINES)).count() == len(LINES)
 
 
+def test_strict_write_stores_nothing_on_failure(spark, tmp_dir):
+    import glob
+
+    from logslice.plans.jobs import write_validated_hits
+
+    path = f"{tmp_dir}/validated"
+    with pytest.raises(Exception) as err:
+        write_validated_hits(lines_df(spark, LINES + ["a b c"]), path)
+    assert "a b c" in str(err.value)
+    assert not glob.glob(f"{path}/**/*.parquet", recursive=True)
+    assert write_validated_hits(lines_df(spark, LINES), f"{tmp_dir}/ok").count() == len(LINES)
+
+
 def test_filter_valid_hits_keeps_repeats(spark):
     hits = I.filter_valid_hits(lines_df(spark, LINES + LINES[:2] + ["junk"]))
     assert hits.count() == 12
