@@ -15,36 +15,15 @@ from pyspark.sql import functions as F
 
 from logslice.operators import metrics as M
 from logslice.operators.ingest import parse_lines
-from logslice.operators.sessions import SessionChain, session_label, window_seconds
 from logslice.plans import jobs as J
 from logslice.plans.storage import list_dirs, path_exists
 from logslice.sinks.reports import write_report
-from logslice.streaming.rollup import PER_CLIENT_URL, PER_SECOND, HitRollupStream, expand_hits, partial_rollup
+from logslice.streaming.rollup import PER_CLIENT_URL, HitRollupStream, expand_hits
+from logslice.streaming.session_stream import SessionReportStream
 
 # ---------------------------------------------------------------- reports over rollups
 
 
-def label_rollup(per_second: DataFrame, window_minutes: int = 5) -> tuple[DataFrame, SessionChain]:
-    """Per-second rollup rows with their global session (``session_id, session, anchor_sec``)."""
-    chain = SessionChain(per_second, window_seconds(window_minutes))
-    return chain.label(per_second), chain
-
-
-def hits_per_session_ip_of(labelled: DataFrame) -> DataFrame:
-    agg = labelled.groupBy("session_id", "ip").agg(F.sum("n").cast("long").alias("hits"))
-    return agg.select(session_label(F.col("session_id")).alias("session"), "ip", "hits")
-
-
-def unique_urls_per_session_of(labelled: DataFrame) -> DataFrame:
-    agg = labelled.groupBy("session_id").agg(F.count_distinct("url").alias("unique_urls"))
-    return agg.select(session_label(F.col("session_id")).alias("session"), "unique_urls")
-
-
-def unique_urls_per_session_ip_of(labelled: DataFrame) -> DataFrame:
-    agg = labelled.groupBy("session_id", "ip").agg(F.count_distinct("url").alias("unique_urls"))
-    return agg.select(session_label(F.col("session_id")).alias("session"), "ip", "unique_urls")
-
-
 def client_url_of(per_second: DataFrame) -> DataFrame:
     """A per-second rollup reduced to the per-client-and-URL rollup."""
     return per_second.groupBy("ip", "url").agg(
@@ -99,43 +78,66 @@ def _run_report_stream(spark: SparkSession, hits_stream: DataFrame, root: str, k
     return spark.read.parquet(out)
 
 
-def _sessioned(build_from_labelled, window_minutes: int):
-    def build(rollup: DataFrame) -> tuple[DataFrame, SessionChain]:
-        labelled, chain = label_rollup(rollup, window_minutes)
-        return build_from_labelled(labelled), chain
+_LABELLED_SCHEMA = (
+    "ts_sec bigint, ip string, url string, n bigint, session_id bigint, session string, anchor_sec bigint"
+)
+
+
+def _hits_per_session_ip_rows(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("session_id", "session", "ip").agg(F.sum("n").cast("long").alias("hits"))
+
+
+def _unique_urls_per_session_rows(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("session_id", "session").agg(F.count_distinct("url").alias("unique_urls"))
+
+
+def _unique_urls_per_session_ip_rows(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("session_id", "session", "ip").agg(F.count_distinct("url").alias("unique_urls"))
+
 
-    return build
+def _sessionized_rows(labelled: DataFrame) -> DataFrame:
+    return expand_hits(labelled).select("ip", "ts_sec", "url", "session_id", "session", "anchor_sec")
+
+
+def _run_session_stream(spark: SparkSession, hits_stream: DataFrame, root: str, build, columns: list[str],
+                        checkpoint: str | None, window_minutes: int, available_now: bool):
+    job = SessionReportStream(spark, root, {"result": build}, window_minutes)
+    query = job.run(hits_stream, _checkpoint(root, checkpoint), available_now)
+    if not available_now:
+        return query
+    current = job.report("result")
+    if current is None:
+        current = build(spark.createDataFrame([], _LABELLED_SCHEMA))
+    return current.select(*columns)
 
 
 def stream_sessionize(spark: SparkSession, hits_stream: DataFrame, root: str, checkpoint: str | None = None,
                       window_minutes: int = 5, available_now: bool = True):
     """Stored labelled hits that always equal ``sessionize`` over all hits seen so far."""
-    def build(labelled: DataFrame) -> DataFrame:
-        return expand_hits(labelled).select("ip", "ts_sec", "url", "session_id", "session", "anchor_sec")
-
-    return _run_report_stream(spark, hits_stream, root, PER_SECOND, _sessioned(build, window_minutes),
-                              checkpoint, available_now)
+    return _run_session_stream(spark, hits_stream, root, _sessionized_rows,
+                               ["ip", "ts_sec", "url", "session_id", "session", "anchor_sec"],
+                               checkpoint, window_minutes, available_now)
 
 
 def stream_hits_per_session_ip(spark: SparkSession, hits_stream: DataFrame, root: str,
                                checkpoint: str | None = None, window_minutes: int = 5,
                                available_now: bool = True):
-    return _run_report_stream(spark, hits_stream, root, PER_SECOND,
-                              _sessioned(hits_per_session_ip_of, window_minutes), checkpoint, available_now)
+    return _run_session_stream(spark, hits_stream, root, _hits_per_session_ip_rows, ["session", "ip", "hits"],
+                               checkpoint, window_minutes, available_now)
 
 
 def stream_unique_urls_per_session(spark: SparkSession, hits_stream: DataFrame, root: str,
                                    checkpoint: str | None = None, window_minutes: int = 5,
                                    available_now: bool = True):
-    return _run_report_stream(spark, hits_stream, root, PER_SECOND,
-                              _sessioned(unique_urls_per_session_of, window_minutes), checkpoint, available_now)
+    return _run_session_stream(spark, hits_stream, root, _unique_urls_per_session_rows,
+                               ["session", "unique_urls"], checkpoint, window_minutes, available_now)
 
 
 def stream_unique_urls_per_session_ip(spark: SparkSession, hits_stream: DataFrame, root: str,
                                       checkpoint: str | None = None, window_minutes: int = 5,
                                       available_now: bool = True):
-    return _run_report_stream(spark, hits_stream, root, PER_SECOND,
-                              _sessioned(unique_urls_per_session_ip_of, window_minutes), checkpoint, available_now)
+    return _run_session_stream(spark, hits_stream, root, _unique_urls_per_session_ip_rows,
+                               ["session", "ip", "unique_urls"], checkpoint, window_minutes, available_now)
 
 
 def stream_time_spent_per_ip_url(spark: SparkSession, hits_stream: DataFrame, root: str,
@@ -209,19 +211,48 @@ def stream_quarantine_invalid_lines(spark: SparkSession, lines_stream: DataFrame
     return J.read_quarantine(spark, sink.batches(spark))
 
 
-class _LogReportStream(HitRollupStream):
-    """Raw lines in: each batch is parsed, invalid lines counted, valid hits rolled up."""
+class _LogReportStream(SessionReportStream):
+    """Raw lines in: each batch is parsed, invalid lines counted, valid hits rolled up.
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch, keep=()).select("ip", "ts_sec", "url", "reason")
+    The three session reports are kept incrementally as tables; the
+    per-client engagement comes from a per-(client, URL) rollup; after each
+    batch the four report folders and the top k are rewritten from those.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, window_minutes: int, k: int):
+        super().__init__(spark, root, {
+            J.PAGE_HITS_DIR: _hits_per_session_ip_rows,
+            J.UNIQUE_URLS_DIR: _unique_urls_per_session_rows,
+            J.UNIQUE_URLS_IP_DIR: _unique_urls_per_session_ip_rows,
+        }, window_minutes)
+        self.k = k
+        self.clients = HitRollupStream(spark, f"{self.root}/clients", PER_CLIENT_URL)
+        self._parsed: DataFrame | None = None
+
+    def prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if self._parsed is not None:
+            self._parsed.unpersist()
+        parsed = parse_lines(batch, keep=()).select("ip", "ts_sec", "url", "reason").persist()
+        self._parsed = parsed
         parsed.where(F.col("reason").isNotNull()).groupBy().count().withColumnRenamed("count", "invalid").write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/invalid/batch_id={batch_id}")
-        partial_rollup(parsed.where(F.col("reason").isNull()), PER_SECOND).write.mode("overwrite").parquet(
-            f"{self.partials_path}/batch_id={batch_id}"
-        )
-        if self.publish is not None and batch_id % self.publish_every == 0:
-            self.publish(self.spark, self.rollup())
+            "overwrite").parquet(f"{self.root}/invalid/batch_id={batch_id}")
+        hits = parsed.where(F.col("reason").isNull()).select("ip", "ts_sec", "url")
+        self.clients.process_batch(hits, batch_id)
+        return hits
+
+    def after_refresh(self, batch_id: int) -> None:
+        reports = f"{self.root}/reports_text"
+        for name, cols, keys in (
+            (J.PAGE_HITS_DIR, ["session", "ip", "hits"], ("session", "ip")),
+            (J.UNIQUE_URLS_DIR, ["session", "unique_urls"], ("session",)),
+            (J.UNIQUE_URLS_IP_DIR, ["session", "ip", "unique_urls"], ("session", "ip")),
+        ):
+            rows = self.report(name)
+            if rows is not None:
+                write_report(rows.select(*cols), f"{reports}/{name}", sort_by=keys, mode="overwrite")
+        client_url = self.clients.rollup()
+        write_report(avg_time_of(client_url), f"{reports}/{J.AVG_TIME_DIR}", mode="overwrite")
+        most_engaged_of(client_url, self.k).write.mode("overwrite").parquet(f"{self.root}/top")
 
     def invalid_lines(self) -> int:
         if not list_dirs(self.spark, f"{self.root}/invalid"):
@@ -234,32 +265,16 @@ def stream_log_reports(spark: SparkSession, lines_stream: DataFrame, root: str,
                        window_minutes: int = 5, k: int = 10, available_now: bool = True):
     """The whole report job on arriving lines: four report folders and the top k kept current.
 
-    Report folders are written under ``<root>/reports`` exactly as
+    Report folders are written under ``<root>/reports_text`` exactly as
     ``run_log_reports`` writes them for all lines seen; the top k is kept as
     a table ``<root>/top``.
     """
     base = root.rstrip("/")
-    reports = f"{base}/reports"
-    top_path = f"{base}/top"
-
-    def publish(session: SparkSession, rollup: DataFrame) -> None:
-        labelled, chain = label_rollup(rollup, window_minutes)
-        write_report(hits_per_session_ip_of(labelled), f"{reports}/{J.PAGE_HITS_DIR}",
-                     sort_by=("session", "ip"), mode="overwrite")
-        write_report(unique_urls_per_session_of(labelled), f"{reports}/{J.UNIQUE_URLS_DIR}",
-                     sort_by=("session",), mode="overwrite")
-        write_report(unique_urls_per_session_ip_of(labelled), f"{reports}/{J.UNIQUE_URLS_IP_DIR}",
-                     sort_by=("session", "ip"), mode="overwrite")
-        client_url = client_url_of(rollup)
-        write_report(avg_time_of(client_url), f"{reports}/{J.AVG_TIME_DIR}", mode="overwrite")
-        most_engaged_of(client_url, k).write.mode("overwrite").parquet(top_path)
-        chain.release()
-
-    job = _LogReportStream(spark, base, PER_SECOND, publish)
+    job = _LogReportStream(spark, base, window_minutes, k)
     query = job.run(lines_stream, _checkpoint(root, checkpoint), available_now)
     if not available_now:
         return query
-    if not path_exists(spark, top_path):
-        job.finish()
+    if not path_exists(spark, f"{base}/top"):
+        job.after_refresh(-1)
     print(f"invalid lines dropped: {job.invalid_lines()}")
-    return spark.read.parquet(top_path)
+    return spark.read.parquet(f"{base}/top")

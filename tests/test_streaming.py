@@ -12,7 +12,7 @@ from logslice.operators import ingest as I
 from logslice.operators import metrics as M
 from logslice.operators import sessions as S
 from logslice.streaming import jobs as SJ
-from logslice.streaming.rollup import HitRollupStream
+from logslice.streaming import session_stream
 from tests import golden as G
 from tests.conftest import bag
 
@@ -65,29 +65,45 @@ def test_stream_reports_equal_batch_after_restart(spark, tmp_dir):
     assert bag(got.collect()) == bag(M.hits_per_session_ip(S.sessionize(hits, 5)).collect())
 
 
-def test_stream_survives_a_failed_batch(spark, tmp_dir, monkeypatch):
+@pytest.mark.parametrize("stop_at", ["_prepared", ".committed"])
+def test_stream_survives_a_stop_inside_a_batch(spark, tmp_dir, monkeypatch, stop_at):
     rows = made_up_hits(seed=8)
     src = f"{tmp_dir}/src"
     land_chunks(src, rows, 4)
-    original = HitRollupStream.process_batch
+    original = session_stream.write_marker
     failed = []
 
-    def flaky(self, batch, batch_id):
-        original(self, batch, batch_id)
-        if batch_id == 2 and not failed:
-            failed.append(batch_id)
+    def flaky(spark_, path, text):
+        # Stop batch 2 either after its reports were staged or after they were published.
+        if "000000000002" in path and path.endswith(stop_at) and not failed:
+            failed.append(path)
             raise RuntimeError("stopped in the middle of a batch")
+        original(spark_, path, text)
 
-    monkeypatch.setattr(HitRollupStream, "process_batch", flaky)
+    monkeypatch.setattr(session_stream, "write_marker", flaky)
     with pytest.raises(Exception):
         SJ.stream_sessionize(spark, hit_stream(spark, src), f"{tmp_dir}/job")
-    monkeypatch.setattr(HitRollupStream, "process_batch", original)
+    assert failed
+    monkeypatch.setattr(session_stream, "write_marker", original)
     got = SJ.stream_sessionize(spark, hit_stream(spark, src), f"{tmp_dir}/job")
     hits = M.usable_hits(spark.createDataFrame(rows, HIT_SCHEMA))
     want = S.sessionize(hits, 5).select("ip", "ts_sec", "url", "session_id", "session", "anchor_sec")
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_late_hits_renumber_later_sessions(spark, tmp_dir):
+    # In-order hits first, then a late hit that opens a new session early on.
+    early = [("10.0.0.1", 1_700_000_000 + 400 * i, "/a") for i in range(20)]
+    late = [("10.0.0.2", 1_700_000_000 + 310, "/b")]
+    src = f"{tmp_dir}/src"
+    land_chunks(src, early, 2)
+    SJ.stream_hits_per_session_ip(spark, hit_stream(spark, src), f"{tmp_dir}/job")
+    land_chunks(src, late, 1, first=2)
+    got = SJ.stream_hits_per_session_ip(spark, hit_stream(spark, src), f"{tmp_dir}/job")
+    hits = spark.createDataFrame(early + late, HIT_SCHEMA)
+    assert bag(got.collect()) == bag(M.hits_per_session_ip(S.sessionize(hits, 5)).collect())
+
+
 def test_stream_client_reports(spark, tmp_dir):
     rows = made_up_hits(seed=4)
     src = f"{tmp_dir}/src"
@@ -121,3 +137,38 @@ def test_stream_ingest_lines(spark, tmp_dir):
     assert sorted(r.reason for r in quarantine.collect()) == ["bad_timestamp", "too_few_tokens", "too_few_tokens"]
     lines = spark.createDataFrame([(v,) for v in values], "value string")
     assert hits.count() == I.filter_valid_hits(lines).count()
+
+
+def test_stream_log_reports_folders_equal_batch_job(spark, tmp_dir):
+    import glob
+
+    from logslice.plans import jobs as J
+
+    def folder_lines(folder):
+        out = []
+        for part in sorted(glob.glob(f"{folder}/part-*")):
+            with open(part, encoding="utf-8") as f:
+                out.extend(f.read().splitlines())
+        return out
+
+    # The golden lines, repeated with shifted days so sessions span several batches, plus junk.
+    values = []
+    for d in range(3):
+        values += [v.replace("2015-07-22", f"2015-07-2{2 + d}") for v in G.LINES]
+    values += ["", "a b c"]
+    src = f"{tmp_dir}/src"
+    os.makedirs(src)
+    for i in range(3):
+        part = values[i::3]
+        path = f"{src}/c{i}.parquet"
+        pq.write_table(pa.table({"value": pa.array(part, pa.string())}), path)
+        os.utime(path, (time.time() + i, time.time() + i))
+    stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(src)
+    top = SJ.stream_log_reports(spark, stream, f"{tmp_dir}/job")
+    batch_top = J.run_log_reports(spark, spark.createDataFrame([(v,) for v in values], "value string"),
+                                  f"{tmp_dir}/batch")
+    assert sorted(map(tuple, top.collect())) == sorted(map(tuple, batch_top.collect()))
+    for name in (J.PAGE_HITS_DIR, J.UNIQUE_URLS_DIR, J.UNIQUE_URLS_IP_DIR):
+        assert folder_lines(f"{tmp_dir}/job/reports_text/{name}") == folder_lines(f"{tmp_dir}/batch/{name}")
+    assert sorted(folder_lines(f"{tmp_dir}/job/reports_text/{J.AVG_TIME_DIR}")) == sorted(
+        folder_lines(f"{tmp_dir}/batch/{J.AVG_TIME_DIR}"))
