@@ -57,25 +57,27 @@ def _checkpoint(root: str, checkpoint: str | None) -> str:
 
 
 def _run_report_stream(spark: SparkSession, hits_stream: DataFrame, root: str, kind: str, build,
-                       checkpoint: str | None, available_now: bool):
+                       checkpoint: str | None, available_now: bool, publish_every: int = 0):
+    """Keep a rollup of the stream; the report is ``build`` over the folded rollup.
+
+    By default nothing is rewritten per micro-batch (each batch only writes its
+    partial rollup) and the returned report is a view computed on read, so it
+    is always current. With ``publish_every=n`` the report is also stored as a
+    table under ``<root>/result`` every n-th batch and when the run ends.
+    """
     out = f"{root.rstrip('/')}/result"
 
     def publish(session: SparkSession, rollup: DataFrame) -> None:
-        built = build(rollup)
-        result, chain = built if isinstance(built, tuple) else (built, None)
-        result.write.mode("overwrite").parquet(out)
-        if chain is not None:
-            # The chain caches the seconds of this rollup; a later publish reads the
-            # same folder with more files, so the cache must not outlive this one.
-            chain.release()
-
-    job = HitRollupStream(spark, root, kind, publish)
+        build(rollup).write.mode("overwrite").parquet(out)
+
+    job = HitRollupStream(spark, root, kind, publish if publish_every else None, max(1, publish_every))
     query = job.run(hits_stream, _checkpoint(root, checkpoint), available_now)
     if not available_now:
         return query
-    if not path_exists(spark, out):
+    if publish_every:
         job.finish()
-    return spark.read.parquet(out)
+        return spark.read.parquet(out)
+    return build(job.rollup())
 
 
 _LABELLED_SCHEMA = (
@@ -141,24 +143,32 @@ def stream_unique_urls_per_session_ip(spark: SparkSession, hits_stream: DataFram
 
 
 def stream_time_spent_per_ip_url(spark: SparkSession, hits_stream: DataFrame, root: str,
-                                 checkpoint: str | None = None, available_now: bool = True):
-    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, time_spent_of, checkpoint, available_now)
+                                 checkpoint: str | None = None, available_now: bool = True,
+                                 publish_every: int = 0):
+    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, time_spent_of, checkpoint,
+                              available_now, publish_every)
 
 
 def stream_avg_time_per_ip(spark: SparkSession, hits_stream: DataFrame, root: str,
-                           checkpoint: str | None = None, available_now: bool = True):
-    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, avg_time_of, checkpoint, available_now)
+                           checkpoint: str | None = None, available_now: bool = True, publish_every: int = 0):
+    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, avg_time_of, checkpoint,
+                              available_now, publish_every)
 
 
 def stream_top_url_per_ip(spark: SparkSession, hits_stream: DataFrame, root: str,
-                          checkpoint: str | None = None, available_now: bool = True):
-    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, top_url_of, checkpoint, available_now)
+                          checkpoint: str | None = None, available_now: bool = True, publish_every: int = 0):
+    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, top_url_of, checkpoint,
+                              available_now, publish_every)
 
 
 def stream_most_engaged_ips(spark: SparkSession, hits_stream: DataFrame, root: str,
-                            checkpoint: str | None = None, k: int = 10, available_now: bool = True):
-    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, lambda r: most_engaged_of(r, k),
-                              checkpoint, available_now)
+                            checkpoint: str | None = None, k: int = 10, available_now: bool = True,
+                            publish_every: int = 0):
+    def top(rollup: DataFrame) -> DataFrame:
+        return most_engaged_of(rollup, k)
+
+    return _run_report_stream(spark, hits_stream, root, PER_CLIENT_URL, top, checkpoint, available_now,
+                              publish_every)
 
 
 # ---------------------------------------------------------------- raw line streams

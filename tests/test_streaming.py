@@ -172,3 +172,13 @@ def test_stream_log_reports_folders_equal_batch_job(spark, tmp_dir):
         assert folder_lines(f"{tmp_dir}/job/reports_text/{name}") == folder_lines(f"{tmp_dir}/batch/{name}")
     assert sorted(folder_lines(f"{tmp_dir}/job/reports_text/{J.AVG_TIME_DIR}")) == sorted(
         folder_lines(f"{tmp_dir}/batch/{J.AVG_TIME_DIR}"))
+
+
+def test_stream_report_stored_every_n_batches(spark, tmp_dir):
+    rows = made_up_hits(seed=12)
+    src = f"{tmp_dir}/src"
+    land_chunks(src, rows, 4)
+    got = SJ.stream_avg_time_per_ip(spark, hit_stream(spark, src), f"{tmp_dir}/job", publish_every=2)
+    hits = M.usable_hits(spark.createDataFrame(rows, HIT_SCHEMA))
+    assert bag(got.collect()) == bag(M.avg_time_per_ip(hits).collect())
+    assert os.path.isdir(f"{tmp_dir}/job/result")
