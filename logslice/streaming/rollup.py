@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logslice.plans.storage import list_dirs
+from logslice.plans.storage import list_dirs, path_exists, write_marker
 
 PER_SECOND = "per_second"
 PER_CLIENT_URL = "per_client_url"
@@ -69,6 +69,118 @@ def expand_hits(per_second: DataFrame) -> DataFrame:
 
 Publisher = Callable[[SparkSession, DataFrame], None]
 
+SECONDS_PER_DAY = 86_400
+
+# Batches between two compactions of a stream's rollup.
+COMPACT_EVERY = 64
+
+
+class RollupStore:
+    """Per-batch partial rollups plus a periodically compacted base.
+
+    Batch ``n`` writes ``<root>/batch_id=n`` with overwrite, so a replayed
+    batch replaces its own partial. Every ``compact_every`` batches the newest
+    base and the partials after it are folded into ``<root>/_base/upto=n``,
+    which a marker commits. A read folds the newest committed base with only
+    the partials after it, so it touches at most ``compact_every`` batch
+    folders however long the stream has run. With ``by_day`` the rows are
+    also partitioned by UTC day, so reads from a given second onward prune
+    whole days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str, by_day: bool = False,
+                 compact_every: int = COMPACT_EVERY):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.kind = kind
+        self.by_day = by_day
+        self.compact_every = max(1, compact_every)
+        self.columns = [c.split()[0] for c in _EMPTY[kind].split(", ")]
+        # An explicit schema: a batch with no rows leaves a folder without data files.
+        self.schema = _EMPTY[kind] + (", day bigint" if by_day else "")
+
+    def _with_day(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("day", F.floor(F.col("ts_sec") / F.lit(SECONDS_PER_DAY)).cast("long"))
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        writer = (self._with_day(df) if self.by_day else df).write.mode("overwrite")
+        (writer.partitionBy("day") if self.by_day else writer).parquet(path)
+
+    def write(self, partial: DataFrame, batch_id: int) -> None:
+        self._write(partial.select(*self.columns), f"{self.root}/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _base(self) -> int | None:
+        names = [n for n in _files(self.spark, f"{self.root}/_base_commits") if n.endswith(".committed")]
+        return max(int(n.split(".")[0]) for n in names) if names else None
+
+    def _batches_after(self, upto: int | None, through: int | None = None) -> list[str]:
+        out = []
+        for name in list_dirs(self.spark, self.root):
+            if not name.startswith("batch_id="):
+                continue
+            n = int(name.split("=", 1)[1])
+            if (upto is None or n > upto) and (through is None or n <= through):
+                out.append(f"{self.root}/{name}")
+        return out
+
+    def _read_paths(self, paths: list[str], day_from: int | None) -> DataFrame | None:
+        if not paths:
+            return None
+        if self.by_day:
+            # Each folder is its own day-partitioned root, so read them one by one.
+            frames = [self.spark.read.schema(self.schema).parquet(p) for p in paths]
+            if day_from is not None:
+                frames = [f.where(F.col("day") >= day_from) for f in frames]
+            df = frames[0]
+            for f in frames[1:]:
+                df = df.unionByName(f)
+        else:
+            df = self.spark.read.schema(self.schema).parquet(*paths)
+        return df.select(*self.columns)
+
+    def read(self, since_sec: int | None = None, through: int | None = None) -> DataFrame:
+        """The folded rollup (of batches up to ``through``), optionally of seconds ``>= since_sec``."""
+        day_from = None if since_sec is None else since_sec // SECONDS_PER_DAY
+        upto = self._base()
+        parts = []
+        if upto is not None and (through is None or upto <= through):
+            parts.append(self._read_paths([f"{self.root}/_base/upto={upto}"], day_from))
+        else:
+            upto = None
+        parts.append(self._read_paths(self._batches_after(upto, through), day_from))
+        parts = [p for p in parts if p is not None]
+        if not parts:
+            return self.spark.createDataFrame([], _EMPTY[self.kind])
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        if since_sec is not None:
+            rows = rows.where(F.col("ts_sec") >= since_sec)
+        return fold_rollup(rows, self.kind)
+
+    def earliest_second(self, batch_id: int) -> int | None:
+        """The smallest ``ts_sec`` written by batch ``batch_id`` (None when it had no rows)."""
+        row = self._read_paths([f"{self.root}/batch_id={batch_id}"], None).agg(F.min("ts_sec")).first()
+        return None if row[0] is None else int(row[0])
+
+    def compact(self, batch_id: int) -> None:
+        marker = f"{self.root}/_base_commits/{batch_id:012d}.committed"
+        if path_exists(self.spark, marker):
+            return
+        self._write(self.read(through=batch_id), f"{self.root}/_base/upto={batch_id}")
+        write_marker(self.spark, marker, "{}")
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
 
 class HitRollupStream:
     """A stream of hits kept as a rollup, with reports republished after each batch.
@@ -79,30 +191,21 @@ class HitRollupStream:
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str, publish: Publisher | None = None,
-                 publish_every: int = 1):
+                 publish_every: int = 1, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.kind = kind
         self.publish = publish
         self.publish_every = max(1, publish_every)
-
-    @property
-    def partials_path(self) -> str:
-        return f"{self.root}/rollup"
+        self.store = RollupStore(spark, f"{self.root}/rollup", kind, compact_every=compact_every)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        partial_rollup(batch, self.kind).write.mode("overwrite").parquet(
-            f"{self.partials_path}/batch_id={batch_id}"
-        )
+        self.store.write(partial_rollup(batch, self.kind), batch_id)
         if self.publish is not None and batch_id % self.publish_every == 0:
             self.publish(self.spark, self.rollup())
 
     def rollup(self) -> DataFrame:
-        if not list_dirs(self.spark, self.partials_path):
-            return self.spark.createDataFrame([], _EMPTY[self.kind])
-        cols = [c.split()[0] for c in _EMPTY[self.kind].split(", ")]
-        partials = self.spark.read.parquet(self.partials_path).select(*cols)
-        return fold_rollup(partials, self.kind)
+        return self.store.read()
 
     def run(self, hits_stream: DataFrame, checkpoint: str, available_now: bool = True,
             processing_time: str | None = None):

@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 
 from logslice.operators.sessions import SessionChain, SessionState, floor_div, window_seconds
 from logslice.plans.storage import list_dirs, path_exists, write_marker
-from logslice.streaming.rollup import PER_SECOND, partial_rollup
+from logslice.streaming.rollup import COMPACT_EVERY, PER_SECOND, RollupStore, partial_rollup
 
-SECONDS_PER_DAY = 86_400
 SESSIONS_PER_PART = 512
 
 ReportBuilder = Callable[[DataFrame], DataFrame]
@@ -57,11 +56,12 @@ class SessionReportStream:
     """
 
     def __init__(self, spark: SparkSession, root: str, reports: dict[str, ReportBuilder],
-                 window_minutes: int = 5):
+                 window_minutes: int = 5, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reports = reports
         self.w = window_seconds(window_minutes)
+        self.store = RollupStore(spark, self.rollup_path, PER_SECOND, by_day=True, compact_every=compact_every)
 
     # ------------------------------------------------------------ storage
 
@@ -105,13 +105,10 @@ class SessionReportStream:
     # ------------------------------------------------------------ one micro-batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        partial = partial_rollup(self.prepare(batch, batch_id), PER_SECOND).withColumn(
-            "day", floor_div(F.col("ts_sec"), SECONDS_PER_DAY)
-        )
-        partial.write.mode("overwrite").partitionBy("day").parquet(f"{self.rollup_path}/batch_id={batch_id}")
-        earliest = self.spark.read.parquet(f"{self.rollup_path}/batch_id={batch_id}").agg(F.min("ts_sec")).first()[0]
+        self.store.write(partial_rollup(self.prepare(batch, batch_id), PER_SECOND), batch_id)
+        earliest = self.store.earliest_second(batch_id)
         if earliest is not None and not path_exists(self.spark, self._anchors_marker(batch_id)):
-            self._refresh(int(earliest), batch_id)
+            self._refresh(earliest, batch_id)
         self.after_refresh(batch_id)
 
     def _start_point(self, earliest: int) -> tuple[SessionState | None, int | None, int]:
@@ -127,10 +124,7 @@ class SessionReportStream:
             row["session_id"])
 
     def _rollup_since(self, start: int | None) -> DataFrame:
-        parts = self.spark.read.parquet(self.rollup_path)
-        if start is not None:
-            parts = parts.where((F.col("day") >= start // SECONDS_PER_DAY) & (F.col("ts_sec") >= start))
-        return parts.groupBy("ts_sec", "ip", "url").agg(F.sum("n").cast("long").alias("n"))
+        return self.store.read(since_sec=start)
 
     def _refresh(self, earliest: int, batch_id: int) -> None:
         state, start, first_id = self._start_point(earliest)

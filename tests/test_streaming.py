@@ -182,3 +182,21 @@ def test_stream_report_stored_every_n_batches(spark, tmp_dir):
     hits = M.usable_hits(spark.createDataFrame(rows, HIT_SCHEMA))
     assert bag(got.collect()) == bag(M.avg_time_per_ip(hits).collect())
     assert os.path.isdir(f"{tmp_dir}/job/result")
+
+
+def test_compaction_and_empty_batches(spark, tmp_dir, monkeypatch):
+    from logslice.streaming import rollup
+
+    monkeypatch.setattr(rollup, "COMPACT_EVERY", 2)
+    rows = made_up_hits(n=1500, seed=21)
+    src = f"{tmp_dir}/src"
+    land_chunks(src, rows, 5)
+    # A made-up batch whose only rows lack an address, so its rollup is empty.
+    land_chunks(src, [(None, 1_700_000_500, "/x")], 1, first=5)
+    job = session_stream.SessionReportStream(
+        spark, f"{tmp_dir}/job", {"result": SJ._hits_per_session_ip_rows}, 5, compact_every=2)
+    job.run(hit_stream(spark, src), f"{tmp_dir}/job/_checkpoint")
+    assert os.path.isdir(f"{tmp_dir}/job/rollup/_base")
+    hits = M.usable_hits(spark.createDataFrame(rows, HIT_SCHEMA))
+    got = job.report("result").select("session", "ip", "hits")
+    assert bag(got.collect()) == bag(M.hits_per_session_ip(S.sessionize(hits, 5)).collect())
