@@ -1,0 +1 @@
+"""Column expressions that read an access-log line."""

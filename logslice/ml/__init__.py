@@ -1,0 +1 @@
+"""Client behaviour features and the models built on them."""

@@ -1,0 +1 @@
+"""Parsing, sessions, reports, approximate reports and audits as DataFrame operators."""

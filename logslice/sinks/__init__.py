@@ -1,0 +1 @@
+"""Report folders of text lines."""

@@ -1,0 +1 @@
+"""Readers for access-log objects and stored tables."""
