@@ -101,6 +101,19 @@ def _sessionized_rows(labelled: DataFrame) -> DataFrame:
     return expand_hits(labelled).select("ip", "ts_sec", "url", "session_id", "session", "anchor_sec")
 
 
+def _session_summary_rows(labelled: DataFrame) -> DataFrame:
+    per_client = labelled.groupBy("session_id", "session", "ip").agg(
+        F.min("anchor_sec").alias("anchor_sec"), F.max("ts_sec").alias("last_sec"),
+        F.sum("n").cast("long").alias("hits"),
+    )
+    base = per_client.groupBy("session_id", "session").agg(
+        F.min("anchor_sec").alias("anchor_sec"), F.max("last_sec").alias("last_sec"),
+        F.sum("hits").cast("long").alias("hits"), F.count(F.lit(1)).alias("clients"),
+    )
+    urls = labelled.groupBy("session_id").agg(F.count_distinct("url").alias("unique_urls"))
+    return base.join(urls, "session_id")
+
+
 def _run_session_stream(spark: SparkSession, hits_stream: DataFrame, root: str, build, columns: list[str],
                         checkpoint: str | None, window_minutes: int, available_now: bool):
     job = SessionReportStream(spark, root, {"result": build}, window_minutes)
@@ -142,6 +155,14 @@ def stream_unique_urls_per_session_ip(spark: SparkSession, hits_stream: DataFram
                                ["session", "ip", "unique_urls"], checkpoint, window_minutes, available_now)
 
 
+def stream_session_summary(spark: SparkSession, hits_stream: DataFrame, root: str,
+                           checkpoint: str | None = None, window_minutes: int = 5, available_now: bool = True):
+    """One line per session (bounds, hits, clients, distinct URLs) kept current on a stream."""
+    return _run_session_stream(spark, hits_stream, root, _session_summary_rows,
+                               ["session_id", "session", "anchor_sec", "last_sec", "hits", "clients", "unique_urls"],
+                               checkpoint, window_minutes, available_now)
+
+
 def stream_time_spent_per_ip_url(spark: SparkSession, hits_stream: DataFrame, root: str,
                                  checkpoint: str | None = None, available_now: bool = True,
                                  publish_every: int = 0):
