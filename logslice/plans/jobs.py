@@ -94,7 +94,8 @@ def run_log_reports(spark: SparkSession, lines: DataFrame | str, output_dir: str
     print(f"valid lines: {counts.valid}, invalid lines dropped: {counts.invalid}")
     hits = valid_hits(parsed)
     sessions, chain = sessionize_with_chain(hits, window_minutes)
-    sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
+    # The session reports read only these columns; the label text is rebuilt after aggregation.
+    sessions = sessions.select("session_id", "ip", "url").persist(StorageLevel.MEMORY_AND_DISK)
     write_report(M.hits_per_session_ip(sessions), _out(output_dir, PAGE_HITS_DIR),
                  sort_by=("session", "ip"), mode="overwrite")
     write_report(M.unique_urls_per_session(sessions), _out(output_dir, UNIQUE_URLS_DIR),
@@ -132,7 +133,7 @@ def session_reports_job(spark: SparkSession, lines: DataFrame | str, output_dir:
     counts = count_lines(parsed)
     print(f"valid lines: {counts.valid}, invalid lines dropped: {counts.invalid}")
     sessions, _ = sessionize_with_chain(valid_hits(parsed), window_minutes)
-    sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
+    sessions = sessions.select("session_id", "ip", "url").persist(StorageLevel.MEMORY_AND_DISK)
     page = M.hits_per_session_ip(sessions)
     uniq = M.unique_urls_per_session(sessions)
     uniq_ip = M.unique_urls_per_session_ip(sessions)

@@ -161,8 +161,6 @@ def write_report_of_session_hits(spark: SparkSession, tables_dir: str) -> DataFr
 
 def write_sessionized_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_folder(spark, "sessionized_hits")
-    J.write_sessionized_hits(web_hits(spark, tables_dir), path, DEFAULT_WINDOW_MINUTES)
-    # A rerun replaces the table rather than appending to it.
     return J.write_sessionized_hits(web_hits(spark, tables_dir), path, DEFAULT_WINDOW_MINUTES).select(
         "ip", "ts_sec", "url", "session_id", "session", "anchor_sec"
     )

@@ -66,3 +66,12 @@ def test_ingest_new_log_files_exactly_once(spark, tmp_dir, odd):
     sql = f"SELECT * FROM ({J.INGEST_LOG_LINES_SQL}) WHERE file_key IN (SELECT file_key FROM log_files)"
     assert_same_rows(INC.ingested_hits(spark, root), con, sql)
     assert INC.ingest_new_log_files(spark, files, lines, root) == 0
+
+
+def test_sessionized_table_is_replaced_on_rerun(spark, tmp_dir, odd):
+    hits = spark.read.parquet(f"{odd}/web_hits.parquet")
+    first = J.write_sessionized_hits(hits, f"{tmp_dir}/s", 5).count()
+    again = J.write_sessionized_hits(hits, f"{tmp_dir}/s", 5)
+    assert again.count() == first == M.usable_hits(hits).count()
+    assert_same_rows(again.select("ip", "ts_sec", "url", "session_id", "session", "anchor_sec"),
+                     duck(odd), S.SESSIONIZE_SQL)
