@@ -25,6 +25,15 @@ def usable_hits(hits: DataFrame) -> DataFrame:
     return hits.where(F.col("ip").isNotNull() & F.col("url").isNotNull()).select("ip", "ts_sec", "url")
 
 
+def _most_hits_then_smallest_url() -> F.Column:
+    """Aggregate picking the row with the most ``hits``, ties to the smallest ``url``.
+
+    The minimum of ``(-hits, url)`` orders by hits descending, then URL in
+    binary order, so the winner does not depend on row order.
+    """
+    return F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("url").alias("url")))
+
+
 def _with_session_text(df: DataFrame) -> DataFrame:
     return df.withColumn("session", session_label(F.col("session_id")))
 
@@ -122,7 +131,7 @@ def new_clients_per_session(sessions: DataFrame) -> DataFrame:
 def top_url_per_session(sessions: DataFrame) -> DataFrame:
     """``session, url, hits``: each session's most requested URL (ties: smallest URL)."""
     counts = sessions.groupBy("session_id", "url").agg(F.count(F.lit(1)).alias("hits"))
-    best = counts.groupBy("session_id").agg(F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("url").alias("url"))).alias("b"))
+    best = counts.groupBy("session_id").agg(_most_hits_then_smallest_url().alias("b"))
     return _with_session_text(best).select(
         "session", F.col("b.url").alias("url"), (-F.col("b.neg_hits")).alias("hits")
     )
@@ -163,7 +172,7 @@ def hits_per_ip_url(hits: DataFrame) -> DataFrame:
 
 def top_url_from_counts(counts: DataFrame, key: str = "ip") -> DataFrame:
     """Most-hit URL per ``key`` from ``key, url, hits`` rows; ties go to the smallest URL."""
-    best = counts.groupBy(key).agg(F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("url").alias("url"))).alias("b"))
+    best = counts.groupBy(key).agg(_most_hits_then_smallest_url().alias("b"))
     return best.select(key, F.col("b.url").alias("url"), (-F.col("b.neg_hits")).alias("hits"))
 
 
@@ -217,7 +226,7 @@ def client_profile(sessions: DataFrame) -> DataFrame:
         F.sum("hits").alias("hits"),
         F.count(F.lit(1)).alias("unique_urls"),
         F.expr("sum(span_sec) div count(1)").alias("avg_time_sec"),
-        F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("url").alias("url"))).alias("b"),
+        _most_hits_then_smallest_url().alias("b"),
     )
     per_session = sessions.select("ip", "session_id").distinct().groupBy("ip").agg(
         F.count(F.lit(1)).alias("sessions")

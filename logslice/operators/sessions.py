@@ -169,7 +169,8 @@ def _summarize_block(pdf: pd.DataFrame, w: int, b: int, enter_after: int | None)
 def _emit_anchors(pdf: pd.DataFrame, w: int, entries: dict[int, tuple[int | None, int]]) -> pd.DataFrame:
     block = int(pdf["block"].iloc[0])
     if block not in entries:
-        return pd.DataFrame({"session_id": pd.Series([], dtype=np.int64), "anchor_sec": pd.Series([], dtype=np.int64)})
+        empty = pd.Series([], dtype=np.int64)
+        return pd.DataFrame({"session_id": empty, "anchor_sec": empty})
     threshold, offset = entries[block]
     t = np.unique(pdf["ts_sec"].to_numpy(dtype=np.int64))
     n = len(t)
@@ -184,7 +185,9 @@ def _emit_anchors(pdf: pd.DataFrame, w: int, entries: dict[int, tuple[int | None
         ids.append(sid)
         anchors.append(tl[i])
         i = nxt[i]
-    return pd.DataFrame({"session_id": np.asarray(ids, dtype=np.int64), "anchor_sec": np.asarray(anchors, dtype=np.int64)})
+    return pd.DataFrame(
+        {"session_id": np.asarray(ids, dtype=np.int64), "anchor_sec": np.asarray(anchors, dtype=np.int64)}
+    )
 
 
 def _stitch(
