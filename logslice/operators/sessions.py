@@ -51,6 +51,16 @@ ship_by_value(sys.modules[__name__])
 SECONDS_PER_DAY = 86_400
 SESSION_PREFIX = "Session_"
 
+# Threshold bounds of the pass-through piece of a block, and the last anchor
+# of a piece that produces none.
+PASS_HI = 2**62
+NO_ANCHOR = -1
+
+# Block summaries up to this many rows are stitched on the driver; above it,
+# groups of GROUP_BLOCKS consecutive blocks are composed in parallel first.
+DRIVER_STITCH_MAX_ROWS = 200_000
+GROUP_BLOCKS = 32
+
 # Anchor tables up to this many sessions are broadcast to the labelling join
 # (each anchor is at most two 24-byte rows after bucket expansion).
 BROADCAST_MAX_SESSIONS = 2_000_000
@@ -155,17 +165,92 @@ def _summarize_block(pdf: pd.DataFrame, w: int, b: int, enter_after: int | None)
     change[1:] = (c_cnt[1:] != c_cnt[:-1]) | (c_last[1:] != c_last[:-1])
     starts = np.flatnonzero(change)
     ends = np.r_[starts[1:] - 1, m - 1]
+    lo, hi = t[starts], t[ends]
+    anchors, last_anchor = c_cnt[starts], c_last[starts]
+    if k >= n:
+        # Every second lies within reach: a chain entering at or after the last
+        # one passes through the block without an anchor.
+        lo = np.r_[lo, t[n - 1] + 1]
+        hi = np.r_[hi, PASS_HI]
+        anchors = np.r_[anchors, 0]
+        last_anchor = np.r_[last_anchor, NO_ANCHOR]
     return pd.DataFrame(
         {
-            "block": np.full(len(starts), block, dtype=np.int64),
-            "lo": t[starts],
-            "hi": t[ends],
-            "anchors": c_cnt[starts],
-            "last_anchor": c_last[starts],
+            "block": np.full(len(lo), block, dtype=np.int64),
+            "lo": lo.astype(np.int64),
+            "hi": hi.astype(np.int64),
+            "anchors": anchors.astype(np.int64),
+            "last_anchor": last_anchor.astype(np.int64),
         }
     )
 
 
+# Piece functions. A block (or a group of consecutive blocks) maps the
+# threshold a chain enters with (previous anchor + W, or None before the
+# first anchor) to how many anchors it produces and its last anchor. The map
+# is a sorted list of pieces ``(hi, anchors, last)``: a piece applies to
+# thresholds below ``hi`` and at or above the previous piece's ``hi``; a piece
+# with no anchors passes the threshold through unchanged.
+
+Piece = tuple[int, int, int]
+
+
+def _pieces(rows) -> list[Piece]:
+    return [(int(r[0]), int(r[1]), int(r[2])) for r in sorted(rows)]
+
+
+def _apply(pieces: list[Piece], threshold: int | None) -> tuple[int, int]:
+    """``(anchors, last anchor or NO_ANCHOR)`` for a chain entering with ``threshold``."""
+    if threshold is None:
+        _, a, last = pieces[0]
+        return a, last
+    pos = bisect.bisect_right([p[0] for p in pieces], threshold)
+    if pos == len(pieces):
+        return 0, NO_ANCHOR
+    _, a, last = pieces[pos]
+    return a, last
+
+
+def _compose(first: list[Piece], then: list[Piece], w: int) -> list[Piece]:
+    """The piece function of ``first`` followed by ``then``."""
+    out: list[Piece] = []
+    lo = None
+    for hi, a, last in first:
+        if a > 0:
+            a2, last2 = _apply(then, last + w)
+            out.append((hi, a + a2, last2 if a2 > 0 else last))
+        else:
+            covered = lo
+            for hi2, a2, last2 in then:
+                if covered is not None and hi2 <= covered:
+                    continue
+                out.append((min(hi2, hi), a2, last2))
+                covered = min(hi2, hi)
+                if hi2 >= hi:
+                    break
+            if covered is None or covered < hi:
+                # Beyond the last piece of ``then`` a threshold passes through.
+                out.append((hi, 0, NO_ANCHOR))
+        lo = hi
+    merged: list[Piece] = []
+    for piece in out:
+        if merged and merged[-1][1:] == piece[1:]:
+            merged[-1] = piece
+        else:
+            merged.append(piece)
+    return merged
+
+
+def _walk(functions: list[tuple[int, list[Piece]]], w: int, threshold: int | None, offset: int):
+    """Evaluate consecutive piece functions from an entry; yields ``(key, entry, offset, anchors, last)``."""
+    for key, pieces in functions:
+        a, last = _apply(pieces, threshold)
+        yield key, threshold, offset, a, last
+        if a > 0:
+            offset += a
+            threshold = last + w
+
+
 def _emit_anchors(pdf: pd.DataFrame, w: int, entries: dict[int, tuple[int | None, int]]) -> pd.DataFrame:
     block = int(pdf["block"].iloc[0])
     if block not in entries:
@@ -193,28 +278,117 @@ def _emit_anchors(pdf: pd.DataFrame, w: int, entries: dict[int, tuple[int | None
 def _stitch(
     summaries: list, w: int, state: SessionState | None
 ) -> tuple[dict[int, tuple[int | None, int]], int, int | None]:
-    """Walk block summaries in time order; return entry (threshold, offset) per block."""
+    """Walk block summaries in time order; return entry (threshold, offset) per block with anchors."""
     by_block: dict[int, list] = {}
     for row in summaries:
-        by_block.setdefault(int(row["block"]), []).append(row)
+        by_block.setdefault(int(row["block"]), []).append((row["hi"], row["anchors"], row["last_anchor"]))
+    functions = [(block, _pieces(rows)) for block, rows in sorted(by_block.items())]
     threshold = None if state is None else state.last_anchor + w
     offset = 0 if state is None else state.last_session_id
     last_anchor = None if state is None else state.last_anchor
     entries: dict[int, tuple[int | None, int]] = {}
-    for block in sorted(by_block):
-        runs = sorted(by_block[block], key=lambda r: r["lo"])
-        if threshold is None:
-            run = runs[0]
-        else:
-            his = [r["hi"] for r in runs]
-            pos = bisect.bisect_right(his, threshold)
-            if pos == len(runs):
-                continue
-            run = runs[pos]
-        entries[block] = (threshold, offset)
-        offset += int(run["anchors"])
-        last_anchor = int(run["last_anchor"])
-        threshold = last_anchor + w
+    for block, entry, off, a, last in _walk(functions, w, threshold, offset):
+        if a > 0:
+            entries[block] = (entry, off)
+            offset = off + a
+            last_anchor = last
+    return entries, offset, last_anchor
+
+
+_GROUP_SCHEMA = T.StructType(
+    [
+        T.StructField("grp", T.LongType()),
+        T.StructField("hi", T.LongType()),
+        T.StructField("anchors", T.LongType()),
+        T.StructField("last_anchor", T.LongType()),
+    ]
+)
+_ENTRY_SCHEMA = T.StructType(
+    [
+        T.StructField("block", T.LongType()),
+        T.StructField("has_threshold", T.BooleanType()),
+        T.StructField("threshold", T.LongType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+
+
+def _block_functions(pdf: pd.DataFrame) -> list[tuple[int, list[Piece]]]:
+    rows = pdf.sort_values(["block", "hi"])
+    out: list[tuple[int, list[Piece]]] = []
+    for block, part in rows.groupby("block", sort=True):
+        out.append((int(block), _pieces(zip(part["hi"], part["anchors"], part["last_anchor"]))))
+    return out
+
+
+def _compose_group(pdf: pd.DataFrame, w: int) -> pd.DataFrame:
+    """One group of consecutive blocks composed into a single piece function."""
+    functions = _block_functions(pdf)
+    composed = functions[0][1]
+    for _, pieces in functions[1:]:
+        composed = _compose(composed, pieces, w)
+    grp = int(pdf["grp"].iloc[0])
+    return pd.DataFrame(
+        {
+            "grp": np.full(len(composed), grp, dtype=np.int64),
+            "hi": np.asarray([p[0] for p in composed], dtype=np.int64),
+            "anchors": np.asarray([p[1] for p in composed], dtype=np.int64),
+            "last_anchor": np.asarray([p[2] for p in composed], dtype=np.int64),
+        }
+    )
+
+
+def _group_entries(pdf: pd.DataFrame, w: int, starts: dict[int, tuple[int | None, int]]) -> pd.DataFrame:
+    """Entry threshold and session offset of every block with anchors in one group."""
+    grp = int(pdf["grp"].iloc[0])
+    rows = []
+    if grp in starts:
+        threshold, offset = starts[grp]
+        for block, entry, off, a, _ in _walk(_block_functions(pdf), w, threshold, offset):
+            if a > 0:
+                rows.append((block, entry is not None, -1 if entry is None else entry, off))
+    return pd.DataFrame(rows, columns=["block", "has_threshold", "threshold", "offset"]).astype(
+        {"block": np.int64, "has_threshold": bool, "threshold": np.int64, "offset": np.int64}
+    )
+
+
+def _stitch_in_groups(summaries: DataFrame, w: int, state: SessionState | None):
+    """Two-level stitch for very long or dense time lines.
+
+    Groups of ``GROUP_BLOCKS`` consecutive blocks are composed in parallel
+    into one piece function each; the driver walks the groups (one function
+    per group instead of one per block); a second parallel pass walks the
+    blocks of each group from its entry. Only one row per block with
+    anchors comes back to the driver.
+    """
+    grouped = summaries.withColumn("grp", F.floor(F.col("block") / GROUP_BLOCKS).cast("long"))
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _compose_group(pdf, w)
+
+    composed = grouped.groupBy("grp").applyInPandas(compose, schema=_GROUP_SCHEMA).collect()
+    by_group: dict[int, list] = {}
+    for r in composed:
+        by_group.setdefault(int(r["grp"]), []).append((r["hi"], r["anchors"], r["last_anchor"]))
+    functions = [(g, _pieces(rows)) for g, rows in sorted(by_group.items())]
+    threshold = None if state is None else state.last_anchor + w
+    offset = 0 if state is None else state.last_session_id
+    last_anchor = None if state is None else state.last_anchor
+    starts: dict[int, tuple[int | None, int]] = {}
+    for g, entry, off, a, last in _walk(functions, w, threshold, offset):
+        if a > 0:
+            starts[g] = (entry, off)
+            offset = off + a
+            last_anchor = last
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _group_entries(pdf, w, starts)
+
+    block_rows = grouped.groupBy("grp").applyInPandas(walk, schema=_ENTRY_SCHEMA).collect()
+    entries = {
+        int(r["block"]): (int(r["threshold"]) if r["has_threshold"] else None, int(r["offset"]))
+        for r in block_rows
+    }
     return entries, offset, last_anchor
 
 
@@ -286,8 +460,15 @@ class SessionChain:
         def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
             return _summarize_block(pdf, w, b, enter_after)
 
-        summaries = secs.groupBy("block").applyInPandas(summarize, schema=_SUMMARY_SCHEMA).collect()
-        entries, total, last_anchor = _stitch(summaries, w, state)
+        summaries = secs.groupBy("block").applyInPandas(summarize, schema=_SUMMARY_SCHEMA).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        rows = summaries.limit(DRIVER_STITCH_MAX_ROWS + 1).collect()
+        if len(rows) <= DRIVER_STITCH_MAX_ROWS:
+            entries, total, last_anchor = _stitch(rows, w, state)
+        else:
+            entries, total, last_anchor = _stitch_in_groups(summaries, w, state)
+        summaries.unpersist()
         self.count = total
         self.state = None if last_anchor is None else SessionState(last_anchor, total)
 

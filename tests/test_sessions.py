@@ -131,3 +131,49 @@ def test_chain_outcomes_match_step_by_step_walk():
                 n, a = n + 1, t[j]
                 j = int(np.searchsorted(t, t[j] + w, side="right"))
             assert count[i] == n and last[i] == a
+
+
+@pytest.mark.parametrize("minutes", [0, 1, 5, 30])
+def test_grouped_stitch_equals_driver_stitch(spark, monkeypatch, minutes):
+    rnd = random.Random(minutes + 3)
+    # Sparse stretches (blocks a chain passes through without an anchor) and dense ones.
+    seconds = [rnd.randrange(0, 40_000) for _ in range(300)]
+    seconds += list(range(50_000, 53_000, 7)) + [60_000 + 3 * i for i in range(2000)]
+    df = hits_at(spark, seconds)
+    cut = 52_000
+    monkeypatch.setattr(S, "block_seconds", lambda w: max(1500, 2 * (w + 1)))
+    base = sorted(map(tuple, S.sessionize(df, minutes).collect()))
+    first, chain = S.sessionize_with_chain(df.where(F.col("ts_sec") < cut), minutes)
+    resumed = sorted(map(tuple, first.unionByName(
+        S.sessionize(df.where(F.col("ts_sec") >= cut), minutes, state=chain.state)).collect()))
+    monkeypatch.setattr(S, "DRIVER_STITCH_MAX_ROWS", 0)
+    monkeypatch.setattr(S, "GROUP_BLOCKS", 3)
+    assert sorted(map(tuple, S.sessionize(df, minutes).collect())) == base
+    first, chain = S.sessionize_with_chain(df.where(F.col("ts_sec") < cut), minutes)
+    again = sorted(map(tuple, first.unionByName(
+        S.sessionize(df.where(F.col("ts_sec") >= cut), minutes, state=chain.state)).collect()))
+    assert again == resumed == base
+
+
+def test_piece_composition_matches_sequential_walk():
+    rnd = random.Random(4)
+    w = 10
+    for _ in range(200):
+        def fn():
+            his = sorted(rnd.sample(range(1, 200), rnd.randrange(1, 5)))
+            pieces = [(h, rnd.randrange(0, 3), rnd.randrange(0, 300)) for h in his]
+            pieces = [(h, a, last if a else S.NO_ANCHOR) for h, a, last in pieces]
+            if rnd.random() < 0.5:
+                pieces.append((S.PASS_HI, 0, S.NO_ANCHOR))
+            return pieces
+
+        f, g = fn(), fn()
+        composed = S._compose(f, g, w)
+        for t in [None] + list(range(-5, 210)):
+            if t is not None and t >= f[-1][0]:
+                continue
+            a1, l1 = S._apply(f, t)
+            t2 = l1 + w if a1 > 0 else t
+            a2, l2 = S._apply(g, t2)
+            want = (a1 + a2, l2 if a2 > 0 else l1)
+            assert S._apply(composed, t) == want
