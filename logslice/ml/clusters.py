@@ -1,11 +1,11 @@
 """Group clients into behaviour clusters from their hit patterns, without labels.
 
 Clustering uses the behaviour features that separate automated from human
-traffic (burst rate, hits per minute, automation user agents, visits to
-shopper pages, URL variety), standardised, with Spark ML's k-means (k = 3
-by default). Each cluster is named from its centre: the one with the most
-automation agents is ``script``, of the others the one with the most hits
-per active minute is ``crawler``, and the rest are ``browser``.
+traffic (the share of active minutes with a burst of hits, automation user
+agents, visits to shopper pages), standardised, with Spark ML's k-means
+(k = 3 by default). Each cluster is named from its centre: the one with the
+most automation agents is ``script``, of the others the one with the most
+bursts is ``crawler``, and the rest are ``browser``.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from logslice.ml.features import canonical_layout, client_features, line_fields
 
 SEED = 23
 
-CLUSTER_FEATURES = [
-    "log_rate", "minute_ratio", "share_automation_agent", "share_shopper", "url_ratio", "log_hits",
-    "share_query", "share_head",
-]
+# Share of active minutes with a burst of hits (crawl runs), automation user
+# agents, and visits to shopper pages: the traits that set crawlers, scripts
+# and browsers apart.
+CLUSTER_FEATURES = ["burst_share", "share_automation_agent", "share_shopper"]
 
 
 def client_behaviour_clusters(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -38,10 +38,10 @@ def client_behaviour_clusters(lines: DataFrame, k: int = 3) -> DataFrame:
     clustered = model.transform(scaled).select(
         "ip", "cluster", F.round(F.expm1("log_hits")).cast("long").alias("hits"),
         F.col("hours_of_day").cast("int").alias("hours_of_day"), "share_automation_agent",
-        "minute_ratio",
+        "burst_share",
     )
     profile = clustered.groupBy("cluster").agg(
-        F.avg("share_automation_agent").alias("agent"), F.avg("minute_ratio").alias("minute_ratio"),
+        F.avg("share_automation_agent").alias("agent"), F.avg("burst_share").alias("burst"),
     ).collect()
     names = _name_clusters(profile)
     mapping = F.create_map(*[x for c, name in names.items() for x in (F.lit(c), F.lit(name))])
@@ -61,6 +61,6 @@ def _name_clusters(profile: list) -> dict[int, str]:
     names[script["cluster"]] = "script"
     rest = [r for r in rows if r["cluster"] != script["cluster"]]
     if len(rest) >= 2:
-        crawler = min(rest, key=lambda r: r["minute_ratio"] if r["minute_ratio"] is not None else 1.0)
+        crawler = max(rest, key=lambda r: r["burst"] or 0.0)
         names[crawler["cluster"]] = "crawler"
     return names

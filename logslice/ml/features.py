@@ -8,7 +8,7 @@ Reviews or labels are never used here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logslice.operators.ingest import parse_lines
@@ -26,6 +26,12 @@ FEATURES = [
     "share_query", "share_bare_request",
 ]
 
+# Crawl-run features, computed beside FEATURES (the clusters use them).
+RUN_FEATURES = ["burst_share", "log_mean_run"]
+
+# Hits in one minute from which the minute counts as a burst.
+BURST_HITS = 3
+
 
 def line_fields(lines: DataFrame) -> DataFrame:
     """Valid lines with the fields behaviour features need.
@@ -48,7 +54,7 @@ def _share(cond) -> F.Column:
 
 
 def client_features(fields: DataFrame) -> DataFrame:
-    """One row per client: ``ip`` and the columns in ``FEATURES`` (no nulls)."""
+    """One row per client: ``ip`` and the columns in ``FEATURES`` and ``RUN_FEATURES`` (no nulls)."""
     hour = F.floor(F.col("ts_sec") / 3600)
     per_hour = fields.groupBy("ip", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     hourly = per_hour.groupBy("ip").agg(
@@ -76,7 +82,21 @@ def client_features(fields: DataFrame) -> DataFrame:
         _share(F.col("url").contains("?")).alias("share_query"),
         _share(F.col("url").startswith('"')).alias("share_bare_request"),
     )
-    joined = per_ip.join(hourly, "ip")
+    # Crawl runs: per-minute counts, then runs of consecutive active minutes.
+    # A client has at most one row per minute here, so even the busiest
+    # client is bounded by the minutes in the period, not by its hits.
+    per_minute = fields.groupBy("ip", F.floor(F.col("ts_sec") / 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    order = Window.partitionBy("ip").orderBy("minute")
+    starts = per_minute.withColumn(
+        "run", F.sum(F.when(F.col("minute") - F.lag("minute").over(order) == 1, 0).otherwise(1)).over(order)
+    )
+    runs = starts.groupBy("ip", "run").agg(F.count(F.lit(1)).alias("length"))
+    bursts = per_minute.groupBy("ip").agg(_share(F.col("n") >= BURST_HITS).alias("burst_share")).join(
+        runs.groupBy("ip").agg(F.log1p(F.avg("length")).alias("log_mean_run")), "ip"
+    )
+    joined = per_ip.join(hourly, "ip").join(bursts, "ip")
     out = joined.select(
         "ip",
         F.log1p("hits").alias("log_hits"),
@@ -91,10 +111,10 @@ def client_features(fields: DataFrame) -> DataFrame:
         F.col("hours_of_day").cast("double").alias("hours_of_day"),
         (F.col("minutes") / F.col("hits")).alias("minute_ratio"),
         F.log1p(F.col("span") / F.col("hits")).alias("log_span_per_hit"),
-        "share_shopper", "share_query", "share_bare_request",
+        "share_shopper", "share_query", "share_bare_request", "burst_share", "log_mean_run",
     )
     # Rounding keeps features identical whatever order partial sums ran in.
-    return out.fillna(0.0).select("ip", *[F.round(c, 9).alias(c) for c in FEATURES])
+    return out.fillna(0.0).select("ip", *[F.round(c, 9).alias(c) for c in FEATURES + RUN_FEATURES])
 
 
 # Clients per partition of a model's input, laid out independently of input order.
