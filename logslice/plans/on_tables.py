@@ -270,9 +270,11 @@ def ingest_new_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = table(spark, tables_dir, "log_files")
     lines = log_lines(spark, tables_dir)
     root = output_folder(spark, "ingest")
-    days = [r[0] for r in files.select(F.to_date("delivered_at").alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        cutoff = F.to_timestamp(F.lit(f"{day.isoformat()} 23:59:59.999999"))
+    day = F.floor(F.unix_seconds("delivered_at") / 86_400).cast("long")
+    days = [r[0] for r in files.select(day.alias("d")).distinct().orderBy("d").collect()]
+    for d in days:
+        # The last microsecond of the UTC day, whatever the session time zone.
+        cutoff = F.timestamp_micros(F.lit((d + 1) * 86_400 * 1_000_000 - 1))
         incremental.ingest_new_log_files(spark, files, lines, root, delivered_by=cutoff)
     incremental.ingest_new_log_files(spark, files, lines, root)
     return incremental.ingested_hits(spark, root)
