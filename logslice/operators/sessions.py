@@ -18,8 +18,9 @@ The chain only depends on the set of distinct seconds, which is bounded by
    its first ``W`` seconds, so for every possible entry second the block
    records how many anchors it would produce and its last anchor (run-length
    encoded, so usually a handful of rows per block).
-3. Stitch the block summaries in time order on the driver: one small row per
-   block run, never per hit or per second.
+3. Stitch the block summaries in time order: on the driver (one small row per
+   block run, never per hit or per second), or, for very large summaries, by
+   first composing groups of consecutive blocks in parallel.
 4. Emit the anchors of every block in parallel from its entry threshold.
 5. Label hits with an equi-join on ``bucket = ts div (W + 1)``: a session
    touches at most two buckets, so each hit meets at most two candidate
@@ -38,7 +39,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
