@@ -250,7 +250,8 @@ class _LogReportStream(SessionReportStream):
     batch the four report folders and the top k are rewritten from those.
     """
 
-    def __init__(self, spark: SparkSession, root: str, window_minutes: int, k: int):
+    def __init__(self, spark: SparkSession, root: str, window_minutes: int, k: int, publish_every: int = 1):
+        self.publish_every = max(1, publish_every)
         super().__init__(spark, root, {
             J.PAGE_HITS_DIR: _hits_per_session_ip_rows,
             J.UNIQUE_URLS_DIR: _unique_urls_per_session_rows,
@@ -272,6 +273,8 @@ class _LogReportStream(SessionReportStream):
         return hits
 
     def after_refresh(self, batch_id: int) -> None:
+        if batch_id >= 0 and batch_id % self.publish_every != 0:
+            return
         reports = f"{self.root}/reports_text"
         for name, cols, keys in (
             (J.PAGE_HITS_DIR, ["session", "ip", "hits"], ("session", "ip")),
@@ -293,19 +296,20 @@ class _LogReportStream(SessionReportStream):
 
 
 def stream_log_reports(spark: SparkSession, lines_stream: DataFrame, root: str, checkpoint: str | None = None,
-                       window_minutes: int = 5, k: int = 10, available_now: bool = True):
+                       window_minutes: int = 5, k: int = 10, available_now: bool = True, publish_every: int = 1):
     """The whole report job on arriving lines: four report folders and the top k kept current.
 
     Report folders are written under ``<root>/reports_text`` exactly as
     ``run_log_reports`` writes them for all lines seen; the top k is kept as
-    a table ``<root>/top``.
+    a table ``<root>/top``. The session report tables are refreshed after
+    every batch; the text folders and the top k are rewritten every
+    ``publish_every`` batches and when an ``available_now`` run ends.
     """
     base = root.rstrip("/")
-    job = _LogReportStream(spark, base, window_minutes, k)
+    job = _LogReportStream(spark, base, window_minutes, k, publish_every)
     query = job.run(lines_stream, _checkpoint(root, checkpoint), available_now)
     if not available_now:
         return query
-    if not path_exists(spark, f"{base}/top"):
-        job.after_refresh(-1)
+    job.after_refresh(-1)
     print(f"invalid lines dropped: {job.invalid_lines()}")
     return spark.read.parquet(f"{base}/top")

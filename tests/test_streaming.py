@@ -139,7 +139,8 @@ def test_stream_ingest_lines(spark, tmp_dir):
     assert hits.count() == I.filter_valid_hits(lines).count()
 
 
-def test_stream_log_reports_folders_equal_batch_job(spark, tmp_dir):
+@pytest.mark.parametrize("publish_every", [1, 2])
+def test_stream_log_reports_folders_equal_batch_job(spark, tmp_dir, publish_every):
     import glob
 
     from logslice.plans import jobs as J
@@ -164,7 +165,7 @@ def test_stream_log_reports_folders_equal_batch_job(spark, tmp_dir):
         pq.write_table(pa.table({"value": pa.array(part, pa.string())}), path)
         os.utime(path, (time.time() + i, time.time() + i))
     stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(src)
-    top = SJ.stream_log_reports(spark, stream, f"{tmp_dir}/job")
+    top = SJ.stream_log_reports(spark, stream, f"{tmp_dir}/job", publish_every=publish_every)
     batch_top = J.run_log_reports(spark, spark.createDataFrame([(v,) for v in values], "value string"),
                                   f"{tmp_dir}/batch")
     assert sorted(map(tuple, top.collect())) == sorted(map(tuple, batch_top.collect()))
