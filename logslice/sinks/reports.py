@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,34 +33,11 @@ def write_report(df: DataFrame, path: str, sort_by: Sequence[str] = (), mode: st
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """A report folder read back: ``n BIGINT, line STRING``, n = 1-based position.
 
-    Lines are ordered by part-file name and then by position inside the
-    file, numbered without moving all lines to one task: each file split is
-    numbered locally, split sizes are summed on the driver (one row per
-    split), and the offsets are added back.
+    Lines are ordered by part-file name and then by position inside the file
+    (see ``logslice.sources.access_log.number_lines``).
     """
-    raw = (
-        spark.read.option("lineSep", "\n").text(path)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_name").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-        .where(~F.col("_file").startswith("."))
-    )
-    local = raw.withColumn(
-        "_i", F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_pos"))
-    )
-    sizes = local.groupBy("_file", "_block").agg(F.max("_i").alias("_size")).collect()
-    offsets = []
-    total = 0
-    for r in sorted(sizes, key=lambda r: (r["_file"], r["_block"])):
-        offsets.append((r["_file"], r["_block"], total))
-        total += r["_size"]
-    if not offsets:
-        return spark.createDataFrame([], "n bigint, line string")
-    off = spark.createDataFrame(offsets, "_file string, _block bigint, _offset bigint")
-    return (
-        local.join(F.broadcast(off), ["_file", "_block"])
-        .select((F.col("_offset") + F.col("_i")).cast("long").alias("n"), "line")
-    )
+    from logslice.sources.access_log import number_lines
+
+    raw = spark.read.option("lineSep", "\n").text(path)
+    numbered = number_lines(raw, by_file=False)
+    return numbered.select(F.col("line_no").alias("n"), F.col("value").alias("line"))

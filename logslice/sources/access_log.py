@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,56 @@ def read_access_log_with_source(spark: SparkSession, path: str | list[str], recu
     return reader.text(path).select("value", F.col("_metadata.file_path").alias("source_file"))
 
 
+def number_lines(text: DataFrame, by_file: bool = True) -> DataFrame:
+    """Number the lines of a text read: ``file_key, line_no, value``.
+
+    With ``by_file`` each object's lines are numbered from 1 and ``file_key``
+    is the object's path; otherwise lines are numbered 1..n across all files
+    in file-name order. Inside one file split the rows arrive in file order,
+    so each split is numbered locally; the driver adds up one row per split
+    (file and split start) to get offsets. No step puts all lines of a file,
+    or of the input, into one task.
+    """
+    spark = text.sparkSession
+    raw = text.select(
+        "value",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    ).where(~F.col("_name").startswith(".") & ~F.col("_name").startswith("_"))
+    local = raw.withColumn("_i", F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos")))
+    sizes = local.groupBy("_path", "_name", "_block").agg(F.max("_i").alias("_size")).collect()
+    order = sorted(sizes, key=lambda r: (r["_path"] if by_file else r["_name"], r["_path"], r["_block"]))
+    offsets, total, current = [], 0, None
+    for r in order:
+        if by_file and r["_path"] != current:
+            total, current = 0, r["_path"]
+        offsets.append((r["_path"], r["_block"], total))
+        total += r["_size"]
+    if not offsets:
+        return spark.createDataFrame([], "file_key string, line_no bigint, value string")
+    off = spark.createDataFrame(offsets, "_path string, _block bigint, _offset bigint")
+    return local.join(F.broadcast(off), ["_path", "_block"]).select(
+        F.col("_path").alias("file_key"),
+        (F.col("_offset") + F.col("_i")).cast("long").alias("line_no"),
+        "value",
+    )
+
+
+def read_log_objects(spark: SparkSession, path: str | list[str], recursive: bool = True) -> DataFrame:
+    """Raw log objects read as the ``log_lines`` table: ``file_key, line_no, value``.
+
+    ``file_key`` is the object's path and ``line_no`` the 1-based line
+    position inside it, so the typed-hit and quarantine tables written from
+    these rows keep each line's source position.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return number_lines(reader.text(path))
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of delivered lines: ``file_key, line_no, value``."""
     return spark.read.parquet(path).select("file_key", "line_no", "value")

@@ -127,3 +127,32 @@ def test_redelivered_detects_different_lines(spark):
     )
     rows = {(r.node_ip, r.copies, r.same_lines) for r in AU.redelivered_objects(files, lines).collect()}
     assert rows == {("10.0.0.1", 2, True), ("10.0.0.2", 2, False)}
+
+
+def test_read_log_objects_numbers_lines_per_object(spark, tmp_dir):
+    from logslice.sources.access_log import read_log_objects
+
+    write_golden_logs(f"{tmp_dir}/logs")
+    rows = read_log_objects(spark, f"{tmp_dir}/logs").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_key.rsplit("/", 1)[-1], []).append((r.line_no, r.value))
+    assert sorted(by_file["a.log.gz"]) == list(enumerate(G.LINES[:6], start=1))
+    assert sorted(by_file["b.log"]) == list(enumerate(G.LINES[6:] + ["", "   ", "#Version: 1.0", "-"], start=1))
+
+
+def test_numbering_survives_split_files(spark, tmp_dir):
+    from logslice.sources.access_log import number_lines
+
+    # A plain file large enough to be read in several splits.
+    lines = [f"line {i:06d} " + "x" * 80 for i in range(20000)]
+    with open(f"{tmp_dir}/big.log", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        text = spark.read.option("lineSep", "\n").text(f"{tmp_dir}/big.log")
+        assert text.rdd.getNumPartitions() > 1
+        got = sorted((r.line_no, r.value) for r in number_lines(text).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == list(enumerate(lines, start=1))
