@@ -116,6 +116,8 @@ def test_audits_match_duckdb(spark, request, which):
 
 
 def test_redelivered_detects_different_lines(spark):
+    # A manifest and lines made up for the test: one window delivered twice with
+    # equal lines (and a manifest row listed twice), one with different lines.
     files = spark.createDataFrame(
         [("k1", "web", "10.0.0.1", 1, 2), ("k2", "web", "10.0.0.1", 1, 3), ("k2", "web", "10.0.0.1", 1, 3),
          ("k3", "web", "10.0.0.2", 1, 2), ("k4", "web", "10.0.0.2", 1, 5)],

@@ -38,6 +38,7 @@ def test_golden_client_reports(golden):
 
 
 def test_top_url_tie_goes_to_smallest(spark):
+    # Hits made up for the test.
     hits = spark.createDataFrame(
         [("192.0.2.1", 1, "/b"), ("192.0.2.1", 2, "/b"), ("192.0.2.1", 3, "/a"), ("192.0.2.1", 4, "/a")],
         "ip string, ts_sec bigint, url string",

@@ -21,6 +21,7 @@ def test_bot_classifier_held_out_quality(spark, sf001):
 
 
 def test_review_labels_drop_conflicts(spark):
+    # Review rows made up for the test: a copy, a conflict and two plain verdicts.
     reviews = spark.createDataFrame(
         [(1, "10.0.0.1", "bot"), (1, "10.0.0.1", "bot"), (2, "10.0.0.2", "human"),
          (3, "10.0.0.3", "bot"), (4, "10.0.0.3", "human")],

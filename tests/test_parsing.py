@@ -32,6 +32,7 @@ def _with_first(token_line: str) -> str:
     return token_line + " " + parts[1]
 
 
+# Damaged lines made up for the test.
 @pytest.mark.parametrize(
     "value",
     ["", "   ", "a b c", "-", "#Version: 1.0"],
@@ -43,6 +44,7 @@ def test_too_few_tokens_are_invalid(spark, value):
     assert len(q) == 1 and q[0].reason == "too_few_tokens" and q[0].value == value
 
 
+# Corrupted time tokens made up for the test.
 @pytest.mark.parametrize(
     "stamp",
     ["yesterday", "2015-07-32T09:00:00Z", "2015-13-01T09:00:00Z", "2015-06-31T09:00:00Z",
