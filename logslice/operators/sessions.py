@@ -12,9 +12,9 @@ The chain only depends on the set of distinct seconds, which is bounded by
 
 1. Reduce hits to distinct seconds (a partial aggregation; the shuffle carries
    at most one row per second per task) and persist them.
-2. Cut the time line into blocks of ``B = max(1 day, 16 (W + 1))`` seconds and
-   summarise each block in parallel (``applyInPandas``; a group is at most one
-   block of seconds). A chain from earlier blocks can only enter a block within
+2. Cut the time line into blocks of ``B = max(1 day, 16 (W + 1))`` seconds
+   (at most 8 days) and summarise each block in parallel (``applyInPandas``;
+   a group is at most one block of seconds). A chain from earlier blocks can only enter a block within
    its first ``W`` seconds, so for every possible entry second the block
    records how many anchors it would produce and its last anchor (run-length
    encoded, so usually a handful of rows per block).
@@ -98,8 +98,14 @@ def window_seconds(window_minutes: int) -> int:
     return 60 * int(window_minutes)
 
 
+# Longest block: keeps one applyInPandas group at most 8 days of seconds
+# whatever the window; a chain may then cross a block without an anchor.
+MAX_BLOCK_SECONDS = 8 * SECONDS_PER_DAY
+
+
 def block_seconds(window_sec: int) -> int:
-    return max(SECONDS_PER_DAY, 16 * (window_sec + 1))
+    """Block length: a day, or 16 windows when that is longer, at most 8 days."""
+    return min(max(SECONDS_PER_DAY, 16 * (window_sec + 1)), MAX_BLOCK_SECONDS)
 
 
 def floor_div(col: Column, divisor: int) -> Column:

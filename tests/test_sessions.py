@@ -177,3 +177,16 @@ def test_piece_composition_matches_sequential_walk():
             a2, l2 = S._apply(g, t2)
             want = (a1 + a2, l2 if a2 > 0 else l1)
             assert S._apply(composed, t) == want
+
+
+@pytest.mark.parametrize("grouped", [False, True])
+def test_blocks_shorter_than_the_window(spark, monkeypatch, grouped):
+    rnd = random.Random(17)
+    seconds = [rnd.randrange(0, 30_000) for _ in range(400)] + list(range(40_000, 46_000, 11))
+    df = hits_at(spark, seconds)
+    base = sorted(map(tuple, S.sessionize(df, 30).collect()))
+    monkeypatch.setattr(S, "block_seconds", lambda w: 700)
+    if grouped:
+        monkeypatch.setattr(S, "DRIVER_STITCH_MAX_ROWS", 0)
+        monkeypatch.setattr(S, "GROUP_BLOCKS", 4)
+    assert sorted(map(tuple, S.sessionize(df, 30).collect())) == base
