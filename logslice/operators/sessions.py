@@ -63,8 +63,9 @@ DRIVER_STITCH_MAX_ROWS = 200_000
 GROUP_BLOCKS = 32
 
 # Anchor tables up to this many sessions are broadcast to the labelling join
-# (each anchor is at most two 24-byte rows after bucket expansion).
-BROADCAST_MAX_SESSIONS = 2_000_000
+# (each anchor is at most two 24-byte rows after bucket expansion, so about
+# 24 MB at the limit; a year of 5-minute sessions is about 105,000).
+BROADCAST_MAX_SESSIONS = 500_000
 
 _SUMMARY_SCHEMA = T.StructType(
     [
