@@ -471,9 +471,9 @@ class SessionChain:
         summaries = secs.groupBy("block").applyInPandas(summarize, schema=_SUMMARY_SCHEMA).persist(
             StorageLevel.MEMORY_AND_DISK
         )
-        rows = summaries.limit(DRIVER_STITCH_MAX_ROWS + 1).collect()
-        if len(rows) <= DRIVER_STITCH_MAX_ROWS:
-            entries, total, last_anchor = _stitch(rows, w, state)
+        # Decide where to stitch from the (cached) summary size; every row is used either way.
+        if summaries.count() <= DRIVER_STITCH_MAX_ROWS:
+            entries, total, last_anchor = _stitch(summaries.collect(), w, state)
         else:
             entries, total, last_anchor = _stitch_in_groups(summaries, w, state)
         summaries.unpersist()
