@@ -74,7 +74,7 @@ def bot_client_classifier(lines: DataFrame, reviews: DataFrame) -> tuple[DataFra
     for k in range(FOLDS):
         train = labelled.where(F.col("fold") != k)
         test = labelled.where(F.col("fold") == k)
-        if train.where(F.col("label") == 1.0).limit(1).count() == 0 or test.limit(1).count() == 0:
+        if train.where(F.col("label") == 1.0).isEmpty() or test.isEmpty():
             continue
         part = _score(_model(train), test).select("ip", "label", "p_bot")
         held_out = part if held_out is None else held_out.unionByName(part)

@@ -85,8 +85,7 @@ class SessionLabelStore:
         run = (runs[-1] + 1) if runs else 1
         hits = M.usable_hits(hits)
         if state is not None:
-            early = hits.where(F.col("ts_sec") < state.last_anchor).limit(1).count()
-            if early:
+            if not hits.where(F.col("ts_sec") < state.last_anchor).isEmpty():
                 raise ValueError("hits older than the stored last anchor cannot be appended")
         chain = SessionChain(hits, window_seconds(self.window_minutes), state)
         labelled = chain.label(hits)
@@ -320,6 +319,7 @@ def ingest_new_log_files(spark: SparkSession, log_files: DataFrame, log_lines: D
         objects = objects.where(F.col("delivered_at") <= limit)
     new = objects.join(ingested_keys(spark, base), "file_key", "left_anti").orderBy("delivered_at", "file_key")
     if max_objects:
+        # Bounds the size of one run; the remaining objects go to the next runs.
         new = new.limit(max_objects)
     ledger = f"{base}/ledger/run={run:08d}"
     new.write.mode("overwrite").parquet(ledger)
