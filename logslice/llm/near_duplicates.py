@@ -117,15 +117,19 @@ def similar(common, n: int, m, percent: int):
 
 
 class Lookup(NamedTuple):
-    """Sets to look for, and for each the rare shingles of which a similar set has at least one."""
+    """Sets to look for, and the rare shingles of which a similar set has at least one.
 
-    ids: list
+    The sets that have ``keys[i]`` are ``places[starts[i]:starts[i + 1]]``.
+    """
+
+    ids: list[str]
     sets: list[np.ndarray]
     keys: np.ndarray
+    starts: np.ndarray
     places: np.ndarray
 
 
-def build_lookup(ids: list, sets: list[np.ndarray], percent: int) -> Lookup:
+def build_lookup(ids: list[str], sets: list[np.ndarray], percent: int) -> Lookup:
     known, counts = np.unique(np.concatenate(sets), return_counts=True)
     keys, places = [], []
     for i, s in enumerate(sets):
@@ -135,26 +139,45 @@ def build_lookup(ids: list, sets: list[np.ndarray], percent: int) -> Lookup:
         places.append(np.full(len(rare), i))
     keys, places = np.concatenate(keys), np.concatenate(places)
     order = np.argsort(keys, kind="stable")
-    return Lookup(ids, sets, keys[order], places[order])
+    keys, starts = np.unique(keys[order], return_index=True)
+    return Lookup(ids, sets, keys, np.append(starts, len(order)), places[order])
 
 
-def look_up(shingles: np.ndarray, lookup: Lookup, percent: int) -> list:
-    """Ids of the lookup's sets that are similar to this one."""
-    low, high = np.searchsorted(lookup.keys, shingles, "left"), np.searchsorted(lookup.keys, shingles, "right")
-    hits = np.flatnonzero(high > low)
-    if not len(hits):
-        return []
-    found = np.unique(np.concatenate([lookup.places[low[i] : high[i]] for i in hits]))
-    n = len(shingles)
-    return [lookup.ids[i] for i in found.tolist()
-            if similar(min(n, len(lookup.sets[i])), n, len(lookup.sets[i]), percent)
-            and similar(_common(shingles, lookup.sets[i]), n, len(lookup.sets[i]), percent)]
+def joining_links(sets: Iterator[np.ndarray], lookup: Lookup, percent: int) -> Iterator[list[str]]:
+    """For each set, ids of similar sets in the lookup.
+
+    Only links that join something are given: a set of the lookup is passed
+    over once links of this call already connect it with the one at hand.
+    """
+    parent = list(range(len(lookup.ids)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for shingles in sets:
+        at = np.minimum(np.searchsorted(lookup.keys, shingles), len(lookup.keys) - 1)
+        at = at[lookup.keys[at] == shingles]
+        links, own, n = [], None, len(shingles)
+        found = np.unique(np.concatenate([lookup.places[lookup.starts[i] : lookup.starts[i + 1]] for i in at])) if len(at) else at
+        for i in found.tolist():
+            other, m = lookup.sets[i], len(lookup.sets[i])
+            if own is not None and root(i) == root(own) or not similar(min(n, m), n, m, percent):
+                continue
+            if similar(_common(shingles, other), n, m, percent):
+                links.append(lookup.ids[i])
+                if own is None:
+                    own = i
+                parent[root(i)] = root(own)
+        yield links
 
 
 def _looked_up(lookup: Broadcast, text: Column, size: int, percent: int) -> Column:
     @F.arrow_udf("array<string>")
     def search(column: pa.Array) -> pa.Array:
-        return pa.array([look_up(s, lookup.value, percent) for s in shingle_sets(column, size)], pa.list_(pa.string()))
+        return pa.array(list(joining_links(shingle_sets(column, size), lookup.value, percent)), pa.list_(pa.string()))
 
     return search.asNondeterministic()(text)
 
