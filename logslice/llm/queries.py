@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.llm.decontaminate import find_contamination
+from logslice.llm.language import identify_language, train_languages
+from logslice.llm.language_model import score_texts, train_model
 from logslice.llm.line_duplicates import repeated_lines
+from logslice.llm.main_text import extract_main_text
 from logslice.llm.mixing import plan_mix
 from logslice.llm.near_duplicates import near_duplicate_groups
 from logslice.llm.quality import judge_quality
+from logslice.llm.token_counts import count_tokens
+
+#: Tokens that fit the context of a small model.
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +37,21 @@ def repeated_lines_of_documents(spark: SparkSession, tables_dir: str) -> DataFra
     return counts.join(repeats, "doc_id", "left").withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
+def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of each text; a fifth of the documents is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_languages(docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), model).alias("p"))
+    return predicted.select("doc_id", "held_out", "p.*")
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page and its length in characters."""
+    pages = extract_main_text(table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
 def mix_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weights 1, 2, 3 takes."""
     plan = plan_mix(table(spark, tables_dir, "documents"))
@@ -49,6 +71,24 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each text is to a model of the corpus; a fifth of the documents is held out from counting."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = train_model(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score_texts(F.col("text"), model).alias("s"))
+    return scored.select(
+        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score"
+    )
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each text, and whether it is longer than a context of 1,024 tokens."""
+    counted = count_tokens(table(spark, tables_dir, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
 def contamination_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words of each document that lie in passages shared with benchmark items, and a digest of those items."""
     found = find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
