@@ -23,8 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logslice.llm.words import (ALPHANUMERIC, LOWER, SpanHasher, Texts, complete_windows, find_words, text_blocks,
-                                window_hashes)
+from logslice.llm.words import (ALPHANUMERIC, LOWER, SpanHasher, Texts, complete_windows, extend_matches, find_words,
+                                text_blocks, window_hashes, winnow)
 
 GRAM = 5
 SPAN = 10
@@ -45,18 +45,6 @@ class ItemIndex(NamedTuple):
     short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def winnow(hashes: np.ndarray, bounds: np.ndarray, gram: int, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the k-grams that are smallest in some window within their text."""
-    grams = window_hashes(hashes, gram)
-    width = span - gram + 1
-    windows = complete_windows(bounds, span)
-    if not len(windows):
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    smallest = np.lib.stride_tricks.sliding_window_view(grams, width)
-    at = np.unique(windows + smallest.argmin(axis=1)[windows])
-    return at, grams[at]
-
-
 def _lower_words(texts: Texts, hasher: SpanHasher):
     return find_words(Texts(texts.first, LOWER[texts.data], texts.offsets), ALPHANUMERIC, hasher)
 
@@ -97,18 +85,8 @@ def shared_spans(hashes: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> tu
     here, there = at[left], index.places[right]
     text = np.searchsorted(bounds, here, "right") - 1
     item = np.searchsorted(index.bounds, there, "right") - 1
-    first, last = here.copy(), here + GRAM
-    shift = there - here
-    for edge, step, limit_text, limit_item in ((first, -1, bounds[text], index.bounds[item]),
-                                               (last, 1, bounds[text + 1], index.bounds[item + 1])):
-        going = np.arange(len(here))
-        while len(going):
-            new = edge[going] + min(step, 0)
-            inside = ((new >= limit_text[going]) & (new + shift[going] >= limit_item[going]) if step < 0 else
-                      (new < limit_text[going]) & (new + shift[going] < limit_item[going]))
-            going, new = going[inside], new[inside]
-            going = going[hashes[new] == index.hashes[new + shift[going]]]
-            edge[going] += step
+    first, last, _ = extend_matches(here, there, GRAM, hashes, index.hashes, (bounds[text], bounds[text + 1]),
+                                    (index.bounds[item], index.bounds[item + 1]))
     long_enough = last - first >= SPAN
     found = [(first[long_enough], last[long_enough], item[long_enough])]
     for size, (whole, items) in index.short.items():

@@ -18,6 +18,7 @@ from logslice.llm.main_text import extract_main_text
 from logslice.llm.mixing import plan_mix
 from logslice.llm.near_duplicates import near_duplicate_groups
 from logslice.llm.quality import judge_quality
+from logslice.llm.repeated_passages import repeated_passages
 from logslice.llm.token_counts import count_tokens
 
 #: Tokens that fit the context of a small model.
@@ -46,6 +47,13 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "p.*")
 
 
+def repeated_passages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages of 50 words or more that each document shares with another or repeats; only documents that have some."""
+    spans = repeated_passages(table(spark, tables_dir, "documents"))
+    span = F.struct("first", "last", F.col("other").alias("other_doc_id"))
+    return spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("passages"))
+
+
 def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page and its length in characters."""
     pages = extract_main_text(table(spark, tables_dir, "pages"))

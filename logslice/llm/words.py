@@ -169,3 +169,43 @@ def complete_windows(bounds: np.ndarray, size: int) -> np.ndarray:
     n = max(0, int(bounds[-1]) - size + 1)
     room = np.repeat(bounds[1:], np.diff(bounds))[:n]
     return np.flatnonzero(np.arange(n) + size <= room)
+
+
+class Run(NamedTuple):
+    """Where equal words of two sequences begin and end in the first one, and how far apart the sequences are."""
+
+    first: np.ndarray
+    last: np.ndarray
+    shift: np.ndarray
+
+
+def extend_matches(here: np.ndarray, there: np.ndarray, length: int, left: np.ndarray, right: np.ndarray,
+                   left_limits: tuple[np.ndarray, np.ndarray], right_limits: tuple[np.ndarray, np.ndarray]) -> Run:
+    """Extend matches of ``length`` words at ``here`` in ``left`` and ``there`` in ``right`` as far as words agree.
+
+    The limits are the first word, and the word after the last, of the texts that each match lies in.
+    """
+    first, last, shift = here.copy(), here + length, there - here
+    for edge, step in ((first, -1), (last, 1)):
+        going = np.arange(len(here))
+        while len(going):
+            new = edge[going] + min(step, 0)
+            if step < 0:
+                inside = (new >= left_limits[0][going]) & (new + shift[going] >= right_limits[0][going])
+            else:
+                inside = (new < left_limits[1][going]) & (new + shift[going] < right_limits[1][going])
+            going, new = going[inside], new[inside]
+            going = going[left[new] == right[new + shift[going]]]
+            edge[going] += step
+    return Run(first, last, shift)
+
+
+def winnow(hashes: np.ndarray, bounds: np.ndarray, gram: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the runs of ``gram`` words that are smallest in some ``span`` words of their text."""
+    grams = window_hashes(hashes, gram)
+    windows = complete_windows(bounds, span)
+    if not len(windows):
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    smallest = np.lib.stride_tricks.sliding_window_view(grams, span - gram + 1)
+    at = np.unique(windows + smallest.argmin(axis=1)[windows])
+    return at, grams[at]
