@@ -35,10 +35,10 @@ HITS = "n_words long, spans array<struct<first long, last long>>, items array<st
 
 
 class ItemIndex(NamedTuple):
-    """Words of benchmark items and the places of their kept hashes."""
+    """Running sums over the words of benchmark items, and the places of their kept hashes."""
 
     names: list[str | None]
-    hashes: np.ndarray
+    sums: np.ndarray
     bounds: np.ndarray
     keys: np.ndarray
     places: np.ndarray
@@ -67,7 +67,7 @@ def index_items(names: list[str | None], texts: list[str | None]) -> ItemIndex:
             whole = window_hashes(hashes, size)[bounds[items]]
             by_hash = np.argsort(whole, kind="stable")
             short[size] = whole[by_hash], items[by_hash]
-    return ItemIndex(names, hashes, bounds, keys[order], places[order], short)
+    return ItemIndex(names, hasher.running_sums(hashes), bounds, keys[order], places[order], short)
 
 
 def _pairs(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,15 +78,15 @@ def _pairs(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return left, np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts) + low[left]
 
 
-def shared_spans(hashes: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shared_spans(hashes: np.ndarray, bounds: np.ndarray, index: ItemIndex, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, word after the last, and item of every shared span in the words of a block of texts."""
     at, keys = winnow(hashes, bounds, GRAM, SPAN)
     left, right = _pairs(index.keys, keys)
     here, there = at[left], index.places[right]
     text = np.searchsorted(bounds, here, "right") - 1
     item = np.searchsorted(index.bounds, there, "right") - 1
-    first, last, _ = extend_matches(here, there, GRAM, hashes, index.hashes, (bounds[text], bounds[text + 1]),
-                                    (index.bounds[item], index.bounds[item + 1]))
+    first, last, _ = extend_matches(hasher, hasher.running_sums(hashes), index.sums, here, there, GRAM,
+                                    (bounds[text], bounds[text + 1]), (index.bounds[item], index.bounds[item + 1]))
     long_enough = last - first >= SPAN
     found = [(first[long_enough], last[long_enough], item[long_enough])]
     for size, (whole, items) in index.short.items():
@@ -102,7 +102,7 @@ def _hits(index: Broadcast, text: Column) -> Column:
         hasher, rows = SpanHasher(), []
         for texts in text_blocks(column):
             words = _lower_words(texts, hasher)
-            first, last, item = shared_spans(words.hashes, words.bounds, index.value)
+            first, last, item = shared_spans(words.hashes, words.bounds, index.value, hasher)
             found: dict[int, tuple[set, set]] = {}
             for a, b, name, t in zip(first.tolist(), last.tolist(), item.tolist(),
                                      (np.searchsorted(words.bounds, first, "right") - 1).tolist()):

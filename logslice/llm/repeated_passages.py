@@ -25,6 +25,8 @@ from logslice.llm.words import NOT_SPACE, SpanHasher, extend_matches, find_words
 
 GRAM, SPREAD = 12, 24
 MIN_WORDS = 50
+#: Pairs of documents whose words a task holds at a time.
+PAIRS_AT_ONCE = 128
 
 
 def _suffixes(text: Column, compared: int) -> Column:
@@ -53,15 +55,27 @@ def _extended(text: Column, other: Column, matches: Column, compared: int, min_w
     @F.arrow_udf("array<struct<first int, last int>>")
     def extend(texts: pa.Array, others: pa.Array, pairs: pa.Array) -> pa.Array:
         hasher, out = SpanHasher(), []
-        for i in range(len(texts)):
-            left, right = (next(text_blocks(x[i : i + 1])) for x in (texts, others))
-            left, right = (find_words(x, NOT_SPACE, hasher).hashes for x in (left, right))
-            places = pairs[i].values
+        for i in range(0, len(texts), PAIRS_AT_ONCE):
+            left, right = (next(text_blocks(x[i : i + PAIRS_AT_ONCE], 1 << 62)) for x in (texts, others))
+            left, right = (find_words(x, NOT_SPACE, hasher) for x in (left, right))
+            part = pairs[i : i + PAIRS_AT_ONCE]
+            row = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False))
+            places = part.flatten()
             here, there = (places.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("at", "there"))
-            zero = np.zeros(len(here), np.int64)
-            run = extend_matches(here, there, compared, left, right, (zero, zero + len(left)), (zero, zero + len(right)))
+            run = extend_matches(
+                hasher, hasher.running_sums(left.hashes), hasher.running_sums(right.hashes), here + left.bounds[row], there + right.bounds[row],
+                compared, (left.bounds[row], left.bounds[row + 1]), (right.bounds[row], right.bounds[row + 1]),
+            )
+            spans: list[list[dict]] = [[] for _ in range(len(part))]
             long = run.last - run.first >= min_words
-            out.append([{"first": a, "last": b - 1} for a, b in sorted(set(zip(run.first[long].tolist(), run.last[long].tolist())))])
+            first, last, row = (x[long] for x in (run.first - left.bounds[row], run.last - left.bounds[row] - 1, row))
+            order = np.lexsort((first, row))
+            for r, a, b in zip(row[order].tolist(), first[order].tolist(), last[order].tolist()):
+                if spans[r] and a <= spans[r][-1]["last"]:
+                    spans[r][-1]["last"] = max(b, spans[r][-1]["last"])
+                else:
+                    spans[r].append({"first": a, "last": b})
+            out += spans
         return pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
 
     return extend.asNondeterministic()(text, other, matches)
@@ -71,7 +85,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """``(key, first, last, other)``: words of a document, from 0, that also stand in ``other`` or elsewhere in itself.
 
     Words end at white space. Spans are as long as the two documents agree,
-    at least ``min_words`` words; spans with different partners may overlap.
+    at least ``min_words`` words. Those that overlap are joined, except where
+    the other document is a different one.
     Each document of a pair has rows of its own. Rows with equal keys count
     as one document; rows with a null key or text have no passages.
     """

@@ -82,7 +82,8 @@ class SpanHasher:
     def __init__(self) -> None:
         self.power = self.inverse = np.ones(1, np.uint64)
 
-    def _grow(self, n: int) -> None:
+    def grow(self, n: int) -> None:
+        """Prepare for buffers of ``n`` values."""
         if len(self.power) < n:
             size = max(n, BLOCK + (BLOCK >> 2))
             steps = np.full(size, MULTIPLIER, np.uint64)
@@ -103,7 +104,7 @@ class SpanHasher:
         return out
 
     def running_sums(self, data: np.ndarray) -> np.ndarray:
-        self._grow(len(data) + 1)
+        self.grow(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.power[: len(data)], out=sums[1:])
         return sums
@@ -179,25 +180,32 @@ class Run(NamedTuple):
     shift: np.ndarray
 
 
-def extend_matches(here: np.ndarray, there: np.ndarray, length: int, left: np.ndarray, right: np.ndarray,
+def extend_matches(hasher: SpanHasher, left: np.ndarray, right: np.ndarray, here: np.ndarray, there: np.ndarray, length: int,
                    left_limits: tuple[np.ndarray, np.ndarray], right_limits: tuple[np.ndarray, np.ndarray]) -> Run:
-    """Extend matches of ``length`` words at ``here`` in ``left`` and ``there`` in ``right`` as far as words agree.
+    """Extend matches of ``length`` words at ``here`` in one sequence and ``there`` in another as far as words agree.
 
-    The limits are the first word, and the word after the last, of the texts that each match lies in.
+    ``left`` and ``right`` are the running sums of the sequences' hashes. The
+    limits are the first word, and the word after the last, of the texts that
+    each match lies in. How far words agree is found by halving, so a long
+    match takes few steps.
     """
-    first, last, shift = here.copy(), here + length, there - here
-    for edge, step in ((first, -1), (last, 1)):
-        going = np.arange(len(here))
-        while len(going):
-            new = edge[going] + min(step, 0)
-            if step < 0:
-                inside = (new >= left_limits[0][going]) & (new + shift[going] >= right_limits[0][going])
-            else:
-                inside = (new < left_limits[1][going]) & (new + shift[going] < right_limits[1][going])
-            going, new = going[inside], new[inside]
-            going = going[left[new] == right[new + shift[going]]]
-            edge[going] += step
-    return Run(first, last, shift)
+    hasher.grow(max(len(left), len(right)))
+
+    def agree(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return hasher.between(left, a, a + n) == hasher.between(right, b, b + n)
+
+    def longest(most: np.ndarray, agrees) -> np.ndarray:
+        low, high = np.zeros_like(most), most
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            yes = agrees(middle)
+            low, high = np.where(yes, middle, low), np.where(yes, high, middle - 1)
+        return low
+
+    before = longest(np.minimum(here - left_limits[0], there - right_limits[0]), lambda n: agree(here - n, there - n, n))
+    end, other = here + length, there + length
+    after = longest(np.minimum(left_limits[1] - end, right_limits[1] - other), lambda n: agree(end, other, n))
+    return Run(here - before, end + after, there - here)
 
 
 def winnow(hashes: np.ndarray, bounds: np.ndarray, gram: int, span: int) -> tuple[np.ndarray, np.ndarray]:
