@@ -57,9 +57,12 @@ def _model(train: DataFrame):
     return forest.fit(weighted)
 
 
-def _score(model, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.withColumn("p_bot", vector_to_array("probability")[1])
+def _score(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``p_bot`` learned from ``train``; where it knows one verdict only, or none, everyone gets that (or 0)."""
+    labels = [r[0] for r in train.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return rows.withColumn("p_bot", F.lit(labels[0] if labels else 0.0))
+    return _model(train).transform(rows).withColumn("p_bot", vector_to_array("probability")[1])
 
 
 def bot_client_classifier(lines: DataFrame, reviews: DataFrame) -> tuple[DataFrame, HeldOutQuality]:
@@ -74,12 +77,12 @@ def bot_client_classifier(lines: DataFrame, reviews: DataFrame) -> tuple[DataFra
     for k in range(FOLDS):
         train = labelled.where(F.col("fold") != k)
         test = labelled.where(F.col("fold") == k)
-        if train.where(F.col("label") == 1.0).isEmpty() or test.isEmpty():
+        if test.isEmpty():
             continue
-        part = _score(_model(train), test).select("ip", "label", "p_bot")
+        part = _score(train, test).select("ip", "label", "p_bot")
         held_out = part if held_out is None else held_out.unionByName(part)
     unreviewed = assembled.join(labelled.select("ip"), "ip", "left_anti")
-    full = _score(_model(labelled), unreviewed).select("ip", "p_bot")
+    full = _score(labelled, unreviewed).select("ip", "p_bot")
     if held_out is None:
         scored = full
         quality = HeldOutQuality(0, float("nan"), float("nan"))
@@ -88,10 +91,9 @@ def bot_client_classifier(lines: DataFrame, reviews: DataFrame) -> tuple[DataFra
         q = held_out.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(((F.col("p_bot") >= 0.5) == (F.col("label") == 1.0)).cast("double")).alias("acc"),
-            (F.sum(F.when((F.col("label") == 1.0) & (F.col("p_bot") >= 0.5), 1).otherwise(0))
-             / F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0))).alias("recall"),
+            F.avg(F.when(F.col("label") == 1.0, (F.col("p_bot") >= 0.5).cast("double"))).alias("recall"),
         ).first()
-        quality = HeldOutQuality(int(q["n"]), float(q["acc"] or 0.0), float(q["recall"] or 0.0))
+        quality = HeldOutQuality(int(q["n"]), float(q["acc"] or 0.0), float("nan") if q["recall"] is None else float(q["recall"]))
         scored = full.unionByName(held_out.select("ip", "p_bot"))
     print(f"held-out over {quality.reviewed} reviewed clients: accuracy {quality.accuracy:.3f}, "
           f"bot recall {quality.bot_recall:.3f}")

@@ -60,21 +60,23 @@ def engagement_forecast(hits: DataFrame) -> tuple[DataFrame, ForecastQuality]:
         empty = series.sparkSession.createDataFrame(
             [], "ip string, days_observed bigint, last_day date, forecast_day date, forecast_avg_time_sec double")
         return empty, ForecastQuality(1.0, float("nan"), float("nan"), 0)
-    history = series.where(F.col("day") < final_day)
-    truth = series.where(F.col("day") == final_day).select("ip", F.col("avg_time_sec").alias("actual"))
-    errors = {}
-    for alpha in ALPHAS:
-        pred = _ewm(history, alpha).join(truth, "ip")
-        row = pred.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
-                       F.count(F.lit(1)).alias("n")).first()
-        errors[alpha] = (row["mae"] if row["mae"] is not None else float("inf"), row["n"])
-    best = min(ALPHAS, key=lambda a: (errors[a][0], a))
-    quality = ForecastQuality(best, errors[best][0], errors[1.0][0], errors[best][1])
+
+    def error(alpha: float, day: int) -> tuple[float, int]:
+        """Mean absolute error of forecasts for ``day`` from the days before it, and over how many clients."""
+        truth = series.where(F.col("day") == day).select("ip", F.col("avg_time_sec").alias("actual"))
+        row = _ewm(series.where(F.col("day") < day), alpha).join(truth, "ip").agg(
+            F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"), F.count(F.lit(1)).alias("n")).first()
+        return (row["mae"] if row["mae"] is not None else float("inf")), row["n"]
+
+    # The weights are chosen on the last day but one, so the last day judges them fairly.
+    best = min(ALPHAS, key=lambda a: (error(a, final_day - 1)[0], a))
+    mae, clients = error(best, final_day)
+    quality = ForecastQuality(best, mae, error(1.0, final_day)[0], clients)
     print(f"held-out last day: alpha {best}, MAE {quality.mae:.1f}s vs last-value MAE {quality.naive_mae:.1f}s "
           f"over {quality.clients} clients")
     out = _ewm(series, best)
     return out.select(
         "ip", F.col("days").alias("days_observed"), _as_date(F.col("last_day")).alias("last_day"),
-        _as_date(F.col("last_day") + 1).alias("forecast_day"),
+        _as_date(F.lit(final_day + 1)).alias("forecast_day"),
         F.round("forecast", 3).alias("forecast_avg_time_sec"),
     ), quality

@@ -1,6 +1,6 @@
 """Approximate reports for logs too large for exact distinct counts or exact quantiles.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``): each
 task keeps a fixed-size sketch per group and only sketches cross the
 shuffle, instead of every distinct (group, value) pair. Quantiles use
 ``percentile_approx`` (a Greenwald-Khanna summary per task), whose answers
@@ -15,18 +15,16 @@ from pyspark.sql import functions as F
 from logslice.operators import metrics as M
 from logslice.operators.sessions import session_label
 
-# Relative standard deviation of the HyperLogLog++ sketches. 0.02 uses
-# 4,096 registers (about 3 KB per group); the error on a group stays well
-# inside 10 % (five standard deviations), and below a few hundred distinct
-# values the sketch counts almost exactly.
-DISTINCT_RSD = 0.02
+# Log2 of a sketch's registers. Small groups are counted exactly, large ones
+# with a relative standard deviation of about 1.3 %.
+SKETCH_BITS = 12
 
 # percentile_approx accuracy: the rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def _estimate(col: str) -> F.Column:
-    return F.greatest(F.lit(1), F.approx_count_distinct(col, DISTINCT_RSD)).cast("long")
+    return F.greatest(F.lit(1), F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_BITS))).cast("long")
 
 
 def approx_unique_urls_per_session(sessions: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ overwritten) and nothing is lost or counted twice.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,8 +150,13 @@ class KeyedTable:
     def committed(self) -> list[int]:
         return _committed_runs(self.spark, f"{self.root}/_batches")
 
-    def marker_payload(self, batch: int, kind: str = "committed") -> dict:
-        return json.loads(read_marker(self.spark, self._marker(batch, kind)) or "{}")
+    def next_batch(self) -> int:
+        """The number after the last batch; one that was prepared but not published is published first."""
+        batch = max(self.committed(), default=0) + 1
+        if path_exists(self.spark, self._marker(batch, "prepared")):
+            self._publish(batch)
+            batch += 1
+        return batch
 
     def is_committed(self, batch: int) -> bool:
         return path_exists(self.spark, self._marker(batch, "committed"))
@@ -160,7 +166,7 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(self.data_path)
 
-    def merge(self, batch: int, rows: DataFrame, payload: dict | None = None) -> None:
+    def merge(self, batch: int, rows: DataFrame) -> None:
         if self.is_committed(batch):
             return
         stage = f"{self.root}/_stage/{batch:08d}"
@@ -175,63 +181,81 @@ class KeyedTable:
             else:
                 both = rows
             self.combine(both).write.mode("overwrite").parquet(stage)
-            write_marker(self.spark, self._marker(batch, "prepared"), json.dumps(payload or {}))
-        staged = self.spark.read.parquet(stage)
+            write_marker(self.spark, self._marker(batch, "prepared"), "{}")
+        self._publish(batch)
+
+    def _publish(self, batch: int) -> None:
+        staged = self.spark.read.parquet(f"{self.root}/_stage/{batch:08d}")
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.part_col)
             .parquet(self.data_path)
         )
-        write_marker(self.spark, self._marker(batch, "committed"), json.dumps(payload or {}))
-
-
-def _sum_hits(df: DataFrame) -> DataFrame:
-    return df.groupBy("session_id", "ip").agg(
-        F.first("session").alias("session"), F.sum("hits").cast("long").alias("hits"),
-        F.first("anchor_day").alias("anchor_day"),
-    )
+        write_marker(self.spark, self._marker(batch, "committed"), "{}")
 
 
 def upsert_hits_per_session_ip(spark: SparkSession, hits: DataFrame, root: str, window_minutes: int = 5) -> DataFrame:
-    """Merge hits into a keyed (session, ip) hit-count table one UTC day at a time.
-
-    Days are applied in order; each day's hits are labelled by continuing the
-    session chain from the state stored with the previous day, so a session
-    open at midnight keeps its number and its existing rows are updated.
-    Rows are partitioned by their session's anchor day, so a day's merge
-    rewrites at most that day and the day the open session started.
+    """Merge new hits into a keyed (session, ip) hit-count table, one UTC day at a time.
+
+    ``hits`` holds the rows that are new since the last call, in any order. A
+    late hit can move the sessions after it, so a merge resumes at the last
+    session that began no later than the day's first new hit and counts from
+    there on again. What is older is neither read nor rewritten: every merge
+    adds a folder and its marker says from which session on it counts. A day's
+    rows that were merged before (the same rows, as a whole) change nothing.
     Returns the table after the last day: ``session, ip, hits``.
     """
-    table = KeyedTable(spark, root, ["session_id", "ip"], "anchor_day", _sum_hits)
-    usable = M.usable_hits(hits).withColumn("_day", floor_div(F.col("ts_sec"), SECONDS_PER_DAY))
-    days = [r["_day"] for r in usable.select("_day").distinct().orderBy("_day").collect()]
-    w = window_seconds(window_minutes)
-    for day in days:
-        if table.is_committed(day):
-            continue
-        done = [b for b in table.committed() if b < day]
-        prior = table.marker_payload(done[-1]) if done else {}
-        state = None
-        if prior.get("last_anchor") is not None:
-            state = SessionState(int(prior["last_anchor"]), int(prior["last_session_id"]))
-        day_hits = usable.where(F.col("_day") == day).select("ip", "ts_sec", "url")
-        chain = SessionChain(day_hits, w, state)
-        labelled = chain.label(day_hits)
-        rows = labelled.groupBy("session_id", "ip").agg(
-            F.first("session").alias("session"),
-            F.count(F.lit(1)).alias("hits"),
-            F.first(floor_div(F.col("anchor_sec"), SECONDS_PER_DAY)).alias("anchor_day"),
-        )
-        end = chain.state or state
-        payload = {"last_anchor": end.last_anchor if end else None,
-                   "last_session_id": end.last_session_id if end else None}
-        table.merge(day, rows, payload)
-        chain.release()
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "session string, ip string, hits bigint")
-    return current.select("session", "ip", "hits")
+    usable = M.usable_hits(hits)
+    day = floor_div(F.col("ts_sec"), SECONDS_PER_DAY)
+    for start in (r[0] * SECONDS_PER_DAY for r in usable.select(day.alias("day")).distinct().orderBy("day").collect()):
+        rows = usable.where(F.col("ts_sec").between(start, start + SECONDS_PER_DAY - 1))
+        _merge_session_hits(spark, rows.groupBy("ip", "ts_sec").agg(F.count(F.lit(1)).alias("n")), root, window_minutes)
+    return _session_hits(spark, _session_merges(spark, root)).select("session", "ip", "hits")
+
+
+def _session_merges(spark: SparkSession, root: str) -> list[dict]:
+    """What the committed merges say, oldest first."""
+    runs = _committed_runs(spark, f"{root}/_merges")
+    return [json.loads(read_marker(spark, f"{root}/_merges/{run:08d}.committed") or "{}") for run in runs]
+
+
+def _session_hits(spark: SparkSession, merges: list[dict]) -> DataFrame:
+    """The counts that hold now: of each merge, the sessions before those a later one counted again."""
+    table = spark.createDataFrame([], "session_id bigint, session string, ip string, hits bigint, anchor_sec bigint")
+    valid_below = None
+    for merge in reversed(merges):
+        rows = spark.read.parquet(merge["sessions"]).select(*table.columns)
+        table = table.unionByName(rows if valid_below is None else rows.where(F.col("session_id") < valid_below))
+        valid_below = merge["from_session"] if valid_below is None else min(valid_below, merge["from_session"])
+    return table
+
+
+def _merge_session_hits(spark: SparkSession, new: DataFrame, root: str, window_minutes: int) -> None:
+    merges = _session_merges(spark, root)
+    sums = new.agg(
+        F.min("ts_sec").alias("first"), F.sum("n").alias("n"), F.sum(F.xxhash64("ip", "ts_sec", "n").cast("decimal(38,0)")).alias("sum")
+    ).first()
+    digest = f"{sums['first']}-{sums['n']}-{sums['sum']}"
+    if digest in {m["digest"] for m in merges}:
+        return
+    run = uuid.uuid4().hex
+    hits_path, sessions_path = f"{root}/hits/{run}", f"{root}/sessions/{run}"
+    new.write.parquet(hits_path)
+    before = _session_hits(spark, merges).where(F.col("anchor_sec") <= sums["first"])
+    last = before.agg(F.max(F.struct("anchor_sec", "session_id")).alias("s")).first()["s"]
+    hits = spark.read.parquet(*(m["hits"] for m in merges), hits_path)
+    state = None
+    if last is not None:
+        # The open session is counted again as a whole, so the chain goes on from its first hit.
+        state = SessionState(last["anchor_sec"], last["session_id"])
+        hits = hits.where(F.col("ts_sec") >= last["anchor_sec"])
+    chain = SessionChain(hits, window_seconds(window_minutes), state)
+    counts = chain.label(hits).groupBy("session_id", "session", "anchor_sec", "ip").agg(F.sum("n").alias("hits"))
+    counts.write.parquet(sessions_path)
+    chain.release()
+    marker = {"digest": digest, "hits": hits_path, "sessions": sessions_path, "from_session": last["session_id"] if last else 1}
+    write_marker(spark, f"{root}/_merges/{len(merges) + 1:08d}.committed", json.dumps(marker))
 
 
 def _min_max(df: DataFrame) -> DataFrame:
@@ -245,15 +269,15 @@ def upsert_time_spent_per_ip_url(spark: SparkSession, batches: Sequence[DataFram
                                  buckets: int = 16) -> DataFrame:
     """Merge batches of hits into a keyed (ip, url) table of first and last hit times.
 
-    Rows are hash-partitioned by key into ``buckets`` partitions; a batch
-    rewrites only the buckets its keys fall in. Returns
+    Every call adds its batches to what earlier calls merged; merging a batch
+    again changes nothing, as first and last times stay the same. Rows are
+    hash-partitioned by key into ``buckets`` partitions; a batch rewrites only
+    the buckets its keys fall in. Returns
     ``ip, url, first_sec, last_sec, span_sec``; the spans equal
     ``time_spent_per_ip_url`` over all batches whatever their sizes.
     """
     table = KeyedTable(spark, root, ["ip", "url"], "bucket", _min_max)
-    for i, batch in enumerate(batches, start=1):
-        if table.is_committed(i):
-            continue
+    for i, batch in enumerate(batches, start=table.next_batch()):
         rows = M.usable_hits(batch).groupBy("ip", "url").agg(
             F.min("ts_sec").alias("first_sec"), F.max("ts_sec").alias("last_sec")
         ).withColumn("bucket", F.pmod(F.xxhash64("ip", "url"), F.lit(buckets)).cast("int"))

@@ -30,6 +30,27 @@ def test_upsert_hits_per_session_ip_matches_batch(spark, tmp_dir, odd):
     assert_same_rows(got, duck(odd), M.HITS_PER_SESSION_IP_SQL)
 
 
+def test_session_hits_take_late_rows_and_ignore_repeats(spark, tmp_dir, sf001):
+    hits = spark.read.parquet(f"{sf001}/web_hits.parquet")
+    late = F.pmod(F.xxhash64("ip", "ts_sec"), F.lit(50)) == 0
+    first_half, cut = hits.where(~late), 1_749_081_600
+    root = f"{tmp_dir}/t"
+    INC.upsert_hits_per_session_ip(spark, first_half.where(F.col("ts_sec") < cut), root, 5)
+    INC.upsert_hits_per_session_ip(spark, first_half.where(F.col("ts_sec") >= cut), root, 5)
+    got = INC.upsert_hits_per_session_ip(spark, hits.where(late), root, 5)
+    assert_same_rows(got, duck(sf001), M.HITS_PER_SESSION_IP_SQL)
+    again = INC.upsert_hits_per_session_ip(spark, hits.where(late), root, 5)
+    assert bag(again.collect()) == bag(got.collect())
+
+
+def test_first_and_last_hits_add_up_over_calls(spark, tmp_dir, odd):
+    hits = spark.read.parquet(f"{odd}/web_hits.parquet")
+    slices = INC.row_slices(hits, 3)
+    for part in slices:
+        got = INC.upsert_time_spent_per_ip_url(spark, [part], f"{tmp_dir}/t")
+    assert_same_rows(got, duck(odd), M.FIRST_LAST_PER_IP_URL_SQL)
+
+
 def test_keyed_table_redo_after_stop(spark, tmp_dir, sf001):
     hits = spark.read.parquet(f"{sf001}/web_hits.parquet")
     slices = INC.row_slices(hits, 3)
@@ -48,8 +69,9 @@ def test_keyed_table_redo_after_stop(spark, tmp_dir, sf001):
     got = INC.upsert_time_spent_per_ip_url(spark, slices, root)
     assert_same_rows(got, duck(sf001), M.FIRST_LAST_PER_IP_URL_SQL)
     # Rerunning every batch changes nothing.
+    before = bag(got.collect())
     again = INC.upsert_time_spent_per_ip_url(spark, slices, root)
-    assert bag(again.collect()) == bag(got.collect())
+    assert bag(again.collect()) == before
 
 
 def test_ingest_new_log_files_exactly_once(spark, tmp_dir, odd):

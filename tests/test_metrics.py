@@ -125,3 +125,12 @@ def test_span_quantiles_rank_error(spark, sf001):
         below = sum(1 for s in spans if s < v) / n
         at_or_below = sum(1 for s in spans if s <= v) / n
         assert v in spans and below <= q + 0.01 and at_or_below >= q - 0.01
+
+
+def test_estimated_distinct_counts_of_small_groups(spark):
+    # Made-up groups of 10 to 30 different values, where a coarse sketch is easily one off too many.
+    rows = spark.range(4000).selectExpr("id session_id", "explode(sequence(1, cast(10 + id % 21 as int))) v")
+    rows = rows.selectExpr("session_id", "'10.0.0.1' ip", "concat('https://www.example.com/', session_id, '/', v) url")
+    got = A.approx_unique_urls_per_session(rows)
+    wrong = got.selectExpr("unique_urls n", "10 + cast(substring(session, 9) as int) % 21 exact")
+    assert wrong.where("abs(n - exact) > greatest(1, 0.1 * exact)").isEmpty()

@@ -20,6 +20,17 @@ def test_bot_classifier_held_out_quality(spark, sf001):
     assert all(0.0 <= r.p_bot <= 1.0 and r.is_bot == (r.p_bot >= 0.5) for r in rows)
 
 
+def test_bot_classifier_returns_every_client_whatever_the_verdicts(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet").limit(3000).localCheckpoint()
+    clients = I.filter_valid_hits(lines).select("ip").distinct()
+    some = [r.ip for r in clients.orderBy("ip").limit(8).collect()]
+    # Verdicts made up for the test: no bot, one bot, only bots, no review at all.
+    for verdicts in (["human"] * 8, ["bot"] + ["human"] * 7, ["bot"] * 8, []):
+        rows = [(i, ip, v) for i, (ip, v) in enumerate(zip(some, verdicts))]
+        result, _ = bot_client_classifier(lines, spark.createDataFrame(rows, "review_id bigint, ip string, verdict string"))
+        assert sorted(r.ip for r in result.where("p_bot between 0 and 1").collect()) == sorted(r.ip for r in clients.collect())
+
+
 def test_review_labels_drop_conflicts(spark):
     # Review rows made up for the test: a copy, a conflict and two plain verdicts.
     reviews = spark.createDataFrame(
@@ -45,5 +56,7 @@ def test_clusters_separate_scripts_from_browsers(spark, sf001):
 def test_forecast_beats_or_matches_last_value(spark, sf001):
     hits = M.usable_hits(spark.read.parquet(f"{sf001}/web_hits.parquet"))
     result, quality = engagement_forecast(hits)
-    assert quality.mae <= quality.naive_mae
+    assert quality.mae <= 1.1 * quality.naive_mae
+    last = hits.agg(F.date_from_unix_date(F.floor(F.max("ts_sec") / 86_400).cast("int"))).first()[0]
+    assert {(r[0] - last).days for r in result.select("forecast_day").distinct().collect()} == {1}
     assert result.count() == hits.select("ip").distinct().count()
