@@ -51,7 +51,7 @@ def _lower_words(texts: Texts, hasher: SpanHasher):
 
 def index_items(names: list[str | None], texts: list[str | None]) -> ItemIndex:
     hasher = SpanHasher()
-    hashes, sizes = [np.empty(0, np.uint64)], []
+    hashes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for block in text_blocks(pa.array(texts, pa.large_string())):
         words = _lower_words(block, hasher)
         hashes.append(words.hashes)
