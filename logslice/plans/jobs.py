@@ -29,6 +29,8 @@ from logslice.operators.metrics import (
     unique_urls_per_session_sql,
 )
 from logslice.operators.sessions import sessionize_sql, sessionize_with_chain
+from logslice.operators.visits import visits_per_ip
+from logslice.plans.storage import checkpointed
 from logslice.sinks.reports import write_report
 from logslice.sources.access_log import read_access_log
 
@@ -36,6 +38,7 @@ PAGE_HITS_DIR = "pageHitByIpPerSession"
 UNIQUE_URLS_DIR = "uniqueURLHitPerSession"
 UNIQUE_URLS_IP_DIR = "uniqueURLHitPerSessionPerIP"
 AVG_TIME_DIR = "avgSessionTimePerIp"
+VISITS_DIR = "sessionizeByIp"
 
 USAGE = (
     "Usage: run_log_reports <input-file-or-dir> <output-dir> [session-window-minutes]\n"
@@ -167,6 +170,18 @@ def top_url_job(spark: SparkSession, lines: DataFrame | str) -> DataFrame:
     return M.top_url_per_ip(valid_hits(parsed))
 
 
+def visit_report_job(spark: SparkSession, lines: DataFrame | str, output_dir: str, limit_minutes: int = 5) -> DataFrame:
+    """Logs to each client's own visits, ended by ``limit_minutes`` without a hit.
+
+    Writes ``sessionizeByIp`` ``(ip,visit_no,start_sec,end_sec,duration_sec,hits,unique_urls)``,
+    unsorted, and returns the same rows.
+    """
+    hits = valid_hits(parse_lines(_lines_of(spark, lines), keep=()))
+    visits = checkpointed(visits_per_ip(hits, limit_minutes))
+    write_report(visits, _out(output_dir, VISITS_DIR), mode="overwrite")
+    return visits
+
+
 # ---------------------------------------------------------------- stored tables
 
 HIT_COLUMNS = ("file_key", "line_no", "ip", "ts_sec", "url")

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from logslice.operators import approx as A
 from logslice.operators import audit as AU
+from logslice.operators import backends as B
 from logslice.operators import ingest as I
 from logslice.operators import metrics as M
 from logslice.operators import sessions as S
+from logslice.operators import visits as V
 from logslice.plans import jobs as J
 from logslice.plans.storage import checkpoint_dir
 from logslice.sinks.reports import read_report_lines, write_report
@@ -149,6 +151,10 @@ def approx_span_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_span_quantiles(web_hits(spark, tables_dir))
 
 
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.client_retention(web_hits(spark, tables_dir))
+
+
 # ------------------------------------------------------------ stored outputs of web hits
 
 
@@ -225,6 +231,18 @@ def top_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.top_url_job(spark, log_lines(spark, tables_dir))
 
 
+def visit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.visit_report_job(spark, log_lines(spark, tables_dir), output_folder(spark, "reports"))
+
+
+def page_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.page_moves(I.filter_valid_hits(log_lines(spark, tables_dir)))
+
+
+def backend_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.backend_health(log_lines(spark, tables_dir))
+
+
 # ------------------------------------------------------------ runs that keep state
 
 # Stop time of the first of the two runs of ``resume_sessionize_after_stop``:

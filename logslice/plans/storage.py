@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for job state and intermediate tables.
 
-    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). When
-    none is configured, the SQL warehouse folder is used, which is where
-    Spark already puts managed tables and so is shared storage on a cluster.
+    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). There
+    is no fallback, as only the cluster knows which storage its executors share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,7 +21,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_logslice"
+    raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, stored in the shared checkpoint folder, for results that are read more than once."""
+    checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def _fs_path(spark: SparkSession, path: str):
