@@ -135,11 +135,14 @@ def session_reports_job(spark: SparkSession, lines: DataFrame | str, output_dir:
     parsed = parsed_hits(_lines_of(spark, lines))
     counts = count_lines(parsed)
     print(f"valid lines: {counts.valid}, invalid lines dropped: {counts.invalid}")
-    sessions, _ = sessionize_with_chain(valid_hits(parsed), window_minutes)
-    sessions = sessions.select("session_id", "ip", "url").persist(StorageLevel.MEMORY_AND_DISK)
-    page = M.hits_per_session_ip(sessions)
-    uniq = M.unique_urls_per_session(sessions)
-    uniq_ip = M.unique_urls_per_session_ip(sessions)
+    sessions, chain = sessionize_with_chain(valid_hits(parsed), window_minutes)
+    # One row for each session, client and URL feeds all three reports.
+    urls = checkpointed(M.session_url_hits(sessions))
+    chain.release()
+    parsed.unpersist()
+    page = urls.groupBy("session", "ip").agg(F.sum("hits").alias("hits"))
+    uniq = urls.groupBy("session").agg(F.count_distinct("url").alias("unique_urls"))
+    uniq_ip = urls.groupBy("session", "ip").agg(F.count(F.lit(1)).alias("unique_urls"))
     write_report(page, _out(output_dir, PAGE_HITS_DIR), sort_by=("session", "ip"), mode="overwrite")
     write_report(uniq, _out(output_dir, UNIQUE_URLS_DIR), sort_by=("session",), mode="overwrite")
     write_report(uniq_ip, _out(output_dir, UNIQUE_URLS_IP_DIR), sort_by=("session", "ip"), mode="overwrite")
@@ -157,7 +160,8 @@ def engagement_report_job(spark: SparkSession, lines: DataFrame | str, output_di
     parsed = parsed_hits(_lines_of(spark, lines))
     counts = count_lines(parsed)
     print(f"valid lines: {counts.valid}, invalid lines dropped: {counts.invalid}")
-    avg = M.avg_time_per_ip(valid_hits(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    avg = checkpointed(M.avg_time_per_ip(valid_hits(parsed)))
+    parsed.unpersist()
     write_report(avg, _out(output_dir, AVG_TIME_DIR), mode="overwrite")
     print(f"top {k} most engaged clients:")
     M.rank_top(avg, "avg_time_sec", k).select("rank", "ip", "avg_time_sec").show(k, truncate=False)

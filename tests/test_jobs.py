@@ -84,6 +84,21 @@ def test_run_log_reports_on_golden_log(spark, tmp_dir, capsys):
     assert report_lines(f"{out}/{J.PAGE_HITS_DIR}") == G.REPORT_LINES
 
 
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_single_report_jobs(spark, request, which, tmp_dir):
+    tables = request.getfixturevalue(which)
+    lines, con = spark.read.parquet(f"{tables}/log_lines.parquet"), duck(tables)
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    sessions = J.session_reports_job(spark, lines, tmp_dir)
+    engagement = J.engagement_report_job(spark, lines, tmp_dir)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert_same_rows(sessions, con, J.SESSION_REPORTS_JOB_SQL)
+    assert_same_rows(engagement, con, J.ENGAGEMENT_REPORT_JOB_SQL)
+    assert_same_rows(J.top_url_job(spark, lines), con, J.TOP_URL_JOB_SQL)
+    page = sessions.where(f"report = '{J.PAGE_HITS_DIR}'").orderBy("session", "ip").collect()
+    assert report_lines(f"{tmp_dir}/{J.PAGE_HITS_DIR}") == [f"({r.session},{r.ip},{r.value})" for r in page]
+
+
 def test_command_line_usage():
     assert J.main([]) == 1
     assert J.main(["only-input"]) == 1
