@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for job state and intermediate tables.
 
-    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). There
-    is no fallback, as only the cluster knows which storage its executors share.
+    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). Only
+    where Spark runs on one machine may it be unset; the folder is then in the
+    SQL warehouse. On a cluster that is an error, as executors may not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +22,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_logslice")
+        return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
