@@ -6,7 +6,8 @@ few different streams, whatever their length. The streams of a host are then
 aligned one after the other: what they share stays, a mismatch becomes an
 optional part, and a text that differs becomes a slot. The result is a
 regular expression without unions, the host's wrapper. It tells which slots
-carry the article; these are read from every page of the host.
+carry the article; these are read from every page of the host, without the
+texts that belong to the template.
 
 Only different streams are gathered, first by parts of a host and then by
 host, so a host with a large part of all pages is no heavier than others.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -48,12 +50,20 @@ CONSTANT_PAGES = 3
 
 
 class Part(NamedTuple):
-    """One step of a wrapper: slots that follow each other, whether they may be missing or repeat, and a constant text."""
+    """One step of a wrapper: slots that follow each other, whether they may be missing or repeat, and a constant text.
+
+    ``seen`` is the number of different pages that have the part.
+    """
 
     slots: tuple[str, ...]
     optional: bool
     repeated: bool
     constant: int | None
+    seen: int = 1
+
+
+def text_hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big")
 
 
 def text_slots(html: str) -> Iterator[tuple[str, str]]:
@@ -133,7 +143,7 @@ def align(left: list[Part], right: list[Part]) -> list[Part]:
     while i < n or j < m:
         if i < n and j < m and left[i].slots == right[j].slots:
             a, b = left[i], right[j]
-            out.append(Part(a.slots, a.optional or b.optional, a.repeated or b.repeated, a.constant if a.constant == b.constant else None))
+            out.append(Part(a.slots, a.optional or b.optional, a.repeated or b.repeated, a.constant if a.constant == b.constant else None, a.seen + b.seen))
             i, j = i + 1, j + 1
         elif j == m or i < n and common[i + 1][j] >= common[i][j + 1]:
             out.append(left[i]._replace(optional=True))
@@ -144,14 +154,15 @@ def align(left: list[Part], right: list[Part]) -> list[Part]:
     return out
 
 
-def article_slots(wrapper: list[Part], pages: int) -> list[str]:
-    """Paths of the slots that carry the article.
+def article_slots(wrapper: list[Part]) -> tuple[list[str], list[str]]:
+    """Paths of the slots that carry the article, and the template's texts in them, each as its hash and path.
 
     They lie outside everything that surrounds articles, and inside an
-    article element where the host has one. Elsewhere a text that is the same
-    on all pages belongs to the template.
+    article element where the host has one. Elsewhere a text that several
+    pages have, and that is the same on all pages with its part, belongs to
+    the template. Other texts at the same path are still the article's.
     """
-    found, constant = [], set()
+    found, template = [], set()
     for part in wrapper:
         for slot in part.slots:
             elements = slot.split(">")
@@ -159,63 +170,73 @@ def article_slots(wrapper: list[Part], pages: int) -> list[str]:
             around = any(w in AROUND for e in elements for w in e.split("."))
             if around or not inside and any(e.split(".")[0] == "header" for e in elements):
                 continue
-            if part.constant is not None and not inside and pages >= CONSTANT_PAGES:
-                constant.add(slot)
+            if part.constant is not None and not inside and part.seen >= CONSTANT_PAGES:
+                template.add(f"{part.constant} {slot}")
             found.append((slot, inside))
     articles = any(inside for _, inside in found)
-    return sorted({slot for slot, inside in found if inside == articles and slot not in constant})
+    return sorted({slot for slot, inside in found if inside == articles}), sorted(template)
+
+
+def _line(part: Part) -> str:
+    return f"{int(part.optional)}{int(part.repeated)} {'' if part.constant is None else part.constant} {' '.join(part.slots)}"
 
 
 def _encode(wrapper: list[Part]) -> str:
-    return "\n".join(f"{int(p.optional)}{int(p.repeated)} {'' if p.constant is None else p.constant} {' '.join(p.slots)}" for p in wrapper)
+    return "\n".join(f"{p.seen} {_line(p)}" for p in wrapper)
 
 
 def _decode(text: str) -> list[Part]:
     parts = []
     for line in text.split("\n") if text else ():
-        flags, constant, slots = line.split(" ", 2)
-        parts.append(Part(tuple(slots.split(" ")), flags[0] == "1", flags[1] == "1", int(constant) if constant else None))
+        seen, flags, constant, slots = line.split(" ", 3)
+        parts.append(Part(tuple(slots.split(" ")), flags[0] == "1", flags[1] == "1", int(constant) if constant else None, int(seen)))
     return parts
 
 
 def _stream(html: Column) -> Column:
-    @F.arrow_udf("string")
-    def stream(column: pa.Array) -> pa.Array:
-        import zlib
+    """The folded slots of a page, and a hash of all its text that tells different pages apart."""
 
-        return pa.array([_encode(fold([(p, zlib.crc32(t.encode())) for p, t in text_slots(h or "")])) for h in column.to_pylist()], pa.string())
+    @F.arrow_udf("wrapper string, page long")
+    def stream(column: pa.Array) -> pa.Array:
+        wrappers, pages = [], []
+        for h in column.to_pylist():
+            slots = list(text_slots(h or ""))
+            wrappers.append("\n".join(map(_line, fold([(p, text_hash(t)) for p, t in slots]))))
+            pages.append(text_hash("\n".join(t for _, t in slots)) >> 1)
+        return pa.StructArray.from_arrays([pa.array(wrappers, pa.string()), pa.array(pages, pa.int64())], ["wrapper", "page"])
 
     return stream.asNondeterministic()(html)
 
 
 def _aligned(streams: DataFrame, keys: list[str]) -> DataFrame:
-    """Wrappers of groups of streams, with the number of different pages behind each."""
+    """Wrappers of groups of streams."""
 
     def infer(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("wrapper")
         wrapper = _decode(rows["wrapper"].iloc[0])
         for other in rows["wrapper"].iloc[1:]:
             wrapper = align(wrapper, _decode(other))
-        return rows.iloc[:1][keys].assign(wrapper=_encode(wrapper), pages=int(rows["pages"].sum()))
+        return rows.iloc[:1][keys].assign(wrapper=_encode(wrapper))
 
     schema = ", ".join(f"{k} {streams.schema[k].dataType.simpleString()}" for k in keys)
-    return streams.groupBy(*keys).applyInPandas(infer, f"{schema}, wrapper string, pages long")
+    return streams.groupBy(*keys).applyInPandas(infer, f"{schema}, wrapper string")
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``(host, wrapper, pages)``: the wrapper of each host and how many different streams it was aligned from."""
-    streams = pages.select(host_of(F.col(url)).alias("host"), _stream(F.col(html)).alias("wrapper")).distinct()
+    """``(host, wrapper)``: the wrapper of each host."""
+    streams = pages.select(host_of(F.col(url)).alias("host"), _stream(F.col(html)).alias("s")).select("host", "s.*").distinct()
+    streams = streams.groupBy("host", "wrapper").agg(F.count("*").alias("pages"))
     # Constants of single texts would keep almost every page apart: those of one shape are merged by Spark first.
     shape = F.regexp_replace("wrapper", r"(?m)^(\d\d) \d+ ", "$1  ")
     lines = F.split("wrapper", "\n")
-    streams = streams.select("host", shape.alias("shape"), F.posexplode(lines).alias("at", "line"))
-    merged = streams.groupBy("host", "shape", "at").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count("*").alias("n"))
+    streams = streams.where("wrapper <> ''").select("host", shape.alias("shape"), "pages", F.posexplode(lines).alias("at", "line"))
+    merged = streams.groupBy("host", "shape", "at").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.sum("pages").alias("n"))
     line = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.regexp_replace("a", r"^(\d\d) \d+ ", "$1  "))
+    line = F.concat_ws(" ", F.col("n").cast("string"), line)
     merged = merged.groupBy("host", "shape").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", line.alias("line")))), lambda x: x["line"]), "\n").alias("wrapper"),
-        F.max("n").alias("pages"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", line.alias("line")))), lambda x: x["line"]), "\n").alias("wrapper")
     )
-    parts = merged.select("host", F.pmod(F.xxhash64("shape"), F.lit(64)).alias("part"), "wrapper", "pages")
+    parts = merged.select("host", F.pmod(F.xxhash64("shape"), F.lit(64)).alias("part"), "wrapper")
     return _aligned(_aligned(parts, ["host", "part"]).drop("part"), ["host"])
 
 
@@ -223,16 +244,17 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def _article(html: Column, slots: Column) -> Column:
+def _article(html: Column, slots: Column, template: Column) -> Column:
     @F.arrow_udf("string")
-    def article(pages: pa.Array, wanted: pa.Array) -> pa.Array:
+    def article(pages: pa.Array, wanted: pa.Array, unwanted: pa.Array) -> pa.Array:
         out = []
-        for page, slots in zip(pages.to_pylist(), wanted.to_pylist()):
-            chosen = frozenset(slots or ())
-            out.append("\n".join(text for path, text in text_slots(page or "") if path in chosen))
+        for page, slots, template in zip(pages.to_pylist(), wanted.to_pylist(), unwanted.to_pylist()):
+            chosen, template = frozenset(slots or ()), frozenset(template or ())
+            texts = [(path, text) for path, text in text_slots(page or "") if path in chosen]
+            out.append("\n".join(text for path, text in texts if not template or f"{text_hash(text)} {path}" not in template))
         return pa.array(out, pa.string())
 
-    return article.asNondeterministic()(html, slots)
+    return article.asNondeterministic()(html, slots, template)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -243,11 +265,14 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     column already named ``main_text`` is replaced.
     """
 
-    @F.arrow_udf("array<string>")
-    def slots(wrappers: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array([article_slots(_decode(w), n) for w, n in zip(wrappers.to_pylist(), counts.to_pylist())], pa.list_(pa.string()))
+    @F.arrow_udf("slots array<string>, template array<string>")
+    def slots(wrappers: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.string())
+        found = [dict(zip(("slots", "template"), article_slots(_decode(w)))) for w in wrappers.to_pylist()]
+        return pa.array(found, pa.struct([("slots", kind), ("template", kind)]))
 
     wrappers = settled(infer_wrappers(pages, url, html))
-    wrappers = settled(wrappers.select(F.col("host").alias("_host"), slots("wrapper", "pages").alias("_slots")))
+    wrappers = settled(wrappers.select(F.col("host").alias("_host"), slots("wrapper").alias("_of_host")))
     joined = pages.join(small(wrappers, 100_000), host_of(F.col(url)) == F.col("_host"), "left")
-    return joined.withColumn("main_text", _article(F.col(html), F.col("_slots"))).drop("_host", "_slots")
+    text = _article(F.col(html), F.col("_of_host.slots"), F.col("_of_host.template"))
+    return joined.withColumn("main_text", text).drop("_host", "_of_host")

@@ -195,6 +195,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got[5].startswith("Title 5\nFirst") and got[6] == ""
 
 
+def test_main_text_keeps_paragraphs_beside_template_text(spark):
+    # Made-up pages without article elements; only the first has a second heading with a single paragraph.
+    page = "<body><div><h1>Title {0}</h1><p>First {0}</p><p>Second {0}</p>{1}</div><div><h5>Made by us</h5></div></body>"
+    more = ["<h2>More</h2><p>Last</p>", "", "", ""]
+    rows = [(i, f"https://example.com/{i}", page.format(i, m)) for i, m in enumerate(more)]
+    got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nFirst {i}\nSecond {i}" + "\nMore\nLast" * (i == 0) for i in range(4)}
+
+
 def test_held_out_accuracy_on_stored_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
