@@ -154,15 +154,22 @@ def align(left: list[Part], right: list[Part]) -> list[Part]:
     return out
 
 
-def article_slots(wrapper: list[Part]) -> tuple[list[str], list[str]]:
-    """Paths of the slots that carry the article, and the template's texts in them, each as its hash and path.
+class ArticleSlots(NamedTuple):
+    """Paths of slots in and outside article elements, and the template's texts outside them, each as its hash and path."""
 
-    They lie outside everything that surrounds articles, and inside an
-    article element where the host has one. Elsewhere a text that several
-    pages have, and that is the same on all pages with its part, belongs to
-    the template. Other texts at the same path are still the article's.
+    inside: list[str]
+    outside: list[str]
+    template: list[str]
+
+
+def article_slots(wrapper: list[Part]) -> ArticleSlots:
+    """The slots that can carry the article: those outside everything that surrounds articles.
+
+    Outside article elements, a text that several pages have, and that is the
+    same on all pages with its part, belongs to the template. Other texts at
+    the same path are still the article's.
     """
-    found, template = [], set()
+    found, template = (set(), set()), set()
     for part in wrapper:
         for slot in part.slots:
             elements = slot.split(">")
@@ -172,9 +179,8 @@ def article_slots(wrapper: list[Part]) -> tuple[list[str], list[str]]:
                 continue
             if part.constant is not None and not inside and part.seen >= CONSTANT_PAGES:
                 template.add(f"{part.constant} {slot}")
-            found.append((slot, inside))
-    articles = any(inside for _, inside in found)
-    return sorted({slot for slot, inside in found if inside == articles}), sorted(template)
+            found[inside].add(slot)
+    return ArticleSlots(sorted(found[True]), sorted(found[False]), sorted(template))
 
 
 def _line(part: Part) -> str:
@@ -244,17 +250,22 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def _article(html: Column, slots: Column, template: Column) -> Column:
+def _article(html: Column, slots: Column) -> Column:
+    """Text in the article elements of a page if it has some, else in the host's other slots."""
+
     @F.arrow_udf("string")
-    def article(pages: pa.Array, wanted: pa.Array, unwanted: pa.Array) -> pa.Array:
+    def article(pages: pa.Array, wanted: pa.Array) -> pa.Array:
         out = []
-        for page, slots, template in zip(pages.to_pylist(), wanted.to_pylist(), unwanted.to_pylist()):
-            chosen, template = frozenset(slots or ()), frozenset(template or ())
-            texts = [(path, text) for path, text in text_slots(page or "") if path in chosen]
-            out.append("\n".join(text for path, text in texts if not template or f"{text_hash(text)} {path}" not in template))
+        for page, slots in zip(pages.to_pylist(), wanted.to_pylist()):
+            inside, outside, template = (frozenset(slots[k]) if slots else frozenset() for k in ArticleSlots._fields)
+            texts = list(text_slots(page or ""))
+            chosen = [text for path, text in texts if path in inside]
+            if not chosen:
+                chosen = [text for path, text in texts if path in outside and not (template and f"{text_hash(text)} {path}" in template)]
+            out.append("\n".join(chosen))
         return pa.array(out, pa.string())
 
-    return article.asNondeterministic()(html, slots, template)
+    return article.asNondeterministic()(html, slots)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -265,14 +276,12 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     column already named ``main_text`` is replaced.
     """
 
-    @F.arrow_udf("slots array<string>, template array<string>")
+    @F.arrow_udf("inside array<string>, outside array<string>, template array<string>")
     def slots(wrappers: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.string())
-        found = [dict(zip(("slots", "template"), article_slots(_decode(w)))) for w in wrappers.to_pylist()]
-        return pa.array(found, pa.struct([("slots", kind), ("template", kind)]))
+        found = [article_slots(_decode(w))._asdict() for w in wrappers.to_pylist()]
+        return pa.array(found, pa.struct([(k, pa.list_(pa.string())) for k in ArticleSlots._fields]))
 
     wrappers = settled(infer_wrappers(pages, url, html))
-    wrappers = settled(wrappers.select(F.col("host").alias("_host"), slots("wrapper").alias("_of_host")))
+    wrappers = settled(wrappers.select(F.col("host").alias("_host"), slots("wrapper").alias("_slots")))
     joined = pages.join(small(wrappers, 100_000), host_of(F.col(url)) == F.col("_host"), "left")
-    text = _article(F.col(html), F.col("_of_host.slots"), F.col("_of_host.template"))
-    return joined.withColumn("main_text", text).drop("_host", "_of_host")
+    return joined.withColumn("main_text", _article(F.col(html), F.col("_slots"))).drop("_host", "_slots")

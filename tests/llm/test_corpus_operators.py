@@ -204,6 +204,14 @@ def test_main_text_keeps_paragraphs_beside_template_text(spark):
     assert got == {i: f"Title {i}\nFirst {i}\nSecond {i}" + "\nMore\nLast" * (i == 0) for i in range(4)}
 
 
+def test_main_text_of_pages_with_and_without_article_elements(spark):
+    # Made-up pages of one host and, without a URL, of none.
+    page = "<body><{0}><h1>Title {1}</h1><p>First {1}</p><p>Second {1}</p></{0}><footer>Made by us</footer></body>"
+    rows = [(i, "https://example.com/" if i < 6 else None, page.format("div" if i % 2 else "article", i)) for i in range(12)]
+    got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nFirst {i}\nSecond {i}" for i in range(12)}
+
+
 def test_held_out_accuracy_on_stored_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
