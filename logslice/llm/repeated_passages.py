@@ -4,13 +4,17 @@ Only suffixes that start at a minimiser are kept: the smallest hash of
 ``GRAM`` words in every run of ``SPREAD`` words. Equal passages have their
 minimisers at equal places, so every passage of ``min_words`` words has one
 near its start, from which at least ``min_words - (SPREAD - GRAM)`` words
-are still inside. Suffixes are ordered by the hash of that many words, which
-puts equal ones next to each other; each is compared with the first of its
-equals (that one with the last), and the match is extended left and right,
-word by word, to its full length.
+are still inside. Suffixes that share the hash of that many words with no
+other are dropped.
 
-A suffix has one partner however many equals it has, so a passage that a
-third of all documents share costs each of them one comparison.
+Around those that are left, every run of ``min_words`` words is listed by its
+hash. Each is compared with the first of its equals (that one with the last),
+and the match is extended left and right, word by word, to its full length.
+Partners agree on a whole passage from the start, so a document that has only
+a part of it hides it from no other.
+
+A run of words has one partner however many equals it has, so a passage that a
+third of all documents share costs each of them one comparison for a word at most.
 """
 
 from __future__ import annotations
@@ -49,8 +53,33 @@ def _suffixes(text: Column, compared: int) -> Column:
     return suffixes.asNondeterministic()(text)
 
 
-def _extended(text: Column, other: Column, matches: Column, compared: int, min_words: int) -> Column:
-    """Spans of ``text`` (first and last word) that ``other`` has too, from pairs of places where both agree."""
+def _runs_around(text: Column, suffixes: Column, min_words: int) -> Column:
+    """Every run of ``min_words`` words whose start can have one of ``suffixes`` as its minimiser."""
+
+    @F.arrow_udf("array<struct<at int, key long>>")
+    def runs(column: pa.Array, places: pa.Array) -> pa.Array:
+        hasher, counts, starts, keys = SpanHasher(), [np.zeros(1, int)], [], []
+        for texts in text_blocks(column):
+            words = find_words(texts, NOT_SPACE, hasher)
+            part = places[texts.first : texts.first + len(texts.offsets) - 1]
+            text = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False))
+            last = part.flatten().to_numpy(zero_copy_only=False) + words.bounds[text]
+            at = (last[:, None] - np.arange(SPREAD - GRAM + 1)).ravel()
+            text = np.repeat(text, SPREAD - GRAM + 1)
+            at = np.unique(at[(at >= words.bounds[text]) & (at + min_words <= words.bounds[text + 1])])
+            text = np.searchsorted(words.bounds, at, "right") - 1
+            counts.append(np.bincount(text, minlength=len(part)))
+            starts.append(at - words.bounds[text])
+            keys.append(window_hashes(words.hashes, min_words)[at] if len(at) else np.empty(0, np.uint64))
+        starts, keys = np.concatenate([[], *starts]), np.concatenate([np.empty(0, np.uint64), *keys])
+        rows = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(keys.view(np.int64))], ["at", "key"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), rows)
+
+    return runs.asNondeterministic()(text, suffixes)
+
+
+def _extended(text: Column, other: Column, matches: Column, min_words: int) -> Column:
+    """Spans of ``text`` (first and last word) that ``other`` has too, from pairs of places where both agree on ``min_words`` words."""
 
     @F.arrow_udf("array<struct<first int, last int>>")
     def extend(texts: pa.Array, others: pa.Array, pairs: pa.Array) -> pa.Array:
@@ -62,13 +91,17 @@ def _extended(text: Column, other: Column, matches: Column, compared: int, min_w
             row = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False))
             places = part.flatten()
             here, there = (places.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("at", "there"))
-            run = extend_matches(
-                hasher, hasher.running_sums(left.hashes), hasher.running_sums(right.hashes), here + left.bounds[row], there + right.bounds[row],
-                compared, (left.bounds[row], left.bounds[row + 1]), (right.bounds[row], right.bounds[row + 1]),
-            )
+            here, there = here + left.bounds[row], there + right.bounds[row]
+            # Rows with equal keys can have different texts: only places where these two agree are extended.
+            inside = (here + min_words <= left.bounds[row + 1]) & (there + min_words <= right.bounds[row + 1])
+            here, there, row = here[inside], there[inside], row[inside]
+            ours, theirs = hasher.running_sums(left.hashes), hasher.running_sums(right.hashes)
+            equal = hasher.between(ours, here, here + min_words) == hasher.between(theirs, there, there + min_words)
+            here, there, row = here[equal], there[equal], row[equal]
+            limits = [(x.bounds[row], x.bounds[row + 1]) for x in (left, right)]
+            run = extend_matches(hasher, ours, theirs, here, there, min_words, *limits)
             spans: list[list[dict]] = [[] for _ in range(len(part))]
-            long = run.last - run.first >= min_words
-            first, last, row = (x[long] for x in (run.first - left.bounds[row], run.last - left.bounds[row] - 1, row))
+            first, last = run.first - left.bounds[row], run.last - left.bounds[row] - 1
             order = np.lexsort((first, row))
             for r, a, b in zip(row[order].tolist(), first[order].tolist(), last[order].tolist()):
                 if spans[r] and a <= spans[r][-1]["last"]:
@@ -93,13 +126,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     compared = min_words - (SPREAD - GRAM)
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     suffixes = settled(texts.select("id", F.explode(_suffixes(F.col("text"), compared)).alias("s")).select("id", "s.*"))
+    shared = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    places = suffixes.join(shared, "key").groupBy("id").agg(F.collect_set("at").alias("places"))
+    runs = texts.join(places, "id").select("id", F.explode(_runs_around(F.col("text"), F.col("places"), min_words)).alias("r"))
+    runs = settled(runs.select("id", "r.*"))
     one = F.min("id") == F.max("id")
-    equals = suffixes.groupBy("key").agg(
+    equals = runs.groupBy("key").agg(
         F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"),
         F.when(one, F.min("at")).otherwise(F.min_by("at", "id")).alias("first_at"),
         F.when(one, F.max("at")).otherwise(F.max_by("at", "id")).alias("last_at"),
     ).where("n > 1")
-    paired = suffixes.join(equals, "key")
+    paired = runs.join(equals, "key")
     is_first = F.col("id") == F.col("first")
     is_first = F.when(F.col("first") == F.col("last"), F.col("at") == F.col("first_at")).otherwise(is_first)
     paired = paired.select(
@@ -107,11 +144,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.when(is_first, F.col("last_at")).otherwise(F.col("first_at")).alias("there"),
     ).where("id <> other or at <> there")
     # Of the matches along one diagonal within a stretch of a match's length, one is enough to extend.
-    paired = paired.groupBy("id", "other", F.expr("there - at").alias("shift"), F.floor(F.col("at") / compared).alias("part")).agg(F.min("at").alias("at"))
+    paired = paired.groupBy("id", "other", F.expr("there - at").alias("shift"), F.floor(F.col("at") / min_words).alias("part")).agg(F.min("at").alias("at"))
     pairs = paired.groupBy("id", "other").agg(F.collect_list(F.struct("at", (F.col("at") + F.col("shift")).alias("there"))).alias("matches"))
     pairs = settled(pairs)
     ends = settled(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())
     texts = texts.join(small(ends), "id", "left_semi")
     both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
-    spans = both.select("id", "other", F.explode(_extended(F.col("text"), F.col("other_text"), F.col("matches"), compared, min_words)).alias("s"))
+    spans = both.select("id", "other", F.explode(_extended(F.col("text"), F.col("other_text"), F.col("matches"), min_words)).alias("s"))
     return spans.select(F.col("id").alias(key), "s.first", "s.last", "other").distinct()

@@ -173,6 +173,20 @@ def test_passages_are_found_where_windows_repeat(spark):
         assert " ".join(shared) in span and span in " ".join(texts[r.other])
 
 
+def test_every_word_of_a_repeated_passage_is_found(spark):
+    rng = random.Random(11)
+    notices = [words(rng, 50) for _ in range(20)]
+    texts = []
+    for i in range(200):  # the first document with each notice lacks its last words, the second its first
+        a, b = (0, 49) if i < 20 else (1, 50) if i < 40 else (0, 50)
+        texts.append(words(rng, 30) + notices[i % 20][a:b] + words(rng, 30))
+    runs = [[tuple(t[k : k + 50]) for k in range(len(t) - 49)] for t in texts]
+    often = collections.Counter(r for found in runs for r in found)
+    expected = {(i, k + j) for i, found in enumerate(runs) for k, r in enumerate(found) if often[r] > 1 for j in range(50)}
+    found = repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, k) for r in found for k in range(r.first, r.last + 1)} == expected
+
+
 def test_token_counts_equal_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
