@@ -98,6 +98,12 @@ def test_lines_one_edit_apart_form_classes(spark):
     assert all(got[i, 0] == (0, 0) for i in range(1, 150)) and (0, 0) not in got
 
 
+def test_short_lines_repeat_exactly(spark):
+    texts = ["All rights reserved.\nOne\n\n ", "Two\nAll rights reserved.\n\n ", "All rights reserved!\nTwo"]
+    got = {(r.doc_id, r.line): (r.first_key, r.first_line) for r in repeated_lines(table(spark, texts)).collect()}
+    assert got == {(1, 1): (0, 0), (2, 1): (1, 0)}
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rng = random.Random(3)
     bases = [words(rng, 60) for _ in range(4)]
