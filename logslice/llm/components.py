@@ -8,6 +8,8 @@ the logarithm of the longest chain, and only pairs of ids are shuffled.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
     alone = ids.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     return alone.join(stars.withColumnRenamed("a", "id"), "id", "left").select("id", F.coalesce("b", "id").alias("component"))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once as a Parquet table in the shared checkpoint folder and read back from there."""
+    path = f"{checkpoint_dir(rows.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

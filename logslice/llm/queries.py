@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logslice.llm.components import stored
 from logslice.llm.decontaminate import find_contamination
 from logslice.llm.language import identify_language, train_languages
 from logslice.llm.language_model import score_texts, train_model
@@ -19,6 +20,7 @@ from logslice.llm.mixing import plan_mix
 from logslice.llm.near_duplicates import near_duplicate_groups
 from logslice.llm.quality import judge_quality
 from logslice.llm.repeated_passages import repeated_passages
+from logslice.llm.token_alignment import align_tokens, linked_ids, weigh_links
 from logslice.llm.token_counts import count_tokens
 
 #: Tokens that fit the context of a small model.
@@ -111,3 +113,16 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     """The group of near-duplicates each document belongs to, by sets of two-word shingles, and which document stays."""
     groups = near_duplicate_groups(table(spark, tables_dir, "documents"), shingle=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def token_alignment_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each text, with a digest of the groups, and how usual its links are."""
+    docs = table(spark, tables_dir, "documents")
+    aligned = docs.select("doc_id", align_tokens(spark, F.col("text")).alias("t")).select("doc_id", "t.*")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    linked = stored(linked_ids(aligned), "linked-tokens")
+    n_links = F.aggregate("times", F.lit(0).cast("long"), lambda total, n: total + n)
+    return weigh_links(aligned.withColumn("n_links", n_links), linked).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
