@@ -7,17 +7,19 @@ and returns one row per document or page unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.llm.components import stored
 from logslice.llm.decontaminate import find_contamination
+from logslice.llm.hard_negatives import mine_hard_negatives
 from logslice.llm.language import identify_language, train_languages
 from logslice.llm.language_model import score_texts, train_model
 from logslice.llm.line_duplicates import repeated_lines
 from logslice.llm.main_text import extract_main_text
 from logslice.llm.mixing import plan_mix
 from logslice.llm.near_duplicates import near_duplicate_groups
+from logslice.llm.personal_data import KINDS, personal_data, train_detector
 from logslice.llm.quality import judge_quality
 from logslice.llm.repeated_passages import repeated_passages
 from logslice.llm.token_alignment import align_tokens, linked_ids, weigh_links
@@ -126,3 +128,36 @@ def token_alignment_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     return weigh_links(aligned.withColumn("n_links", n_links), linked).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, by whole-number scores.
+
+    Components are rounded down to 256ths, so that scores are exact. Every
+    seventh vector takes the next label, as if it had been labelled wrongly.
+    """
+    vectors = table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double")))
+    vectors = vectors.select("vec_id", label.alias("label"), whole.alias("embedding"))
+    found = mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return found.select(
+        F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank", F.col("negative").alias("negative_id"),
+        F.col("positive_score").cast("long").alias("positive_score"), F.col("negative_score").cast("long").alias("negative_score"),
+    )
+
+
+def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each text has personal data: exact matches with their number and a digest, and all spans found."""
+    docs = table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data(F.col("text"), train_detector(docs)).alias("found"))
+    exact = F.filter("found", lambda s: s["exact"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(k) for k in KINDS if k != "secret"]
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

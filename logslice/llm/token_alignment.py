@@ -18,6 +18,7 @@ stands in all documents is one row for each block.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,12 @@ from logslice.llm.words import text_blocks
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text that is tokenized at a time, and text whose links are counted together.
-CHUNK_BYTES, BLOCK_BYTES = 1 << 20, 32 << 20
+CHUNK_BYTES, BLOCK_BYTES = 1 << 20, 8 << 20
+
+#: How byte-level tokenizers cut a text into words before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the fast encoder can't take in one run.
+LONG_SPACE, LONG = re.compile(r"\s{50000}"), 50_000
 
 ALIGNMENT = "block long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
 _IDS = pa.list_(pa.int32())
@@ -55,6 +61,7 @@ class Aligner:
     def __init__(self, byte_tokenizer: str, piece_tokenizer: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_str(byte_tokenizer)
@@ -63,8 +70,12 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_tokenizer)
         value, n_a, n_b = byte_level_values(), self.a.get_vocab_size(), self.b.get_piece_size()
-        entries = [self.a.id_to_token(i) or "" for i in range(n_a)]
-        self.a_bytes = pa.array([bytes(value[c] for c in e) if set(e) <= value.keys() else e.encode() for e in entries], pa.large_binary())
+        special = self.a.get_added_tokens_decoder()
+        entries = [b"" if i in special else bytes(value[c] for c in self.a.id_to_token(i)) for i in range(n_a)]
+        self.a_bytes = pa.array(entries, pa.large_binary())
+        # Ids are in the order of merges, so they also serve the faster encoder as ranks.
+        ranks = {e: i for i, e in enumerate(entries) if i not in special}
+        self.fast = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         pieces = [self.b.id_to_piece(i) for i in range(n_b)]
         self.b_bytes = pa.array([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                                  for i, p in enumerate(pieces)], pa.large_binary())
@@ -72,9 +83,14 @@ class Aligner:
         self.n_ids = max(n_a, n_b)
         self.names = pa.array([f"{mark}{i}" for mark in ("", ",", "|", ";") for i in range(self.n_ids)], pa.large_string())
 
+    def byte_level(self, text: str) -> list[int]:
+        if len(text) > LONG and LONG_SPACE.search(text):
+            return self.a.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
     def tokenize(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
         """Lists of ids by both tokenizers; both are empty unless both spell a space and the text."""
-        a = [e.ids for e in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        a = [self.byte_level(" " + t) for t in texts]
         b = self.b.encode(texts, num_threads=1)
         same = [t != "" for t in texts]
         for ids, spelled in ((a, self.a_bytes), (b, self.b_bytes)):
@@ -131,7 +147,8 @@ def align_tokens(spark: SparkSession, text: Column, tokenizers: str | None = Non
     often each is linked, and ``block`` names the documents counted together.
 
     ``tokenizers`` is the folder with the two tokenizer files, by default the
-    one that ``TOKENIZER_DIR`` names. A null or empty text has no tokens, nor
+    one that ``TOKENIZER_DIR`` names. The byte-level one must number its
+    tokens in the order of its merges, as such files do. A null or empty text has no tokens, nor
     has one that a tokenizer changes, so that its tokens spell something else.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
