@@ -119,8 +119,8 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
 
 def token_alignment_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each text, with a digest of the groups, and how usual its links are."""
-    docs = table(spark, tables_dir, "documents")
-    aligned = docs.select("doc_id", align_tokens(spark, F.col("text")).alias("t")).select("doc_id", "t.*")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs).select("doc_id", "tokens.*")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
     linked = stored(linked_ids(aligned), "linked-tokens")

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,8 +138,8 @@ class Aligner:
         return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(ends), names.buffers()[2]).cast(pa.string())
 
 
-def align_tokens(spark: SparkSession, text: Column, tokenizers: str | None = None) -> Column:
-    """A struct with the aligned tokens of a text.
+def align_tokens(docs: DataFrame, text: str = "text", tokenizers: str | None = None, into: str = "tokens") -> DataFrame:
+    """Every row with one more column ``into``: a struct with the aligned tokens of its text.
 
     ``n_a`` and ``n_b`` are the numbers of tokens, ``n_groups`` of groups, and
     ``groups`` lists them (``a1,a2|b1;a3|b2,b3``, ids of A before the bar).
@@ -148,32 +148,28 @@ def align_tokens(spark: SparkSession, text: Column, tokenizers: str | None = Non
 
     ``tokenizers`` is the folder with the two tokenizer files, by default the
     one that ``TOKENIZER_DIR`` names. The byte-level one must number its
-    tokens in the order of its merges, as such files do. A null or empty text has no tokens, nor
-    has one that a tokenizer changes, so that its tokens spell something else.
+    tokens in the order of its merges, as such files do. A null or empty text
+    has no tokens, nor has one that a tokenizer changes, so that its tokens
+    spell something else. ``into`` must be a new name.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, BYTE_TOKENIZER), encoding="utf-8") as a, open(os.path.join(folder, PIECE_TOKENIZER), "rb") as b:
-        files = spark.sparkContext.broadcast((a.read(), b.read()))
-    aligners: list[Aligner] = []  # one for each task
-    seen = [0]  # bytes of the task's texts so far
-
-    @F.arrow_udf(ALIGNMENT)
-    def aligned(column: pa.Array) -> pa.Array:
-        if not aligners:
-            aligners.append(Aligner(*files.value))
-        parts = []
-        for texts in text_blocks(column, CHUNK_BYTES):
-            n = len(texts.offsets) - 1
-            part = aligners[0].align(column.slice(texts.first, n).fill_null("").to_pylist())
-            block = (TaskContext.get().partitionId() << 32) + seen[0] // BLOCK_BYTES
-            parts.append(part.append_column("block", pa.array([block] * n, pa.int64())))
-            seen[0] += len(texts.data)
-        if not parts:
-            return pa.array([], pa.struct(list(_TYPES.items())))
-        rows = pa.concat_tables(parts).combine_chunks()
-        return pa.StructArray.from_arrays([rows[c].combine_chunks().cast(t) for c, t in _TYPES.items()], list(_TYPES))
-
-    return aligned.asNondeterministic()(text)
+        files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
+
+    def aligned(batches):
+        aligner, seen = Aligner(*files.value), 0
+        for batch in batches:
+            column = batch[text]
+            for texts in text_blocks(column, CHUNK_BYTES):
+                n = len(texts.offsets) - 1
+                rows = aligner.align(column.slice(texts.first, n).fill_null("").to_pylist())
+                block = (TaskContext.get().partitionId() << 32) + seen // BLOCK_BYTES
+                rows = rows.append_column("block", pa.array([block] * n, pa.int64())).combine_chunks()
+                found = pa.StructArray.from_arrays([rows[c].combine_chunks().cast(t) for c, t in _TYPES.items()], list(_TYPES))
+                yield pa.RecordBatch.from_arrays([*batch.slice(texts.first, n).columns, found], [*batch.schema.names, into])
+                seen += len(texts.data)
+
+    return docs.mapInArrow(aligned, T.StructType([*docs.schema.fields, T.StructField(into, T.StructType.fromDDL(ALIGNMENT))]))
 
 
 def linked_ids(aligned: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def test_alignment_equals_a_walk_over_the_tokens(spark, libraries, tmp_dir):
 def test_alignment_of_no_and_of_repeated_rows(spark, libraries):
     docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, None)], "block long, text string")
     for rows, n in ((docs, 3), (docs.limit(0), 0)):
-        tokens = stored(rows.select(F.col("block").alias("key"), align_tokens(spark, F.col("text")).alias("t")).select("key", "t.*"), "test")
+        tokens = stored(align_tokens(rows).select(F.col("block").alias("key"), "tokens.*"), "test")
         weighed = weigh_links(tokens, linked_ids(tokens)).collect()
         assert len(weighed) == n and all(r.count_sum == 2 * r.n_best for r in weighed)
 

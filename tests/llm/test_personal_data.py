@@ -52,7 +52,7 @@ def docs(spark):
     rng = random.Random(32)
     texts = [None, "", "no data at all"]
     for i in range(400):
-        key = "".join(rng.choices("0123456789abcdef", k=40))
+        key = "".join(rng.choice("abcdef") + rng.choice("0123456789") for _ in range(20))
         texts += [f"write to user{i}@example.com or call +1 (555) 010-{i:04d}", f'the token = "{key}" of host 93.184.{i % 200}.7',
                   f"order 12345678901{i:05d} is version 1.2.300.{i} of {i}", f"pay with card 4111 1111 1111 1111, call (212) 555-0{i % 900 + 100}"]
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
