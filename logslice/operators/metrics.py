@@ -69,6 +69,20 @@ def session_url_hits(sessions: DataFrame) -> DataFrame:
     return _with_session_text(agg).select("session", "ip", "url", "hits")
 
 
+def session_url_spans(sessions: DataFrame) -> DataFrame:
+    """``session, ip, url, hits, first_sec, last_sec``: one aggregate from which all session and client reports follow."""
+    agg = sessions.groupBy("session_id", "ip", "url").agg(
+        F.count(F.lit(1)).alias("hits"), F.min("ts_sec").alias("first_sec"), F.max("ts_sec").alias("last_sec")
+    )
+    return _with_session_text(agg).select("session", "ip", "url", "hits", "first_sec", "last_sec")
+
+
+def avg_time_of_spans(spans: DataFrame) -> DataFrame:
+    """``ip, avg_time_sec`` as ``avg_time_per_ip`` gives it, from the rows of ``session_url_spans``."""
+    per_url = spans.groupBy("ip", "url").agg((F.max("last_sec") - F.min("first_sec")).alias("span_sec"))
+    return per_url.groupBy("ip").agg(F.expr("sum(span_sec) div count(1)").alias("avg_time_sec"))
+
+
 def time_in_session_per_ip(sessions: DataFrame) -> DataFrame:
     """``session, ip, first_sec, last_sec, span_sec, hits`` per session and client."""
     agg = sessions.groupBy("session_id", "ip").agg(

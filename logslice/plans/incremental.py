@@ -18,7 +18,6 @@ overwritten) and nothing is lost or counted twice.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from logslice.operators import metrics as M
 from logslice.operators.audit import distinct_objects
 from logslice.operators.sessions import SessionChain, SessionState, floor_div, window_seconds
 from logslice.plans import jobs as J
-from logslice.plans.storage import list_dirs, path_exists, read_marker, write_marker
+from logslice.plans.storage import checkpointed, list_dirs, path_exists, read_marker, write_marker
 
 SECONDS_PER_DAY = 86_400
 
@@ -195,67 +194,65 @@ class KeyedTable:
         write_marker(self.spark, self._marker(batch, "committed"), "{}")
 
 
-def upsert_hits_per_session_ip(spark: SparkSession, hits: DataFrame, root: str, window_minutes: int = 5) -> DataFrame:
-    """Merge new hits into a keyed (session, ip) hit-count table, one UTC day at a time.
+def upsert_hits_per_session_ip(spark: SparkSession, hits: DataFrame, root: str, batch: str, window_minutes: int = 5) -> DataFrame:
+    """Merge a batch of hits into a keyed (session, ip) hit-count table, one UTC day at a time.
 
-    ``hits`` holds the rows that are new since the last call, in any order. A
-    late hit can move the sessions after it, so a merge resumes at the last
-    session that began no later than the day's first new hit and counts from
-    there on again. What is older is neither read nor rewritten: every merge
-    adds a folder and its marker says from which session on it counts. A day's
-    rows that were merged before (the same rows, as a whole) change nothing.
-    Returns the table after the last day: ``session, ip, hits``.
+    ``hits`` holds rows in any order and ``batch`` names them. A batch is
+    applied once: running it again with the same rows and name, such as after
+    a stop, changes nothing, while equal rows in two batches both count.
+
+    ``<root>/hits`` keeps the hits per client and second by day and batch,
+    ``<root>/sessions`` the counts by the day a session began. Each day's merge
+    counts again from the last session that began no later than its first new
+    hit, as a late hit can move the sessions after it, and replaces the days
+    from there on. Returns the table after the last day: ``session, ip, hits``.
     """
     usable = M.usable_hits(hits)
-    day = floor_div(F.col("ts_sec"), SECONDS_PER_DAY)
-    for start in (r[0] * SECONDS_PER_DAY for r in usable.select(day.alias("day")).distinct().orderBy("day").collect()):
-        rows = usable.where(F.col("ts_sec").between(start, start + SECONDS_PER_DAY - 1))
-        _merge_session_hits(spark, rows.groupBy("ip", "ts_sec").agg(F.count(F.lit(1)).alias("n")), root, window_minutes)
-    return _session_hits(spark, _session_merges(spark, root)).select("session", "ip", "hits")
-
-
-def _session_merges(spark: SparkSession, root: str) -> list[dict]:
-    """What the committed merges say, oldest first."""
-    runs = _committed_runs(spark, f"{root}/_merges")
-    return [json.loads(read_marker(spark, f"{root}/_merges/{run:08d}.committed") or "{}") for run in runs]
-
-
-def _session_hits(spark: SparkSession, merges: list[dict]) -> DataFrame:
-    """The counts that hold now: of each merge, the sessions before those a later one counted again."""
-    table = spark.createDataFrame([], "session_id bigint, session string, ip string, hits bigint, anchor_sec bigint")
-    valid_below = None
-    for merge in reversed(merges):
-        rows = spark.read.parquet(merge["sessions"]).select(*table.columns)
-        table = table.unionByName(rows if valid_below is None else rows.where(F.col("session_id") < valid_below))
-        valid_below = merge["from_session"] if valid_below is None else min(valid_below, merge["from_session"])
-    return table
-
-
-def _merge_session_hits(spark: SparkSession, new: DataFrame, root: str, window_minutes: int) -> None:
-    merges = _session_merges(spark, root)
-    sums = new.agg(
-        F.min("ts_sec").alias("first"), F.sum("n").alias("n"), F.sum(F.xxhash64("ip", "ts_sec", "n").cast("decimal(38,0)")).alias("sum")
-    ).first()
-    digest = f"{sums['first']}-{sums['n']}-{sums['sum']}"
-    if digest in {m["digest"] for m in merges}:
-        return
-    run = uuid.uuid4().hex
-    hits_path, sessions_path = f"{root}/hits/{run}", f"{root}/sessions/{run}"
-    new.write.parquet(hits_path)
-    before = _session_hits(spark, merges).where(F.col("anchor_sec") <= sums["first"])
-    last = before.agg(F.max(F.struct("anchor_sec", "session_id")).alias("s")).first()["s"]
-    hits = spark.read.parquet(*(m["hits"] for m in merges), hits_path)
-    state = None
+    day = floor_div(F.col("ts_sec"), SECONDS_PER_DAY).cast("int")
+    firsts = usable.groupBy(day.alias("day")).agg(F.min("ts_sec").alias("first")).orderBy("day").collect()
+    for new in firsts:
+        rows = usable.where(day == new["day"]).groupBy("ip", "ts_sec").agg(F.count(F.lit(1)).alias("n"))
+        _replace_partitions(rows.withColumn("day", day).withColumn("batch", F.lit(batch)), f"{root}/hits", ["day", "batch"])
+        _count_again(spark, root, new["day"], new["first"], window_minutes)
+    return _session_hits(spark, root).where("ip is not null").select("session", "ip", "hits")
+
+
+def _replace_partitions(rows: DataFrame, path: str, keys: list[str]) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def _session_hits(spark: SparkSession, root: str) -> DataFrame:
+    schema = "session_id bigint, session string, anchor_sec bigint, ip string, hits bigint, day int"
+    path = f"{root}/sessions"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _count_again(spark: SparkSession, root: str, day: int, first: int, window_minutes: int) -> None:
+    """Replace the counts of all sessions that a hit at second ``first`` can change."""
+    known = _session_hits(spark, root)
+    days = sorted((int(d.removeprefix("day=")) for d in list_dirs(spark, f"{root}/sessions") if d.startswith("day=")), reverse=True)
+    last = None
+    for earlier in (d for d in days if d <= day):  # mostly the first one has it
+        begun = known.where((F.col("day") == earlier) & (F.col("anchor_sec") <= first))
+        last = begun.agg(F.max(F.struct("anchor_sec", "session_id")).alias("s")).first()["s"]
+        if last is not None:
+            break
+    hits = spark.read.schema("ip string, ts_sec bigint, n bigint, day int, batch string").parquet(f"{root}/hits")
+    state, from_day, kept = None, day, known.limit(0)
     if last is not None:
         # The open session is counted again as a whole, so the chain goes on from its first hit.
-        state = SessionState(last["anchor_sec"], last["session_id"])
-        hits = hits.where(F.col("ts_sec") >= last["anchor_sec"])
+        state, from_day = SessionState(last["anchor_sec"], last["session_id"]), last["anchor_sec"] // SECONDS_PER_DAY
+        hits = hits.where((F.col("day") >= from_day) & (F.col("ts_sec") >= last["anchor_sec"]))
+        kept = known.where((F.col("day") == from_day) & (F.col("anchor_sec") < last["anchor_sec"]))
     chain = SessionChain(hits, window_seconds(window_minutes), state)
     counts = chain.label(hits).groupBy("session_id", "session", "anchor_sec", "ip").agg(F.sum("n").alias("hits"))
-    counts.write.parquet(sessions_path)
+    counts = counts.withColumn("day", floor_div(F.col("anchor_sec"), SECONDS_PER_DAY).cast("int"))
+    # A row without a client stands for each day, so that a day on which no session begins any more is replaced too.
+    blank = spark.createDataFrame([(d,) for d in days if d >= from_day], "day int").select(
+        *(F.col("day") if f.name == "day" else F.lit(None).cast(f.dataType).alias(f.name) for f in known.schema)
+    )
+    _replace_partitions(checkpointed(counts.unionByName(kept).unionByName(blank)), f"{root}/sessions", ["day"])
     chain.release()
-    marker = {"digest": digest, "hits": hits_path, "sessions": sessions_path, "from_session": last["session_id"] if last else 1}
-    write_marker(spark, f"{root}/_merges/{len(merges) + 1:08d}.committed", json.dumps(marker))
 
 
 def _min_max(df: DataFrame) -> DataFrame:

@@ -80,6 +80,17 @@ def _out(output_dir: str, name: str) -> str:
     return f"{output_dir.rstrip('/')}/{name}"
 
 
+def _write_session_reports(urls: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write and return the three session reports, from rows that are unique by session, client and URL."""
+    page = urls.groupBy("session", "ip").agg(F.sum("hits").alias("hits"))
+    uniq = urls.groupBy("session").agg(F.count_distinct("url").alias("unique_urls"))
+    uniq_ip = urls.groupBy("session", "ip").agg(F.count(F.lit(1)).alias("unique_urls"))
+    write_report(page, _out(output_dir, PAGE_HITS_DIR), sort_by=("session", "ip"), mode="overwrite")
+    write_report(uniq, _out(output_dir, UNIQUE_URLS_DIR), sort_by=("session",), mode="overwrite")
+    write_report(uniq_ip, _out(output_dir, UNIQUE_URLS_IP_DIR), sort_by=("session", "ip"), mode="overwrite")
+    return page, uniq, uniq_ip
+
+
 def run_log_reports(spark: SparkSession, lines: DataFrame | str, output_dir: str, window_minutes: int = 5,
                     k: int = 10, show: bool = True) -> DataFrame:
     """Logs to the four report folders and the k most engaged clients.
@@ -97,15 +108,10 @@ def run_log_reports(spark: SparkSession, lines: DataFrame | str, output_dir: str
     print(f"valid lines: {counts.valid}, invalid lines dropped: {counts.invalid}")
     hits = valid_hits(parsed)
     sessions, chain = sessionize_with_chain(hits, window_minutes)
-    # The session reports read only these columns; the label text is rebuilt after aggregation.
-    sessions = sessions.select("session_id", "ip", "url").persist(StorageLevel.MEMORY_AND_DISK)
-    write_report(M.hits_per_session_ip(sessions), _out(output_dir, PAGE_HITS_DIR),
-                 sort_by=("session", "ip"), mode="overwrite")
-    write_report(M.unique_urls_per_session(sessions), _out(output_dir, UNIQUE_URLS_DIR),
-                 sort_by=("session",), mode="overwrite")
-    write_report(M.unique_urls_per_session_ip(sessions), _out(output_dir, UNIQUE_URLS_IP_DIR),
-                 sort_by=("session", "ip"), mode="overwrite")
-    avg = M.avg_time_per_ip(hits).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row for each session, client and URL feeds all reports.
+    spans = M.session_url_spans(sessions).persist(StorageLevel.MEMORY_AND_DISK)
+    _write_session_reports(spans, output_dir)
+    avg = M.avg_time_of_spans(spans).persist(StorageLevel.MEMORY_AND_DISK)
     write_report(avg, _out(output_dir, AVG_TIME_DIR), mode="overwrite")
     top = M.rank_top(avg, "avg_time_sec", k).select("rank", "ip", "avg_time_sec")
     top_rows = top.collect()
@@ -113,7 +119,7 @@ def run_log_reports(spark: SparkSession, lines: DataFrame | str, output_dir: str
         print(f"top {k} most engaged clients:")
         for r in top_rows:
             print(f"{r['rank']:>3}  {r['ip']}  {r['avg_time_sec']}")
-    sessions.unpersist()
+    spans.unpersist()
     avg.unpersist()
     chain.release()
     parsed.unpersist()
@@ -140,12 +146,7 @@ def session_reports_job(spark: SparkSession, lines: DataFrame | str, output_dir:
     urls = checkpointed(M.session_url_hits(sessions))
     chain.release()
     parsed.unpersist()
-    page = urls.groupBy("session", "ip").agg(F.sum("hits").alias("hits"))
-    uniq = urls.groupBy("session").agg(F.count_distinct("url").alias("unique_urls"))
-    uniq_ip = urls.groupBy("session", "ip").agg(F.count(F.lit(1)).alias("unique_urls"))
-    write_report(page, _out(output_dir, PAGE_HITS_DIR), sort_by=("session", "ip"), mode="overwrite")
-    write_report(uniq, _out(output_dir, UNIQUE_URLS_DIR), sort_by=("session",), mode="overwrite")
-    write_report(uniq_ip, _out(output_dir, UNIQUE_URLS_IP_DIR), sort_by=("session", "ip"), mode="overwrite")
+    page, uniq, uniq_ip = _write_session_reports(urls, output_dir)
     return (
         page.select(F.lit(PAGE_HITS_DIR).alias("report"), "session", "ip", F.col("hits").alias("value"))
         .unionByName(uniq.select(F.lit(UNIQUE_URLS_DIR).alias("report"), "session",

@@ -269,7 +269,7 @@ def upsert_hits_per_session_ip(spark: SparkSession, tables_dir: str) -> DataFram
     from logslice.plans import incremental
 
     return incremental.upsert_hits_per_session_ip(
-        spark, web_hits(spark, tables_dir), output_folder(spark, "hits-per-session-ip"), DEFAULT_WINDOW_MINUTES
+        spark, web_hits(spark, tables_dir), output_folder(spark, "hits-per-session-ip"), "web_hits", DEFAULT_WINDOW_MINUTES
     )
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: File splits whose offsets are broadcast, about 100 bytes each; a split holds up to 128 MB.
+MOST_SPLITS_BROADCAST = 200_000
+
 
 def read_access_log(spark: SparkSession, path: str | list[str], recursive: bool = True,
                     partitions: int | None = None) -> DataFrame:
@@ -38,10 +41,9 @@ def number_lines(text: DataFrame, by_file: bool = True) -> DataFrame:
 
     With ``by_file`` each object's lines are numbered from 1 and ``file_key``
     is the object's path; otherwise lines are numbered 1..n across all files
-    in file-name order. Inside one file split the rows arrive in file order,
-    so each split is numbered locally; the driver adds up one row per split
-    (file and split start) to get offsets. No step puts all lines of a file,
-    or of the input, into one task.
+    in file-name order. Inside one file split the rows arrive in file order
+    and take consecutive positions, so each split is numbered where it is read;
+    the driver adds up one row per split to get offsets. Lines are not shuffled.
     """
     spark = text.sparkSession
     raw = text.select(
@@ -51,22 +53,21 @@ def number_lines(text: DataFrame, by_file: bool = True) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     ).where(~F.col("_name").startswith(".") & ~F.col("_name").startswith("_"))
-    local = raw.withColumn("_i", F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos")))
-    sizes = local.groupBy("_path", "_name", "_block").agg(F.max("_i").alias("_size")).collect()
-    order = sorted(sizes, key=lambda r: (r["_path"] if by_file else r["_name"], r["_path"], r["_block"]))
+    splits = raw.groupBy("_path", "_name", "_block").agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last")).collect()
+    order = sorted(splits, key=lambda r: (r["_path"] if by_file else r["_name"], r["_path"], r["_block"]))
     offsets, total, current = [], 0, None
     for r in order:
         if by_file and r["_path"] != current:
             total, current = 0, r["_path"]
-        offsets.append((r["_path"], r["_block"], total))
-        total += r["_size"]
+        offsets.append((r["_path"], r["_block"], total + 1 - r["_first"]))
+        total += r["_last"] - r["_first"] + 1
     if not offsets:
         return spark.createDataFrame([], "file_key string, line_no bigint, value string")
-    off = spark.createDataFrame(offsets, "_path string, _block bigint, _offset bigint")
-    return local.join(F.broadcast(off), ["_path", "_block"]).select(
-        F.col("_path").alias("file_key"),
-        (F.col("_offset") + F.col("_i")).cast("long").alias("line_no"),
-        "value",
+    shift = spark.createDataFrame(offsets, "_path string, _block bigint, _shift bigint")
+    if len(offsets) <= MOST_SPLITS_BROADCAST:
+        shift = F.broadcast(shift)
+    return raw.join(shift, ["_path", "_block"]).select(
+        F.col("_path").alias("file_key"), (F.col("_shift") + F.col("_pos")).alias("line_no"), "value"
     )
 
 

@@ -26,7 +26,7 @@ def test_session_store_resumes_numbering(spark, tmp_dir, sf001):
 
 def test_upsert_hits_per_session_ip_matches_batch(spark, tmp_dir, odd):
     hits = spark.read.parquet(f"{odd}/web_hits.parquet")
-    got = INC.upsert_hits_per_session_ip(spark, hits, f"{tmp_dir}/t", 5)
+    got = INC.upsert_hits_per_session_ip(spark, hits, f"{tmp_dir}/t", "all")
     assert_same_rows(got, duck(odd), M.HITS_PER_SESSION_IP_SQL)
 
 
@@ -35,12 +35,26 @@ def test_session_hits_take_late_rows_and_ignore_repeats(spark, tmp_dir, sf001):
     late = F.pmod(F.xxhash64("ip", "ts_sec"), F.lit(50)) == 0
     first_half, cut = hits.where(~late), 1_749_081_600
     root = f"{tmp_dir}/t"
-    INC.upsert_hits_per_session_ip(spark, first_half.where(F.col("ts_sec") < cut), root, 5)
-    INC.upsert_hits_per_session_ip(spark, first_half.where(F.col("ts_sec") >= cut), root, 5)
-    got = INC.upsert_hits_per_session_ip(spark, hits.where(late), root, 5)
+    INC.upsert_hits_per_session_ip(spark, first_half.where(F.col("ts_sec") < cut), root, "first")
+    INC.upsert_hits_per_session_ip(spark, first_half.where(F.col("ts_sec") >= cut), root, "second")
+    got = INC.upsert_hits_per_session_ip(spark, hits.where(late), root, "late")
     assert_same_rows(got, duck(sf001), M.HITS_PER_SESSION_IP_SQL)
-    again = INC.upsert_hits_per_session_ip(spark, hits.where(late), root, 5)
-    assert bag(again.collect()) == bag(got.collect())
+    before = bag(got.collect())
+    again = INC.upsert_hits_per_session_ip(spark, hits.where(late), root, "late")
+    assert bag(again.collect()) == before
+
+
+def test_equal_hits_of_two_batches_both_count(spark, tmp_dir):
+    def merge(batch, *rows):
+        hits = spark.createDataFrame(list(rows), "ip string, ts_sec bigint, url string")
+        return {tuple(r) for r in INC.upsert_hits_per_session_ip(spark, hits, tmp_dir, batch).collect()}
+
+    assert merge("1", ("a", 1000, "/x")) == {("Session_1", "a", 1)}
+    assert merge("2", ("a", 1000, "/y")) == {("Session_1", "a", 2)}
+    assert merge("2", ("a", 1000, "/y")) == {("Session_1", "a", 2)}
+    # The hit of the second day begins its own session, until a late hit opens one that holds both.
+    assert merge("3", ("b", 86_450, "/x")) == {("Session_1", "a", 2), ("Session_2", "b", 1)}
+    assert merge("4", ("c", 86_390, "/x")) == {("Session_1", "a", 2), ("Session_2", "b", 1), ("Session_2", "c", 1)}
 
 
 def test_first_and_last_hits_add_up_over_calls(spark, tmp_dir, odd):
