@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,65 @@ def backend_health(lines: DataFrame) -> DataFrame:
     )
 
 
+def periods(values: np.ndarray, shortest: int = 12) -> list[int]:
+    """Where the periods of a series begin, each of at least ``shortest`` values.
+
+    The cost of a cut series is the squared distance of all values from their
+    period's mean, and for each cut three times the noise times the logarithm
+    of the number of values. The noise is half the mean squared difference of
+    neighbours. Of equal costs the fewest cuts win, then the earliest.
+    """
+    n = len(values)
+    if n < 2 * shortest:
+        return [0]
+    rounding = 1e-12 * (values**2).sum()
+    values = values - values.mean()
+    total, squares = np.concatenate([[0], np.cumsum(values)]), np.concatenate([[0], np.cumsum(values**2)])
+    fee = 3 * (np.diff(values) ** 2).mean() / 2 * np.log(n)
+    cost, cuts, following = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.full(n + 1, n)
+    cost[n] = -fee  # the last period has no cut after it
+    for start in range(n - shortest, -1, -1):
+        end = np.arange(start + shortest, n + 1)
+        all_costs = squares[end] - squares[start] - (total[end] - total[start]) ** 2 / (end - start) + fee + cost[end]
+        best = np.flatnonzero(all_costs <= all_costs.min() + rounding)
+        best = best[cuts[end[best]] == cuts[end[best]].min()][0]
+        cost[start], following[start] = all_costs[best], end[best]
+        cuts[start] = cuts[end[best]] + (end[best] < n)
+    starts = [0]
+    while following[starts[-1]] < n:
+        starts.append(int(following[starts[-1]]))
+    return starts
+
+
+def backend_shifts(lines: DataFrame) -> DataFrame:
+    """``backend, period, from_hour_sec, to_hour_sec, level_sec``: when a backend became lastingly slower or faster.
+
+    Each hour of a backend is reduced to its median response time, so a series
+    has one value an hour, however many requests there are. ``periods`` cuts
+    it; a steady backend has one period, and ``level_sec`` is the mean of its
+    values.
+    """
+    parsed = parse_lines(lines, keep=(), extra_tokens=BACKEND_TOKENS).where("reason is null and backend <> '-'")
+    timed = parsed.where(F.col("seconds").rlike(r"^[0-9]+(\.[0-9]+)?$"))
+    hour = (F.floor(F.col("ts_sec") / 3600) * 3600).cast("long")
+    counts = timed.groupBy("backend", hour.alias("hour_sec"), F.col("seconds").cast("double").alias("seconds")).agg(F.count(F.lit(1)).alias("n"))
+    in_hour = Window.partitionBy("backend", "hour_sec")
+    up_to_here = F.sum("n").over(in_hour.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    half = counts.withColumn("half", 2 * up_to_here >= F.sum("n").over(in_hour)).where("half")
+    values = half.groupBy("backend", "hour_sec").agg(F.min("seconds").alias("seconds"))
+
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("hour_sec")
+        starts = periods(rows["seconds"].to_numpy())
+        parts = [rows.iloc[a:b] for a, b in zip(starts, [*starts[1:], len(rows)])]
+        return pd.DataFrame({
+            "backend": rows["backend"].iloc[0], "period": range(1, len(parts) + 1), "from_hour_sec": [p["hour_sec"].iloc[0] for p in parts],
+            "to_hour_sec": [p["hour_sec"].iloc[-1] for p in parts], "level_sec": [p["seconds"].mean() for p in parts],
+        })
+
+    return values.groupBy("backend").applyInPandas(cut, "backend string, period int, from_hour_sec long, to_hour_sec long, level_sec double")
+
+
 # An independent DuckDB statement of the report, over ``log_lines``.
 BACKEND_HEALTH_SQL = rf"""
 WITH lines AS (

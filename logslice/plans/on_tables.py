@@ -18,7 +18,9 @@ from logslice.operators import audit as AU
 from logslice.operators import backends as B
 from logslice.operators import ingest as I
 from logslice.operators import metrics as M
+from logslice.operators import pages as P
 from logslice.operators import sessions as S
+from logslice.operators import traffic as T
 from logslice.operators import visits as V
 from logslice.plans import jobs as J
 from logslice.plans.storage import checkpoint_dir
@@ -26,6 +28,8 @@ from logslice.sinks.reports import read_report_lines, write_report
 from logslice.sources.access_log import read_hits, read_log_lines
 
 DEFAULT_WINDOW_MINUTES = 5
+#: Where a purchase leads through the shop.
+SHOP_FUNNEL = ("/category/", "/product/", "/compare", "/cart")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -298,6 +302,43 @@ def ingest_new_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.ingested_hits(spark, root)
 
 
+# ------------------------------------------------------------ clients, pages and servers
+
+
+def rate_limit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients with more than 6 hits in any 60 seconds."""
+    return T.clients_over_limit(log_lines(spark, tables_dir))
+
+
+def busy_networks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.busy_networks(I.filter_valid_hits(log_lines(spark, tables_dir)))
+
+
+def backend_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.backend_shifts(log_lines(spark, tables_dir))
+
+
+def frequent_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.frequent_paths(I.filter_valid_hits(log_lines(spark, tables_dir)))
+
+
+def page_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.page_importance(I.filter_valid_hits(log_lines(spark, tables_dir)))
+
+
+def active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.active_clients(web_hits(spark, tables_dir))
+
+
+def url_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.url_templates(table(spark, tables_dir, "web_hits"))
+
+
+def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visits get from a category over a product and its comparison to the cart."""
+    return V.page_funnel(web_hits(spark, tables_dir), SHOP_FUNNEL)
+
+
 # ------------------------------------------------------------ learning from clients
 
 

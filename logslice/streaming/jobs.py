@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from logslice.operators import metrics as M
 from logslice.operators.ingest import parse_lines
+from logslice.operators.visits import DEFAULT_LIMIT_MINUTES, live_visits
 from logslice.plans import jobs as J
 from logslice.plans.storage import list_dirs, path_exists
 from logslice.sinks.reports import write_report
-from logslice.streaming.rollup import PER_CLIENT_URL, HitRollupStream, expand_hits
+from logslice.streaming.rollup import PER_CLIENT_URL, PER_SECOND, HitRollupStream, expand_hits
 from logslice.streaming.session_stream import SessionReportStream
 
 # ---------------------------------------------------------------- reports over rollups
@@ -192,6 +193,21 @@ def stream_most_engaged_ips(spark: SparkSession, hits_stream: DataFrame, root: s
                               publish_every)
 
 
+def stream_visit_report(spark: SparkSession, lines_stream: DataFrame, root: str, checkpoint: str | None = None,
+                        limit_minutes: int = DEFAULT_LIMIT_MINUTES, available_now: bool = True, publish_every: int = 0):
+    """Each client's own visits on arriving log lines, and which of them are still open.
+
+    A late line can lengthen a visit, start one or join two, however old it
+    is, so hits are kept by second and the visits follow from them.
+    """
+    hits = J.valid_hits(parse_lines(lines_stream, keep=()))
+
+    def visits(per_second: DataFrame) -> DataFrame:
+        return live_visits(per_second, limit_minutes)
+
+    return _run_report_stream(spark, hits, root, PER_SECOND, visits, checkpoint, available_now, publish_every)
+
+
 # ---------------------------------------------------------------- raw line streams
 
 
