@@ -57,10 +57,10 @@ def periods(values: np.ndarray, shortest: int = 12) -> list[int]:
     for start in range(n - shortest, -1, -1):
         end = np.arange(start + shortest, n + 1)
         all_costs = squares[end] - squares[start] - (total[end] - total[start]) ** 2 / (end - start) + fee + cost[end]
+        more = cuts[end] + (end < n)
         best = np.flatnonzero(all_costs <= all_costs.min() + rounding)
-        best = best[cuts[end[best]] == cuts[end[best]].min()][0]
-        cost[start], following[start] = all_costs[best], end[best]
-        cuts[start] = cuts[end[best]] + (end[best] < n)
+        best = best[more[best] == more[best].min()][0]
+        cost[start], following[start], cuts[start] = all_costs[best], end[best], more[best]
     starts = [0]
     while following[starts[-1]] < n:
         starts.append(int(following[starts[-1]]))
