@@ -99,7 +99,13 @@ def _separate(rows: DataFrame, label: str, names: list[str]) -> list[Separator]:
 
 def train_languages(docs: DataFrame, text: str = "text", language: str = "lang",
                     rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from the rows that have a language and a text."""
+    """Learn from the rows that have a language and a text.
+
+    About ``rows_per_language`` rows of each language are used, or all if it
+    has fewer. They are chosen row by row, so a text with many copies is
+    neither left out nor taken as a whole. With one language every text is
+    predicted to have it, with none every text is ``und``.
+    """
     known = docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("text"), F.col(language).alias("language"))
     counts = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
     members: dict[str, list[str]] = {}
@@ -109,7 +115,7 @@ def train_languages(docs: DataFrame, text: str = "text", language: str = "lang",
         return LanguageModel(members, {})
     shares = F.create_map(*(F.lit(x) for c, n in counts.items() for x in (c, min(1.0, rows_per_language / n))))
     families = F.create_map(*(F.lit(x) for c in counts for x in (c, family_of(c))))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < shares[F.col("language")] * 1_000_003)
+    chosen = known.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1_000_003)) < shares[F.col("language")] * 1_000_003)
     rows = settled(chosen.select("language", families[F.col("language")].alias("family"), array_to_vector(_triple_shares(F.col("text"))).alias("features")))
     separators: dict[str | None, list[Separator]] = {None: _separate(rows, "family", list(members))}
     for family, codes in members.items():

@@ -16,7 +16,6 @@ host, so a host with a large part of all pages is no heavier than others.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
@@ -66,51 +65,84 @@ def text_hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big")
 
 
-def text_slots(html: str) -> Iterator[tuple[str, str]]:
-    """The non-empty blocks of text in page order, each with the path of elements around it."""
-    stack: list[tuple[str, str]] = []
+class Element:
+    """An open element: its name, its label, how much text it holds, and which of the page's first article and heading."""
+
+    __slots__ = ("name", "label", "size", "holds")
+
+    def __init__(self, name: str, label: str) -> None:
+        self.name, self.label, self.size, self.holds = name, label, 0, set()
+
+
+def _around(label: str) -> bool:
+    return any(w in AROUND for w in label.split("."))
+
+
+def text_slots(html: str) -> list[tuple[str, str]]:
+    """The non-empty blocks of text in page order, each with the path of elements around it.
+
+    Words such as ``sidebar`` do not mark an element as something around the
+    article if it holds the page's first article element or, where there is
+    none, most of the text and the first heading: layouts are often named for
+    what they lack.
+    """
+    stack: list[Element] = []
     texts: list[str] = []
-    at, hidden = 0, None
+    blocks: list[tuple[list[Element], str]] = []
+    at, total, first = 0, 0, set()
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> None:
+        nonlocal total
         text = " ".join(unescape("".join(texts)).split())
         texts.clear()
         if text:
-            yield ">".join(label for _, label in stack), text
+            total += len(text)
+            for element in stack:
+                element.size += len(text)
+            blocks.append((list(stack), text))
 
-    for tag in _TAG.finditer(html):
-        if hidden is None:
-            texts.append(html[at : tag.start()])
+    while tag := _TAG.search(html, at):
+        texts.append(html[at : tag.start()])
         at = tag.end()
         closing, name = tag[1], (tag[2] or "").lower()
-        if hidden is not None:
-            if closing and name == hidden:
-                hidden = None
-            continue
         if not name or name in INLINE:
             continue
         if name == "br":
             texts.append(" ")
             continue
-        yield from block()
+        block()
         if name in VOID:
             continue
         if closing:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+                if stack[i].name == name:
                     del stack[i:]
                     break
         elif name in HIDDEN and not tag[3].endswith("/"):
             if name != "head":
-                hidden = name
+                # Nothing in here is markup of the page, whatever it looks like.
+                end = re.compile(rf"</{re.escape(name)}(?![^\s/>])[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
         else:
-            while stack and (stack[-1][0] == "p" or stack[-1][0] == name and name in ("li", "dt", "dd", "tr", "td", "th", "option")):
+            while stack and (stack[-1].name == "p" or stack[-1].name == name and name in ("li", "dt", "dd", "tr", "td", "th", "option")):
                 stack.pop()
             labels = _WORDS.findall(" ".join("".join(x) for x in _LABEL.findall(tag[3])).lower()) if tag[3] else ()
-            stack.append((name, ".".join([name, *labels])))
-    if hidden is None:
-        texts.append(_CUT_TAG.sub("", html[at:]))
-        yield from block()
+            stack.append(Element(name, ".".join([name, *labels])))
+            kind = "article" if name in ARTICLE else name
+            if kind in ("article", "h1") and kind not in first:
+                first.add(kind)
+                for element in stack:
+                    element.holds.add(kind)
+    texts.append(_CUT_TAG.sub("", html[at:]))
+    block()
+
+    def label(element: Element) -> str:
+        holds_page = "article" in element.holds if "article" in first else 2 * element.size > total and element.holds == first
+        if not holds_page or not _around(element.label):
+            return element.label
+        return element.name if element.name in ARTICLE else "div"
+
+    return [(">".join(map(label, elements)), text) for elements, text in blocks]
 
 
 def fold(slots: list[tuple[str, int]], longest: int = 6) -> list[Part]:
@@ -174,7 +206,7 @@ def article_slots(wrapper: list[Part]) -> ArticleSlots:
         for slot in part.slots:
             elements = slot.split(">")
             inside = any(e.split(".")[0] in ARTICLE for e in elements)
-            around = any(w in AROUND for e in elements for w in e.split("."))
+            around = any(map(_around, elements))
             if around or not inside and any(e.split(".")[0] == "header" for e in elements):
                 continue
             if part.constant is not None and not inside and part.seen >= CONSTANT_PAGES:
@@ -206,7 +238,7 @@ def _stream(html: Column) -> Column:
     def stream(column: pa.Array) -> pa.Array:
         wrappers, pages = [], []
         for h in column.to_pylist():
-            slots = list(text_slots(h or ""))
+            slots = text_slots(h or "")
             wrappers.append("\n".join(map(_line, fold([(p, text_hash(t)) for p, t in slots]))))
             pages.append(text_hash("\n".join(t for _, t in slots)) >> 1)
         return pa.StructArray.from_arrays([pa.array(wrappers, pa.string()), pa.array(pages, pa.int64())], ["wrapper", "page"])
@@ -258,7 +290,7 @@ def _article(html: Column, slots: Column) -> Column:
         out = []
         for page, slots in zip(pages.to_pylist(), wanted.to_pylist()):
             inside, outside, template = (frozenset(slots[k]) if slots else frozenset() for k in ArticleSlots._fields)
-            texts = list(text_slots(page or ""))
+            texts = text_slots(page or "")
             chosen = [text for path, text in texts if path in inside]
             if not chosen:
                 chosen = [text for path, text in texts if path in outside and not (template and f"{text_hash(text)} {path}" in template)]

@@ -232,6 +232,25 @@ def test_main_text_of_pages_with_and_without_article_elements(spark):
     assert got == {i: f"Title {i}\nFirst {i}\nSecond {i}" for i in range(12)}
 
 
+def test_main_text_beside_scripts_and_named_layouts(spark):
+    # Made-up pages: scripts with what looks like markup, layouts named for what they lack, and long comments.
+    scripts = ["for(i=0;i<n;i++){x()}", 'a="<b"', "<!-- x", "if(a<b)'</p>'"]
+    page = "<body class='no-sidebar'><script>{0}</script><nav>Menu</nav><form><article><h1>Title {1}</h1><p>First {1}</p></article></form>{2}</body>"
+    talk = "<div class='comments'><p>" + "I think so too. " * 30 + "</p></div>"
+    rows = [(i, f"https://example.com/{i}", page.format(s, i, talk * (i % 2))) for i, s in enumerate(scripts)]
+    got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nFirst {i}" for i in range(4)}
+
+
+def test_languages_with_many_copies_of_one_text(spark):
+    # Made-up texts: one language has a thousand copies of one text, the other twenty texts.
+    for many, few in (("en", "de"), ("de", "en"), ("fr", "es")):
+        rows = [("the same words again", many)] * 1000 + [(f"zwölf größere Straßen {'ü' * i}", few) for i in range(20)]
+        docs = spark.createDataFrame(rows, "text string, lang string")
+        found = docs.select("lang", identify_language(F.col("text"), train_languages(docs)).alias("p")).where("lang <> p.lang_pred")
+        assert found.count() == 0
+
+
 def test_held_out_accuracy_on_stored_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
