@@ -16,6 +16,10 @@ from logslice.operators.ingest import parse_lines
 # User agents of scripts, libraries and declared crawlers.
 AUTOMATION_AGENT = r"(?i)bot|crawl|spider|slurp|curl|wget|python|go-http|java/|scrapy|headless|libwww|httpclient"
 
+# Of these, crawlers that say so, and tools and libraries that people write scripts with.
+CRAWLER_AGENT = r"(?i)bot|crawl|spider|slurp"
+TOOL_AGENT = r"(?i)curl|wget|python|go-http|java/|scrapy|headless|libwww|httpclient"
+
 # Pages a shopper reaches but a crawler rarely does.
 SHOPPER_PATH = r"(?i)/(cart|checkout|account|login|basket|order)"
 
@@ -26,8 +30,8 @@ FEATURES = [
     "share_query", "share_bare_request",
 ]
 
-# Crawl-run features, computed beside FEATURES (the clusters use them).
-RUN_FEATURES = ["burst_share", "log_mean_run"]
+# Features of crawl runs and kinds of agents, computed beside FEATURES (the clusters use them).
+RUN_FEATURES = ["burst_share", "log_mean_run", "share_crawler_agent", "share_tool_agent"]
 
 # Hits in one minute from which the minute counts as a burst.
 BURST_HITS = 3
@@ -74,6 +78,8 @@ def client_features(fields: DataFrame) -> DataFrame:
         _share(F.col("method") == "HEAD").alias("share_head"),
         _share(F.col("method") == "POST").alias("share_post"),
         _share(F.col("agent").rlike(AUTOMATION_AGENT)).alias("share_automation_agent"),
+        _share(F.col("agent").rlike(CRAWLER_AGENT)).alias("share_crawler_agent"),
+        _share(F.col("agent").rlike(TOOL_AGENT) & ~F.col("agent").rlike(CRAWLER_AGENT)).alias("share_tool_agent"),
         F.count_distinct("agent").alias("agents"),
         _share(F.pmod(F.floor(F.col("ts_sec") / 3600), F.lit(24)) < 6).alias("night_share"),
         F.count_distinct(F.floor(F.col("ts_sec") / 60)).alias("minutes"),
@@ -112,6 +118,7 @@ def client_features(fields: DataFrame) -> DataFrame:
         (F.col("minutes") / F.col("hits")).alias("minute_ratio"),
         F.log1p(F.col("span") / F.col("hits")).alias("log_span_per_hit"),
         "share_shopper", "share_query", "share_bare_request", "burst_share", "log_mean_run",
+        "share_crawler_agent", "share_tool_agent",
     )
     # Rounding keeps features identical whatever order partial sums ran in.
     return out.fillna(0.0).select("ip", *[F.round(c, 9).alias(c) for c in FEATURES + RUN_FEATURES])

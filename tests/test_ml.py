@@ -21,7 +21,7 @@ def test_bot_classifier_held_out_quality(spark, sf001):
 
 
 def test_bot_classifier_returns_every_client_whatever_the_verdicts(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/log_lines.parquet").limit(3000).localCheckpoint()
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet").limit(3000).checkpoint()
     clients = I.filter_valid_hits(lines).select("ip").distinct()
     some = [r.ip for r in clients.orderBy("ip").limit(8).collect()]
     # Verdicts made up for the test: no bot, one bot, only bots, no review at all.
@@ -53,6 +53,18 @@ def test_clusters_separate_scripts_from_browsers(spark, sf001):
         assert shares["script"] > shares["browser"]
 
 
+def test_clusters_tell_declared_crawlers_from_tools(spark):
+    # Made-up clients: people in bursts of a few pages, crawlers in long even runs, tools once an hour.
+    line = '2025-06-03T{:02d}:{:02d}:{:02d}.000000Z web 10.{}.0.{}:5000 10.9.9.9:80 0.1 0.1 0.1 200 200 0 9 "GET https://shop.example:443{} HTTP/1.1" "{}" - -'
+    rows = []
+    for i in range(30):
+        rows += [line.format(9 + i % 9, 7 * k % 60, k, 1, i, ("/product/1", "/cart", "/checkout")[k % 3], "Mozilla/5.0 (X11) Firefox/120.0") for k in range(9)]
+        rows += [line.format(k // 20, k % 20, s, 2, i, f"/product/{k}", "ExampleBot/1.0 (+https://bot.example)") for k in range(40) for s in (1, 21, 41)]
+        rows += [line.format(k, 5, 0, 3, i, "/api/stock", "curl/8.0") for k in range(24)]
+    kinds = {(r.ip.split(".")[1], r.kind) for r in client_behaviour_clusters(spark.createDataFrame([(r,) for r in rows], "value string")).collect()}
+    assert kinds == {("1", "browser"), ("2", "crawler"), ("3", "script")}
+
+
 def test_forecast_beats_or_matches_last_value(spark, sf001):
     hits = M.usable_hits(spark.read.parquet(f"{sf001}/web_hits.parquet"))
     result, quality = engagement_forecast(hits)
