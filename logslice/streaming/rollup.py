@@ -85,7 +85,8 @@ class RollupStore:
     the partials after it, so it touches at most ``compact_every`` batch
     folders however long the stream has run. With ``by_day`` the rows are
     also partitioned by UTC day, so reads from a given second onward prune
-    whole days.
+    whole days, and a compaction writes only the days that got rows since the
+    last one: each day counts as it stands in the newest base that has it.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str, by_day: bool = False,
@@ -111,9 +112,23 @@ class RollupStore:
         if batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
-    def _base(self) -> int | None:
+    def _bases(self) -> list[int]:
+        """Batches up to which bases were committed, oldest first."""
         names = [n for n in _files(self.spark, f"{self.root}/_base_commits") if n.endswith(".committed")]
-        return max(int(n.split(".")[0]) for n in names) if names else None
+        return sorted(int(n.split(".")[0]) for n in names)
+
+    def _base_days(self, bases: list[int]) -> dict[int, str]:
+        """Where the newest rows of each day are among the bases."""
+        return {int(d.split("=")[1]): f"{self.root}/_base/upto={n}/{d}"
+                for n in bases for d in list_dirs(self.spark, f"{self.root}/_base/upto={n}") if d.startswith("day=")}
+
+    def _read_base(self, bases: list[int], day_from: int | None, days: list[int] | None) -> DataFrame | None:
+        if not self.by_day:
+            return self._read_paths([f"{self.root}/_base/upto={bases[-1]}"], None)
+        paths = [p for day, p in self._base_days(bases).items()
+                 if (day_from is None or day >= day_from) and (days is None or day in days)]
+        # A day's folder is read alone, so its rows come without the day, which ``ts_sec`` tells.
+        return self.spark.read.schema(_EMPTY[self.kind]).parquet(*paths) if paths else None
 
     def _batches_after(self, upto: int | None, through: int | None = None) -> list[str]:
         out = []
@@ -140,15 +155,15 @@ class RollupStore:
             df = self.spark.read.schema(self.schema).parquet(*paths)
         return df.select(*self.columns)
 
-    def read(self, since_sec: int | None = None, through: int | None = None) -> DataFrame:
-        """The folded rollup (of batches up to ``through``), optionally of seconds ``>= since_sec``."""
+    def read(self, since_sec: int | None = None, through: int | None = None, days: list[int] | None = None) -> DataFrame:
+        """The folded rollup (of batches up to ``through``), optionally of seconds ``>= since_sec``.
+
+        ``days`` names all days that the batches after the last base have, where only these are wanted.
+        """
         day_from = None if since_sec is None else since_sec // SECONDS_PER_DAY
-        upto = self._base()
-        parts = []
-        if upto is not None and (through is None or upto <= through):
-            parts.append(self._read_paths([f"{self.root}/_base/upto={upto}"], day_from))
-        else:
-            upto = None
+        bases = [n for n in self._bases() if through is None or n <= through]
+        upto = bases[-1] if bases else None
+        parts = [self._read_base(bases, day_from, days)] if bases else []
         parts.append(self._read_paths(self._batches_after(upto, through), day_from))
         parts = [p for p in parts if p is not None]
         if not parts:
@@ -169,7 +184,11 @@ class RollupStore:
         marker = f"{self.root}/_base_commits/{batch_id:012d}.committed"
         if path_exists(self.spark, marker):
             return
-        self._write(self.read(through=batch_id), f"{self.root}/_base/upto={batch_id}")
+        days = None
+        if self.by_day:
+            fresh = self._batches_after(max(self._bases(), default=None), batch_id)
+            days = sorted({int(d.split("=")[1]) for p in fresh for d in list_dirs(self.spark, p) if d.startswith("day=")})
+        self._write(self.read(through=batch_id, days=days), f"{self.root}/_base/upto={batch_id}")
         write_marker(self.spark, marker, "{}")
 
 
@@ -197,7 +216,7 @@ class HitRollupStream:
         self.kind = kind
         self.publish = publish
         self.publish_every = max(1, publish_every)
-        self.store = RollupStore(spark, f"{self.root}/rollup", kind, compact_every=compact_every)
+        self.store = RollupStore(spark, f"{self.root}/rollup", kind, by_day=kind == PER_SECOND, compact_every=compact_every)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.store.write(partial_rollup(batch, self.kind), batch_id)

@@ -14,37 +14,34 @@ So each micro-batch:
 2. finds ``a_j`` from the stored anchor table (one small row per session);
 3. folds only the rollup rows at or after ``a_j`` (pruned by day), continues the
    chain from ``a_(j-1)``, and relabels those rows;
-4. rewrites only the report partitions holding sessions ``j`` and later
-   (reports are partitioned by ``session_id div SESSIONS_PER_PART``), through a
-   staged, marked publish that a replayed batch redoes from its stage;
-5. stores the new anchor table last, so a batch stopped anywhere before it
-   is simply recomputed from the previous anchors when Spark replays it.
-
-For hits arriving roughly in time order the work per batch is the batch plus
-the open session, not the whole history; a late hit costs the hours since it.
+4. replaces the partitions that hold sessions ``j`` and later, in each report and
+   then in the anchor table.
+
+A partition holds a run of sessions and is named for the first of them. The
+newest session always has a partition of its own, as it is the one that hits
+in time order still change: such a batch writes that session and new ones,
+and no closed session. A late hit rewrites the partitions from its session on.
+Nothing that is written is also read, and anchors come last, so a batch that
+was stopped anywhere is simply run again.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.operators.sessions import SessionChain, SessionState, floor_div, window_seconds
-from logslice.plans.storage import list_dirs, path_exists, write_marker
+from logslice.plans.storage import list_dirs
 from logslice.streaming.rollup import COMPACT_EVERY, PER_SECOND, RollupStore, partial_rollup
 
+#: Most sessions in one partition, so that a late hit has a bounded run to repeat.
 SESSIONS_PER_PART = 512
 
 ReportBuilder = Callable[[DataFrame], DataFrame]
 
 
-def _part(col: F.Column) -> F.Column:
-    return floor_div(col, SESSIONS_PER_PART).cast("long")
-
-
 class SessionReportStream:
     """A hits stream kept as session-keyed report tables, refreshed incrementally.
 
@@ -72,26 +69,20 @@ class SessionReportStream:
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
-    def _anchors_marker(self, batch_id: int) -> str:
-        return f"{self.root}/_anchors/{batch_id:012d}.committed"
-
-    def _latest_anchors(self) -> str | None:
-        names = [n for n in _list_files(self.spark, f"{self.root}/_anchors") if n.endswith(".committed")]
-        if not names:
-            return None
-        batch = int(sorted(names)[-1].split(".")[0])
-        return f"{self.root}/anchors/batch_id={batch:012d}"
+    @property
+    def anchors_path(self) -> str:
+        return f"{self.root}/anchors"
 
     def anchors(self) -> DataFrame | None:
-        path = self._latest_anchors()
-        return None if path is None else self.spark.read.parquet(path)
+        """``session_id, anchor_sec`` of every session so far, or None before any batch."""
+        return self._read(self.anchors_path)
+
+    def _read(self, path: str) -> DataFrame | None:
+        return self.spark.read.parquet(path).drop("_part") if list_dirs(self.spark, path) else None
 
     def report(self, name: str) -> DataFrame | None:
         """The current rows of report ``name`` (with ``session_id``), or None before any batch."""
-        path = self.report_path(name)
-        if not list_dirs(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).drop("_part")
+        return self._read(self.report_path(name))
 
     # ------------------------------------------------------------ hooks
 
@@ -107,65 +98,45 @@ class SessionReportStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.store.write(partial_rollup(self.prepare(batch, batch_id), PER_SECOND), batch_id)
         earliest = self.store.earliest_second(batch_id)
-        if earliest is not None and not path_exists(self.spark, self._anchors_marker(batch_id)):
-            self._refresh(earliest, batch_id)
+        if earliest is not None:
+            self._refresh(earliest)
         self.after_refresh(batch_id)
 
-    def _start_point(self, earliest: int) -> tuple[SessionState | None, int | None, int]:
-        """(state before the first affected session, its first second, its id)."""
+    def _start_point(self, earliest: int, parts: list[int]) -> tuple[SessionState | None, int | None, int]:
+        """The first session to write again, with the state before it and its first second.
+
+        It begins the partition that holds the last session at or before ``earliest``.
+        """
         anchors = self.anchors()
         if anchors is None:
             return None, None, 1
-        row = anchors.where(F.col("anchor_sec") <= earliest).orderBy(F.desc("anchor_sec")).first()
-        if row is None or row["session_id"] <= 1:
+        reached = anchors.where(F.col("anchor_sec") <= earliest).agg(F.max("session_id")).first()[0]
+        first = max((p for p in parts if reached is not None and p <= reached), default=1)
+        if first <= 1:
             return None, None, 1
-        prev = anchors.where(F.col("session_id") == row["session_id"] - 1).first()
-        return SessionState(int(prev["anchor_sec"]), int(prev["session_id"])), int(row["anchor_sec"]), int(
-            row["session_id"])
-
-    def _rollup_since(self, start: int | None) -> DataFrame:
-        return self.store.read(since_sec=start)
-
-    def _refresh(self, earliest: int, batch_id: int) -> None:
-        state, start, first_id = self._start_point(earliest)
-        first_part = first_id // SESSIONS_PER_PART
-        stage = f"{self.root}/_stage/{batch_id:012d}"
-        prepared = f"{stage}/_prepared"
-        if not path_exists(self.spark, prepared):
-            rollup = self._rollup_since(start)
-            chain = SessionChain(rollup, self.w, state)
-            labelled = chain.label(rollup)
-            if state is not None:
-                labelled = labelled.where(F.col("session_id") >= first_id)
-            for name, build in self.reports.items():
-                fresh = build(labelled).withColumn("_part", _part(F.col("session_id")))
-                kept = self._kept_rows(name, first_id, first_part, fresh.columns)
-                rows = fresh if kept is None else kept.unionByName(fresh)
-                rows.write.mode("overwrite").parquet(f"{stage}/{name}")
-            old = self.anchors()
-            new = chain.anchors.where(F.col("session_id") >= first_id)
-            if old is not None and first_id > 1:
-                new = old.where(F.col("session_id") < first_id).unionByName(new)
-            new.write.mode("overwrite").parquet(f"{stage}/anchors")
-            chain.release()
-            write_marker(self.spark, prepared, json.dumps({"first_id": first_id}))
-        for name in self.reports:
-            staged = self.spark.read.parquet(f"{stage}/{name}")
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "_part").parquet(self.report_path(name))
-        self.spark.read.parquet(f"{stage}/anchors").write.mode("overwrite").parquet(
-            f"{self.root}/anchors/batch_id={batch_id:012d}")
-        write_marker(self.spark, self._anchors_marker(batch_id), "{}")
-
-    def _kept_rows(self, name: str, first_id: int, first_part: int, cols: list[str]) -> DataFrame | None:
-        """Rows of the first rewritten partition that belong to unchanged sessions."""
-        path = self.report_path(name)
-        if first_id <= 1 or not list_dirs(self.spark, path):
-            return None
-        old = self.spark.read.parquet(path).where(
-            (F.col("_part") == first_part) & (F.col("session_id") < first_id)
-        )
-        return old.select(*cols)
+        seconds = dict(anchors.where(F.col("session_id").isin(first - 1, first)).collect())
+        return SessionState(seconds[first - 1], first - 1), seconds[first], first
+
+    def _refresh(self, earliest: int) -> None:
+        parts = sorted(int(d.split("=")[1]) for d in list_dirs(self.spark, self.anchors_path) if "=" in d)
+        state, start, first = self._start_point(earliest, parts)
+        rollup = self.store.read(since_sec=start)
+        chain = SessionChain(rollup, self.w, state)
+        labelled = chain.label(rollup)
+        # Sessions never get fewer, so every partition from the first on gets rows and is replaced.
+        begins = F.lit(sorted({first, *(p for p in parts if p > first), chain.count}))
+        for name, build in self.reports.items():
+            self._replace(build(labelled), begins, self.report_path(name))
+        self._replace(chain.anchors.where(F.col("session_id") >= first), begins, self.anchors_path)
+        chain.release()
+
+    def _replace(self, rows: DataFrame, begins: F.Column, path: str) -> None:
+        """Write rows of sessions in place of the partitions that they belong to."""
+        session = F.col("session_id")
+        begin = F.array_max(F.filter(begins, lambda b: b <= session)).cast("long")
+        part = begin + floor_div(session - begin, SESSIONS_PER_PART).cast("long") * SESSIONS_PER_PART
+        rows = rows.withColumn("_part", part).hint("rebalance", F.col("_part"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(path)
 
     def run(self, hits_stream: DataFrame, checkpoint: str, available_now: bool = True,
             processing_time: str | None = None):
@@ -179,12 +150,3 @@ class SessionReportStream:
         if available_now:
             query.awaitTermination()
         return query
-
-
-def _list_files(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())

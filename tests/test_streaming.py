@@ -65,32 +65,60 @@ def test_stream_reports_equal_batch_after_restart(spark, tmp_dir):
     assert bag(got.collect()) == bag(M.hits_per_session_ip(S.sessionize(hits, 5)).collect())
 
 
-@pytest.mark.parametrize("stop_at", ["_prepared", ".committed"])
-def test_stream_survives_a_stop_inside_a_batch(spark, tmp_dir, monkeypatch, stop_at):
+@pytest.mark.parametrize("stop_before", ["reports/result", "anchors", "end"])
+def test_stream_survives_a_stop_inside_a_batch(spark, tmp_dir, monkeypatch, stop_before):
     rows = made_up_hits(seed=8)
     src = f"{tmp_dir}/src"
     land_chunks(src, rows, 4)
-    original = session_stream.write_marker
-    failed = []
+    original = session_stream.SessionReportStream._replace
+    anchors_written, failed = [], []
 
-    def flaky(spark_, path, text):
-        # Stop batch 2 either after its reports were staged or after they were published.
-        if "000000000002" in path and path.endswith(stop_at) and not failed:
+    def flaky(self, rows_, begins, path):
+        # Stop the third batch before its report is written, before its anchors are, or after both.
+        third = len(anchors_written) == 2 and not failed
+        if third and path.endswith(stop_before):
             failed.append(path)
             raise RuntimeError("stopped in the middle of a batch")
-        original(spark_, path, text)
-
-    monkeypatch.setattr(session_stream, "write_marker", flaky)
+        original(self, rows_, begins, path)
+        if path.endswith("anchors"):
+            anchors_written.append(path)
+            if third and stop_before == "end":
+                failed.append(path)
+                raise RuntimeError("stopped at the end of a batch")
+
+    monkeypatch.setattr(session_stream.SessionReportStream, "_replace", flaky)
     with pytest.raises(Exception):
         SJ.stream_sessionize(spark, hit_stream(spark, src), f"{tmp_dir}/job")
     assert failed
-    monkeypatch.setattr(session_stream, "write_marker", original)
     got = SJ.stream_sessionize(spark, hit_stream(spark, src), f"{tmp_dir}/job")
     hits = M.usable_hits(spark.createDataFrame(rows, HIT_SCHEMA))
     want = S.sessionize(hits, 5).select("ip", "ts_sec", "url", "session_id", "session", "anchor_sec")
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_batches_in_time_order_write_only_open_and_new_sessions(spark, tmp_dir):
+    # Sessions of five minutes; the second batch goes on within the last session of the first.
+    rows = [("10.0.0.1", 1_700_000_000 + 200 * i, f"/{i % 3}") for i in range(40)]
+    src = f"{tmp_dir}/src"
+
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for top in ("reports", "anchors")
+                for d, _, names in os.walk(f"{tmp_dir}/job/{top}") for f in names if f.endswith(".parquet")}
+
+    land_chunks(src, rows[:19], 1)
+    first = SJ.stream_hits_per_session_ip(spark, hit_stream(spark, src), f"{tmp_dir}/job").count()
+    before = files()
+    land_chunks(src, rows[19:], 1, first=1)
+    got = SJ.stream_hits_per_session_ip(spark, hit_stream(spark, src), f"{tmp_dir}/job")
+    after = files()
+    hits = spark.createDataFrame(rows, HIT_SCHEMA)
+    assert bag(got.collect()) == bag(M.hits_per_session_ip(S.sessionize(hits, 5)).collect())
+    gone = {f.split("_part=")[1].split("/")[0] for f in before if after.get(f) != before[f]}
+    assert gone == {str(first)}
+    new = spark.read.parquet(*(f for f in after if f not in before and "/reports/" in f))
+    assert new.selectExpr("min(session_id)").first()[0] == first
+
+
 def test_late_hits_renumber_later_sessions(spark, tmp_dir):
     # In-order hits first, then a late hit that opens a new session early on.
     early = [("10.0.0.1", 1_700_000_000 + 400 * i, "/a") for i in range(20)]
@@ -201,3 +229,20 @@ def test_compaction_and_empty_batches(spark, tmp_dir, monkeypatch):
     hits = M.usable_hits(spark.createDataFrame(rows, HIT_SCHEMA))
     got = job.report("result").select("session", "ip", "hits")
     assert bag(got.collect()) == bag(M.hits_per_session_ip(S.sessionize(hits, 5)).collect())
+
+
+def test_compaction_writes_only_days_with_new_rows(spark, tmp_dir):
+    from logslice.streaming.rollup import PER_SECOND, RollupStore, partial_rollup
+
+    store = RollupStore(spark, f"{tmp_dir}/rollup", PER_SECOND, by_day=True, compact_every=2)
+    days = [[0, 1], [1], [2], [2, 4], [4], [5, 1]]
+    rows = [[("10.0.0.1", 86_400 * d + i, "/a") for d in batch for i in (5, 5, batch_id)] for batch_id, batch in enumerate(days)]
+    for batch_id, batch in enumerate(rows):
+        store.write(partial_rollup(spark.createDataFrame(batch, HIT_SCHEMA), PER_SECOND), batch_id)
+    # Bases follow batches 2 and 4; batch 5 is still apart.
+    assert sorted(os.listdir(f"{tmp_dir}/rollup/_base")) == ["upto=2", "upto=4"]
+    assert [d for d in sorted(os.listdir(f"{tmp_dir}/rollup/_base/upto=4")) if d.startswith("day=")] == ["day=2", "day=4"]
+    everything = spark.createDataFrame([r for batch in rows for r in batch], HIT_SCHEMA)
+    assert bag(store.read().collect()) == bag(partial_rollup(everything, PER_SECOND).collect())
+    late = partial_rollup(everything.where("ts_sec >= 2 * 86400 + 3"), PER_SECOND)
+    assert bag(store.read(since_sec=2 * 86_400 + 3).collect()) == bag(late.collect())
