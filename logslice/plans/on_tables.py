@@ -361,3 +361,9 @@ def engagement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     result, _ = forecast(web_hits(spark, tables_dir))
     return result
+
+
+def next_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logslice.ml.suggestions import next_pages as suggest
+
+    return suggest(web_hits(spark, tables_dir))

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from logslice.ml.bots import bot_client_classifier, review_labels
 from logslice.ml.clusters import client_behaviour_clusters
 from logslice.ml.forecast import engagement_forecast
+from logslice.ml.suggestions import next_pages, numbered
 from logslice.operators import ingest as I
 from logslice.operators import metrics as M
 
@@ -72,3 +75,38 @@ def test_forecast_beats_or_matches_last_value(spark, sf001):
     last = hits.agg(F.date_from_unix_date(F.floor(F.max("ts_sec") / 86_400).cast("int"))).first()[0]
     assert {(r[0] - last).days for r in result.select("forecast_day").distinct().collect()} == {1}
     assert result.count() == hits.select("ip").distinct().count()
+
+
+def test_suggestions_follow_taste_better_than_popularity(spark):
+    # Made-up clients of two tastes. Each is shown all but two pages of its kind, which are held out.
+    rows, held_out, seen = [], set(), {}
+    for c in range(60):
+        kind = "tea" if c % 3 == 0 else "coffee"
+        for p in range(12):
+            if p in (c % 12, (c + 5) % 12):
+                held_out.add((f"10.0.0.{c}", f"/{kind}/{p}"))
+            else:
+                rows.append((f"10.0.0.{c}", 1_700_000_000 + p, f"/{kind}/{p}?from={c}"))
+                seen.setdefault(f"10.0.0.{c}", set()).add(f"/{kind}/{p}")
+    rows += [(None, 1, "/tea/1"), ("10.0.0.1", 2, None)]
+    hits = spark.createDataFrame(rows, "ip string, ts_sec long, url string")
+    got = next_pages(hits, k=2, factors=4).collect()
+    assert len(got) == 120 and all(r.page not in seen[r.ip] for r in got)
+    visits = Counter(p for pages in seen.values() for p in pages)
+    popular = {(ip, p) for ip, pages in seen.items() for p in sorted(visits.keys() - pages, key=lambda p: (-visits[p], p))[:2]}
+    found = len(held_out & {(r.ip, r.page) for r in got})
+    assert found >= 110 and found > len(held_out & popular)
+
+
+def test_suggestions_leave_out_all_seen_pages_of_busy_clients(spark):
+    # One client has seen all 90 made-up pages but three, others a few; no hits give no suggestions.
+    rows = [("10.0.0.1", p, f"/{p}") for p in range(87)] + [(f"10.0.1.{c}", 0, f"/{p}") for c in range(30) for p in (c, 3 * c + 2, 89 - c)]
+    hits = spark.createDataFrame(rows, "ip string, ts_sec long, url string")
+    got = [(r["rank"], r["page"]) for r in next_pages(hits, k=5).where("ip = '10.0.0.1'").collect()]
+    assert sorted(r for r, _ in got) == [1, 2, 3] and {p for _, p in got} == {"/87", "/88", "/89"}
+    assert next_pages(hits.limit(0)).collect() == []
+
+
+def test_numbers_are_consecutive_over_partitions(spark):
+    got = numbered(spark.range(1000).selectExpr("id % 300 as v").repartition(7), "number").collect()
+    assert sorted(r["number"] for r in got) == list(range(300)) and len({r["v"] for r in got}) == 300
