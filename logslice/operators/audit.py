@@ -25,29 +25,22 @@ def ingest_audit_per_file(log_lines: DataFrame, log_files: DataFrame) -> DataFra
     """Per delivered object: lines, valid, invalid, late, and the valid time range.
 
     ``late`` counts valid lines timed before the object's window start in the
-    manifest (null when the object is not listed). Lines are aggregated per
-    (object, second) first, so the join with the manifest sees at most one
-    row per object and second rather than one per line.
+    manifest (null when the object is not listed). Lines meet the manifest
+    without their text and are then aggregated by object alone.
     """
     parsed = parse_lines(log_lines, keep=("file_key",)).select(
         "file_key", "ts_sec", F.col("reason").isNull().alias("ok")
     )
-    per_sec = parsed.groupBy("file_key", "ts_sec").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("ok"), 1)).alias("n_valid"),
-    )
     manifest = distinct_objects(log_files).select(
         "file_key", F.unix_seconds(F.col("window_start")).alias("window_start_sec")
     )
-    joined = per_sec.join(manifest, "file_key", "left")
-    return joined.groupBy("file_key").agg(
-        F.sum("n").cast("long").alias("lines"),
-        F.sum("n_valid").cast("long").alias("valid"),
-        (F.sum("n") - F.sum("n_valid")).cast("long").alias("invalid"),
+    return parsed.join(manifest, "file_key", "left").groupBy("file_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("ok").alias("valid"),
+        F.count_if(~F.col("ok")).alias("invalid"),
         F.when(
-            F.max(F.col("window_start_sec").isNotNull().cast("int")) == 1,
-            F.coalesce(F.sum(F.when(F.col("ts_sec") < F.col("window_start_sec"), F.col("n_valid"))), F.lit(0)),
-        ).cast("long").alias("late"),
+            F.max("window_start_sec").isNotNull(), F.count_if(F.col("ok") & (F.col("ts_sec") < F.col("window_start_sec")))
+        ).alias("late"),
         F.min("ts_sec").alias("min_ts_sec"),
         F.max("ts_sec").alias("max_ts_sec"),
     )
@@ -95,22 +88,17 @@ def deduplicated_hits(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     from the manifest are kept under their own key. Output:
     ``file_key, line_no, ip, ts_sec, url``.
     """
-    objects = distinct_objects(log_files).select(
-        "file_key", "lb_name", "node_ip", "window_start", "delivered_at"
-    )
-    lines = log_lines.select("file_key", "line_no", "value").dropDuplicates(["file_key", "line_no"])
-    keyed = lines.join(objects, "file_key", "left").withColumn(
-        "_window", F.when(F.col("lb_name").isNotNull(),
-                          F.struct("lb_name", "node_ip", "window_start")).otherwise(F.struct(
-                              F.col("file_key").alias("lb_name"), F.lit(None).cast("string").alias("node_ip"),
-                              F.lit(None).cast(objects.schema["window_start"].dataType).alias("window_start")))
-    )
-    first = keyed.groupBy("_window", "line_no", "value").agg(
-        F.min(F.struct(F.col("delivered_at"), F.col("file_key"))).alias("_first")
+    objects = distinct_objects(log_files)
+    window = ["lb_name", "node_ip", "window_start"]
+    groups = objects.groupBy(*window).agg(F.min("file_key").alias("_group"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    redelivered = objects.join(groups, window).select("file_key", "delivered_at", "_group")
+    hits = parse_lines(log_lines, keep=("file_key", "line_no", "value")).where("reason is null")
+    # Only lines of redelivered objects are told apart by their text, so only theirs is shuffled.
+    keyed = hits.join(redelivered, "file_key", "left").withColumn("_text", F.when(F.col("_group").isNotNull(), F.col("value")))
+    first = keyed.groupBy(F.coalesce("_group", "file_key").alias("_object"), "line_no", "_text").agg(
+        F.min(F.struct("delivered_at", "file_key", "ip", "ts_sec", "url")).alias("_first")
     )
-    kept = first.select(F.col("_first.file_key").alias("file_key"), "line_no", "value")
-    parsed = parse_lines(kept, keep=("file_key", "line_no"))
-    return parsed.where(F.col("reason").isNull()).select("file_key", "line_no", "ip", "ts_sec", "url")
+    return first.select("_first.file_key", "line_no", "_first.ip", "_first.ts_sec", "_first.url")
 
 
 def reconcile_session_hits(hits: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -110,24 +110,20 @@ def avg_session_span_per_ip(sessions: DataFrame) -> DataFrame:
 def session_summary(sessions: DataFrame) -> DataFrame:
     """One row per session: bounds, hits, distinct clients and distinct URLs.
 
-    The two distinct counts are computed as two separate two-level
-    aggregations and joined on the (small) session key, instead of one
-    aggregate with two DISTINCTs, which would expand every hit once per
-    distinct column.
+    Hits are first counted by session, client and URL, so they are read and
+    shuffled once, and the two distinct counts work on those fewer rows.
     """
-    per_client = sessions.groupBy("session_id", "ip").agg(
-        F.min("anchor_sec").alias("anchor_sec"),
-        F.max("ts_sec").alias("last_sec"),
-        F.count(F.lit(1)).alias("hits"),
+    counts = sessions.groupBy("session_id", "ip", "url").agg(
+        F.min("anchor_sec").alias("anchor_sec"), F.max("ts_sec").alias("last_sec"), F.count(F.lit(1)).alias("hits")
     )
-    base = per_client.groupBy("session_id").agg(
+    summary = counts.groupBy("session_id").agg(
         F.min("anchor_sec").alias("anchor_sec"),
         F.max("last_sec").alias("last_sec"),
         F.sum("hits").alias("hits"),
-        F.count(F.lit(1)).alias("clients"),
+        F.count_distinct("ip").alias("clients"),
+        F.count_distinct("url").alias("unique_urls"),
     )
-    urls = sessions.groupBy("session_id").agg(F.count_distinct("url").alias("unique_urls"))
-    return _with_session_text(base.join(urls, "session_id")).select(
+    return _with_session_text(summary).select(
         "session_id", "session", "anchor_sec", "last_sec", "hits", "clients", "unique_urls"
     )
 
@@ -214,14 +210,16 @@ def most_engaged_ips(hits: DataFrame, k: int = 10) -> DataFrame:
 def engaged_clients_with_top_url(hits: DataFrame, k: int = 10) -> DataFrame:
     """The k most engaged clients, each with its most-hit URL and that URL's hits.
 
-    The top-k is taken first, so only k client keys are looked up in the
-    per-client favourite-URL aggregate (a broadcast semi-join of k rows).
+    Time and favourite URL follow from one aggregate by client and URL, so the hits are read once.
     """
-    top = most_engaged_ips(hits, k)
-    counts = hits.join(F.broadcast(top.select("ip")), "ip", "left_semi")
-    fav = top_url_per_ip(counts)
-    return top.join(fav, "ip", "left").select(
-        "rank", "ip", "avg_time_sec", F.col("url").alias("top_url"), F.col("hits").alias("top_url_hits")
+    per_url = hits.groupBy("ip", "url").agg(
+        F.count(F.lit(1)).alias("hits"), (F.max("ts_sec") - F.min("ts_sec")).alias("span_sec")
+    )
+    per_ip = per_url.groupBy("ip").agg(
+        F.expr("sum(span_sec) div count(1)").alias("avg_time_sec"), _most_hits_then_smallest_url().alias("b")
+    )
+    return rank_top(per_ip, "avg_time_sec", k).select(
+        "rank", "ip", "avg_time_sec", F.col("b.url").alias("top_url"), (-F.col("b.neg_hits")).alias("top_url_hits")
     ).orderBy("rank")
 
 
