@@ -67,6 +67,24 @@ def text_blocks(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Texts]:
         row = last
 
 
+def characters(texts: Texts) -> Texts:
+    """The same rows with one number for each character instead of each byte; ASCII keeps its numbers.
+
+    The bytes of a longer character are packed into its number.
+    """
+    data = texts.data
+    if not len(data) or data.max() < 0x80:
+        return texts
+    begins = np.concatenate([(data & 0xC0) != 0x80, np.ones(3, bool)])
+    at = np.flatnonzero(begins[:-3])
+    out = data[at].astype(np.uint32)
+    long = np.flatnonzero(out >= 0xC0)
+    for j in (1, 2, 3):
+        long = long[~begins[at[long] + j]]
+        out[long] |= data[at[long] + j].astype(np.uint32) << np.uint32(8 * j)
+    return Texts(texts.first, out, np.concatenate([[0], np.cumsum(begins[:-3])])[texts.offsets])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     values = values ^ (values >> np.uint64(32))

@@ -84,8 +84,8 @@ def test_edit_distance_in_a_band():
             row = new
         return row[-1]
 
-    left = [bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(1500)]
-    right = [bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(1500)]
+    left = ["".join(rng.choices("aé", k=rng.randint(0, 9))) for _ in range(1500)]
+    right = ["".join(rng.choices("aé", k=rng.randint(0, 9))) for _ in range(1500)]
     true = np.array([distance(a, b) for a, b in zip(left, right)])
     for most in (1, 2, 4):
         assert (within_edits(left, right, most) == (true <= most)).all()
@@ -98,6 +98,42 @@ def test_lines_one_edit_apart_form_classes(spark):
     assert all(got[i, 0] == (0, 0) for i in range(1, 150)) and (0, 0) not in got
 
 
+def test_lines_equal_all_pairs_within_one_character(spark):
+    # Made-up lines in letters of one to four bytes, with up to two random edits each.
+    rng = random.Random(5)
+    letters = "abcdeéüжщ語😀 "
+    bases = ["".join(rng.choices(letters, k=n)) for n in (30, 31, 32, 45, 60, 61)]
+    lines = []
+    for _ in range(240):
+        line = list(rng.choice(bases))
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randint(0, 1)] = rng.choice(["", *letters])
+        lines.append("".join(line))
+
+    def one_edit(a, b):
+        a, b = sorted((a, b), key=len)
+        return a == b or min(len(a), len(b)) >= 30 and (
+            len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+            or len(a) + 1 == len(b) and any(b[:i] + b[i + 1 :] == a for i in range(len(b))))
+
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if group[i] != group[j] and one_edit(lines[i], lines[j]):
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    got = {r.doc_id: r.first_key for r in repeated_lines(table(spark, lines)).collect()}
+    assert got == {i: g for i, g in enumerate(group) if g != i}
+
+
+def test_very_long_lines_are_compared_at_once():
+    # Made-up lines of ten million characters with one change, two far apart, and one left out.
+    line = "0123456789" * 1_000_000
+    changed = line[:5_000_000] + "x" + line[5_000_001:]
+    assert within_edits([line] * 3, [changed, "x" + changed[1:], line[:7] + line[8:]]).tolist() == [True, False, True]
+
+
 def test_short_lines_repeat_exactly(spark):
     texts = ["All rights reserved.\nOne\n\n ", "Two\nAll rights reserved.\n\n ", "All rights reserved!\nTwo"]
     got = {(r.doc_id, r.line): (r.first_key, r.first_line) for r in repeated_lines(table(spark, texts)).collect()}
