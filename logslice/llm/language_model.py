@@ -1,19 +1,22 @@
-"""An interpolated modified Kneser-Ney bigram model, counted by Spark and read as sorted hash arrays.
-
-Tasks count the words and pairs of words of their texts and send them packed,
-one row for each shard of the hash space, so the shuffle carries nine bytes
-for a different pair. Each shard is merged by one task and stored in the
+"""An interpolated modified Kneser-Ney model of word triples, counted by Spark and read as sorted hash arrays.
+
+First the words are counted, by the 64-bit hash of each, and numbered. Then
+tasks count the triples of their texts and send them packed, one row for each
+shard, so that most triples take a few bytes in the shuffle. A shard holds
+whole contexts (two words) and is merged as its rows arrive. What it finds
+about pairs goes on to shards of pairs, and from there to shards of words, so
+no task holds all that follows a frequent word. Every shard is stored in the
 shared folder as sorted arrays. To score a text, workers map these files into
-memory and look its pairs up, so no worker loads the model as a whole.
+memory and look its triples up, so no worker loads the model as a whole.
 
-A word is the start of its 64-bit hash within a pair, and the whole hash
-elsewhere. The model grows with the corpus: nothing is pruned.
+The model grows with the corpus: nothing is pruned. It takes up to four
+billion different words.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,29 +25,35 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logslice.llm.components import settled
-from logslice.llm.words import LOWER, NOT_SPACE, SpanHasher, Texts, find_words, text_blocks
+from logslice.llm.words import LOWER, MULTIPLIER, NOT_SPACE, SpanHasher, Texts, find_words, mix, text_blocks
 from logslice.plans.storage import checkpoint_dir
 
-#: Hashes of the marks before the first word of a text and after its last.
-START, END = np.uint64(0x5A17A90D3C21F00D), np.uint64(0xE2D0FF1A77B4C3A5)
+#: Hash of the mark after the last word of a text.
+END = np.uint64(0xE2D0FF1A77B4C3A5)
+#: Numbers of the mark before the first word and of a word that was not counted; counted words have those between.
+START, UNKNOWN = 0, 0xFFFFFFFF
 #: Text that one shard stands for, about.
 SHARD_BYTES = 32 << 20
+#: Rows gathered before equal ones are added up.
+FOLD = 1 << 21
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
 
 class Model(NamedTuple):
-    """Where the arrays are, and the sums and discounts of the whole corpus."""
+    """Where the arrays are, the number of each shard's first word, and sums and discounts of the whole corpus.
+
+    Discounts are those of triples, of pairs and of single words.
+    """
 
     folder: str
     shards: int
+    first_ids: np.ndarray
     n_tokens: int
     n_words: int
-    n_pairs: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    word_backoff: float
+    n_pairs: int = 0
+    discounts: tuple[tuple[float, float, float], ...] = ()
+    word_backoff: float = 0.0
 
 
 def token_hashes(texts: Texts, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -57,62 +66,122 @@ def token_hashes(texts: Texts, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarr
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
-def pairs_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each token with the one before it, as one number."""
-    before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
+def contexts_of(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The numbers of the two tokens before each one, as one number."""
+    before = np.concatenate([[START], ids[:-1]]).astype(np.uint64)
     before[bounds[:-1]] = START
-    return (before & ~_LOW) | (tokens >> _HALF)
+    earlier = np.concatenate([[START], before[:-1]]).astype(np.uint64)
+    earlier[bounds[:-1]] = START
+    return (earlier << _HALF) | before
+
+
+def triple_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts) + words)
+
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> _HALF) * np.uint64(shards)) >> _HALF
+
+
+def _added_up(columns: list[np.ndarray], keys: int) -> list[np.ndarray]:
+    """Rows sorted by their first ``keys`` columns; those with equal keys become one with the sums of the others."""
+    if not len(columns[0]):
+        return columns
+    order = np.lexsort(columns[:keys][::-1])
+    columns = [c[order] for c in columns]
+    first = np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns[:keys]], axis=0)]))
+    return [c[first] for c in columns[:keys]] + [np.add.reduceat(c, first) for c in columns[keys:]]
+
+
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of 64-bit numbers, the first one sorted, in few bytes."""
+    steps = [np.diff(columns[0], prepend=np.uint64(0)), *columns[1:]]
+    planes = b"".join(c.astype(np.uint64).view(np.uint8).reshape(len(c), 8).T.tobytes() for c in steps)
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
 
+def _unpacked(data: bytes, width: int) -> list[np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    columns = [np.ascontiguousarray(c.T).view(np.uint64).ravel() for c in planes.reshape(width, 8, -1)]
+    return [np.cumsum(columns[0], dtype=np.uint64), *columns[1:]]
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> _HALF) * np.uint64(shards)) >> _HALF
 
+_ROWS = "kind string, shard int, data binary"
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
+def _batch(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    kinds = pa.string(), pa.int32(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["kind", "shard", "data"])
 
-def _packed(kind: str, keys: np.ndarray, counts: np.ndarray, shards: int):
-    """Rows of (kind, shard, keys, counts) from sorted keys; a count over 255 is split among equal keys."""
-    often = counts // 255
-    keys = np.concatenate([keys, np.repeat(keys, often)])
-    counts = np.concatenate([counts - 255 * often, np.full(int(often.sum()), 255)]).astype(np.uint8)
-    shard = _shard_of(keys, shards)
+
+def _dealt(columns: list[np.ndarray], hashes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One packed row for each shard that gets any of the rows, which keep their order."""
+    shard = _shard_of(hashes, shards)
     order = np.argsort(shard, kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-    for i in range(shards):
-        part = order[bounds[i] : bounds[i + 1]]
-        if len(part):
-            yield kind, i, keys[part].tobytes(), counts[part].tobytes()
+    parts = ((i, order[bounds[i] : bounds[i + 1]]) for i in np.flatnonzero(np.diff(bounds)).tolist())
+    return _batch([("counts", i, _packed([c[part] for c in columns])) for i, part in parts])
+
+
+class Gathered:
+    """Counted rows, added up whenever many have come together."""
+
+    def __init__(self, width: int, keys: int) -> None:
+        self.keys, self.limit = keys, FOLD
+        self.parts = [[np.empty(0, np.uint64)] * width]
+        self.size = 0
+
+    def add(self, columns: list[np.ndarray]) -> None:
+        self.parts.append(columns)
+        self.size += len(columns[0])
+        if self.size > self.limit:
+            self.limit = FOLD + 2 * len(self.total()[0])
+
+    def total(self) -> list[np.ndarray]:
+        if len(self.parts) > 1:
+            self.parts = [_added_up([np.concatenate(c) for c in zip(*self.parts)], self.keys)]
+            self.size = len(self.parts[0][0])
+        return self.parts[0]
 
 
-_PACKED = "kind string, shard int, keys binary, counts binary"
-_NAMES = ["kind", "shard", "keys", "counts"]
+def _received(batches: Iterator[pa.RecordBatch], width: int, keys: int) -> tuple[int, list[np.ndarray], list[tuple]]:
+    """The number of a shard, its counts, and the rows of sums that only pass through."""
+    rows, sums, shard = Gathered(width, keys), [], 0
+    for batch in batches:
+        for kind, shard, data in zip(*(c.to_pylist() for c in batch.columns)):
+            if kind == "counts":
+                rows.add(_unpacked(data, width))
+            elif kind == "sums":
+                sums.append((kind, shard, data))
+    return shard, rows.total(), sums
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = pa.string(), pa.int32(), pa.binary(), pa.binary()
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], _NAMES)
+def _sums(level: int, counts: np.ndarray) -> bytes:
+    """How many entries of a level have counts of one to four, and how many there are."""
+    out = np.zeros((3, 5), np.int64)
+    out[level] = [*(np.count_nonzero(counts == i) for i in (1, 2, 3, 4)), np.count_nonzero(counts)]
+    return out.tobytes()
 
 
-def _unpacked(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = [(k, c) for name, k, c in zip(*(table[x].to_pylist() for x in ("kind", "keys", "counts"))) if name == kind]
-    return _summed(
-        np.frombuffer(b"".join(k for k, _ in rows), np.uint64), np.frombuffer(b"".join(c for _, c in rows), np.uint8)
-    )
+def _followers(counts: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """For each context, which begins at ``first``: its total, and how many followers have counts of one, two and more."""
+    if not len(first):
+        return [np.empty(0, np.uint64)] * 4
+    return [np.add.reduceat(c.astype(np.uint64), first) for c in (counts, counts == 1, counts == 2, counts > 2)]
 
 
 def _write(folder: str, name: str, arrays: list[np.ndarray]) -> None:
-    """Store arrays of 8-byte values; a task that runs again stores the same."""
+    """Store arrays of whole numbers, all but the first in as few bytes as they need.
+
+    A task that runs again stores the same.
+    """
     store, path = fs.FileSystem.from_uri(folder)
     own = f"{path}/.{name}-{uuid.uuid4().hex}"
+    arrays = [arrays[0], *(a.astype(np.min_scalar_type(int(a.max(initial=0)))) for a in arrays[1:])]
     with store.open_output_stream(own) as out:
-        out.write(np.array([len(a) for a in arrays], np.int64).tobytes())
+        out.write(np.array([(a.itemsize, len(a)) for a in arrays], np.int64).tobytes())
         for a in arrays:
-            out.write(a.tobytes())
+            out.write(a.tobytes() + bytes(-a.nbytes % 8))
     store.move(own, f"{path}/{name}")
 
 
@@ -120,7 +189,7 @@ def _read(folder: str, name: str, columns: int) -> list[np.ndarray]:
     """The arrays of a file, mapped into memory; a file in a remote store is fetched once for each task."""
     store, path = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
-        data = np.memmap(f"{path}/{name}", np.uint64, "r")
+        data = np.memmap(f"{path}/{name}", np.uint8, "r")
     else:
         import tempfile
 
@@ -128,9 +197,48 @@ def _read(folder: str, name: str, columns: int) -> list[np.ndarray]:
             while block := source.read(1 << 24):
                 copy.write(block)
             copy.flush()
-            data = np.memmap(copy, np.uint64, "r")
-    ends = np.cumsum(data[:columns].astype(np.int64)) + columns
-    return [data[a:b] for a, b in zip([columns, *ends[:-1]], ends)]
+            data = np.memmap(copy, np.uint8, "r")
+    arrays, at = [], 16 * columns
+    for size, length in data[:at].view(np.int64).reshape(columns, 2).tolist():
+        arrays.append(data[at : at + size * length].view(f"u{size}"))
+        at += size * length + -size * length % 8
+    return arrays
+
+
+class Files:
+    """The stored arrays of a model, each file mapped when first needed."""
+
+    def __init__(self, model: Model) -> None:
+        self.model, self.files = model, {}
+
+    def find(self, name: str, columns: int, keys: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each shard: its number, which of the sorted keys it holds, where they stand, and its arrays."""
+        shard = _shard_of(hashes, self.model.shards)
+        order = np.argsort(shard, kind="stable")
+        bounds = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
+        for i in np.flatnonzero(np.diff(bounds)).tolist():
+            if (name, i) not in self.files:
+                self.files[name, i] = _read(self.model.folder, f"{name}-{i}", columns)
+            stored, part = self.files[name, i], order[bounds[i] : bounds[i + 1]]
+            if len(stored[0]):
+                at = np.minimum(np.searchsorted(stored[0], keys[part]), len(stored[0]) - 1)
+                same = stored[0][at] == keys[part]
+                yield i, part[same], at[same], stored
+
+    def values(self, name: str, columns: int, keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """A row for each column but the first, with 0 where a key is not stored."""
+        out = np.zeros((columns - 1, len(keys)))
+        for _, part, at, stored in self.find(name, columns, keys, hashes):
+            for row, column in zip(out, stored[1:]):
+                row[part] = column[at]
+        return out
+
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and counts of words, given their sorted hashes."""
+        ids, counts = np.full(len(hashes), UNKNOWN, np.uint64), np.zeros(len(hashes))
+        for i, part, at, stored in self.find("words", 2, hashes, hashes):
+            ids[part], counts[part] = self.model.first_ids[i] + at, stored[1][at]
+        return ids, counts
 
 
 def discounts(counts: np.ndarray) -> tuple[float, float, float]:
@@ -151,105 +259,136 @@ def train_model(docs: DataFrame, text: str = "text") -> Model:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
-    def count(batches):
-        hasher = SpanHasher()
+    def count_words(batches):
+        hasher, words = SpanHasher(), Gathered(2, 1)
         for batch in batches:
-            words, pairs = [], []
             for texts in text_blocks(batch.column(0)):
-                tokens, bounds = token_hashes(texts, hasher)
-                words.append(np.unique(tokens, return_counts=True))
-                pairs.append(np.unique(pairs_of(tokens, bounds), return_counts=True))
-            for kind, parts in (("word", words), ("pair", pairs)):
-                if parts:
-                    yield _batch(list(_packed(kind, *_summed(*(np.concatenate(x) for x in zip(*parts))), shards)))
-
-    def merge(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        words, word_counts = _unpacked(table, "word")
-        pairs, pair_counts = _unpacked(table, "pair")
-        context, first, kinds = np.unique(pairs >> _HALF, return_index=True, return_counts=True)
-        total = np.add.reduceat(pair_counts, first) if len(first) else pair_counts
-        of = np.repeat(np.arange(len(first)), kinds)
-        by_count = [np.bincount(of[pair_counts == i], minlength=len(first)) for i in (1, 2)]
-        _write(folder, f"words-{shard}", [words, word_counts])
-        _write(folder, f"pairs-{shard}", [pairs, pair_counts])
-        _write(folder, f"contexts-{shard}", [context, total, *by_count, kinds - by_count[0] - by_count[1]])
-        sums = [len(words), word_counts.sum(), len(pairs), *(np.count_nonzero(pair_counts == i) for i in (1, 2, 3, 4))]
-        followed = np.unique((pairs & _LOW) << _HALF, return_counts=True)
-        rows = [("sums", shard, np.array(sums, np.int64).tobytes(), b""), *_packed("before", *followed, shards)]
-        return pa.Table.from_batches([_batch(rows)])
-
-    def merge_before(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        words, counts = _unpacked(table, "before")
-        _write(folder, f"before-{shard}", [words >> _HALF, counts])
-        sums = [np.count_nonzero(counts == i) for i in (1, 2, 3, 4)] + [np.count_nonzero(counts > 2)]
-        return pa.Table.from_batches([_batch([("sums", shard, np.array(sums, np.int64).tobytes(), b"")])])
+                found, counts = np.unique(token_hashes(texts, hasher)[0], return_counts=True)
+                words.add([found, counts.astype(np.uint64)])
+        words = words.total()
+        yield _dealt(words, words[0], shards)
+
+    def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, (words, counts), _ = _received(batches, 2, 1)
+        _write(folder, f"words-{shard}", [words, counts])
+        yield _batch([("sums", shard, np.array([len(words), counts.sum()], np.int64).tobytes())])
 
     # Every shard gets a row, so that every file exists.
-    empty = spark.range(shards).select(F.lit("none").alias("kind"), F.col("id").cast("int").alias("shard"),
-                                       F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
-    counted = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(count, _PACKED)
-    merged = settled(counted.unionAll(empty).groupBy("shard").applyInArrow(merge, _PACKED))
-    before = merged.where("kind = 'before'").unionAll(empty).groupBy("shard").applyInArrow(merge_before, _PACKED)
+    empty = spark.range(shards).select(F.lit("none").alias("kind"), F.col("id").cast("int").alias("shard"), F.lit(b"").alias("data"))
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+    def merged(rows: DataFrame, merge) -> DataFrame:
+        return rows.unionAll(empty).groupBy("shard").applyInArrow(merge, _ROWS)
+
+    by_shard = merged(texts.mapInArrow(count_words, _ROWS), merge_words).orderBy("shard").collect()  # a small row for each shard
+    sizes = np.array([np.frombuffer(bytes(r["data"]), np.int64) for r in by_shard])
+    n_words, n_tokens = sizes.sum(axis=0).tolist()
+    if n_words >= UNKNOWN - 1:
+        raise ValueError(f"{n_words} different words are more than the model can number")
+    first_ids = (1 + np.cumsum(sizes[:, 0]) - sizes[:, 0]).astype(np.uint64)
+    model = Model(folder, shards, first_ids, n_tokens, n_words)
+
+    def count_triples(batches):
+        hasher, files, triples = SpanHasher(), Files(model), Gathered(3, 2)
+        for batch in batches:
+            for texts in text_blocks(batch.column(0)):
+                tokens, bounds = token_hashes(texts, hasher)
+                words, at = np.unique(tokens, return_inverse=True)
+                ids = files.number(words)[0][at]
+                triples.add([contexts_of(ids, bounds), ids, np.ones(len(ids), np.uint64)])
+                if triples.size > FOLD // 2 and len(triples.total()[0]) > FOLD // 2:
+                    yield _dealt(triples.total(), mix(triples.total()[0]), shards)
+                    triples = Gathered(3, 2)
+        yield _dealt(triples.total(), mix(triples.total()[0]), shards)
+
+    def merge_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, (contexts, words, counts), _ = _received(batches, 3, 2)
+        keys = triple_keys(contexts, words)
+        order = np.argsort(keys)
+        _write(folder, f"triples-{shard}", [keys[order], counts[order]])
+        found, first = np.unique(contexts, return_index=True)
+        followers = _followers(counts, first)
+        # Most contexts have the same few figures, so these are stored once.
+        mark = np.zeros(len(found), np.uint64)
+        for column in followers:
+            mark = mark * np.uint64(MULTIPLIER) + column
+        _, example, figures = np.unique(mark, return_index=True, return_inverse=True)
+        _write(folder, f"contexts-{shard}", [found, figures, *(c[example] for c in followers)])
+        yield _batch([("sums", shard, _sums(0, counts))])
+        pairs, before = np.unique(((contexts & _LOW) << _HALF) | words, return_counts=True)
+        yield _dealt([pairs, before], mix(pairs), shards)
+
+    def merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, (pairs, counts), sums = _received(batches, 2, 1)
+        _write(folder, f"pairs-{shard}", [pairs, counts])
+        yield _batch([*sums, ("sums", shard, _sums(1, counts))])
+        words, first = np.unique(pairs >> _HALF, return_index=True)
+        followed, before = np.unique(pairs & _LOW, return_counts=True)
+        rows = Gathered(6, 1)
+        rows.add([words, *_followers(counts, first), np.zeros(len(words), np.uint64)])
+        rows.add([followed, *[np.zeros(len(followed), np.uint64)] * 4, before.astype(np.uint64)])
+        yield _dealt(rows.total(), mix(rows.total()[0]), shards)
+
+    def merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, links, sums = _received(batches, 6, 1)
+        _write(folder, f"links-{shard}", links)
+        yield _batch([*sums, ("sums", shard, _sums(2, links[-1]))])
+
+    links = merged(merged(merged(texts.mapInArrow(count_triples, _ROWS), merge_triples), merge_pairs), merge_links)
+    levels = np.zeros((3, 5), np.int64)
+    for row in links.toLocalIterator():  # three small rows for each shard
+        levels += np.frombuffer(bytes(row["data"]), np.int64).reshape(3, 5)
+    found = tuple(discounts(level[:4]) for level in levels)
+    one, two, _, _, n = levels[2].tolist()
+    n_pairs = int(levels[1, 4])
+    backoff = (found[2][0] * one + found[2][1] * two + found[2][2] * (n - one - two)) / max(1, n_pairs)
+    return model._replace(n_pairs=n_pairs, discounts=found, word_backoff=backoff)
+
+
+def _discount(counts: np.ndarray, by_count: tuple[float, float, float]) -> np.ndarray:
+    return np.array([0.0, *by_count])[np.minimum(counts, 3).astype(np.int64)]
 
-    def total(rows: DataFrame, width: int) -> np.ndarray:
-        """Sums over one small row for each shard."""
-        return sum((np.frombuffer(bytes(r["keys"]), np.int64) for r in rows.collect()), np.zeros(width, np.int64))
 
-    n_words, n_tokens, n_pairs, *pair_counts = total(merged.where("kind = 'sums'"), 7).tolist()
-    *word_counts, often = total(before, 5).tolist()
-    by_word = discounts(np.array(word_counts))
-    backoff = (by_word[0] * word_counts[0] + by_word[1] * word_counts[1] + by_word[2] * often) / max(1, n_pairs)
-    return Model(folder, shards, n_tokens, n_words, n_pairs, discounts(np.array(pair_counts)), by_word, backoff)
+def _interpolated(count: np.ndarray, followers: np.ndarray, by_count: tuple[float, float, float], lower: np.ndarray) -> np.ndarray:
+    """Probability of a word after its context, given that after the shorter context."""
+    total, saved = followers[0], np.array(by_count) @ followers[1:]
+    chance = (np.maximum(count - _discount(count, by_count), 0) + saved * lower) / np.maximum(total, 1)
+    return np.where(total > 0, chance, lower)
 
 
 class Scorer:
-    """Looks tokens up in the stored arrays, each file mapped when first needed."""
+    """Looks the tokens of texts up in a model."""
 
     def __init__(self, model: Model) -> None:
-        self.model, self.files, self.hasher = model, {}, SpanHasher()
-
-    def _find(self, name: str, keys: np.ndarray, shard: np.ndarray, columns: int) -> list[np.ndarray]:
-        """Values of sorted keys, 0 where a key is not stored."""
-        out = [np.zeros(len(keys)) for _ in range(columns - 1)]
-        bounds = np.searchsorted(shard, np.arange(self.model.shards + 1))
-        for i in np.flatnonzero(np.diff(bounds)).tolist():
-            if (name, i) not in self.files:
-                self.files[name, i] = _read(self.model.folder, f"{name}-{i}", columns)
-            stored, *values = self.files[name, i]
-            part = slice(bounds[i], bounds[i + 1])
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
-                found = stored[at] == keys[part]
-                for o, v in zip(out, values):
-                    o[part] = np.where(found, v[at], 0)
-        return out
+        self.model, self.files, self.hasher = model, Files(model), SpanHasher()
 
     def score(self, texts: Texts) -> list[np.ndarray]:
         """For each text: tokens, known tokens, log10 probability by word counts alone, and by the model."""
-        m = self.model
+        m, files = self.model, self.files
         tokens, bounds = token_hashes(texts, self.hasher)
         words, word_at = np.unique(tokens, return_inverse=True)
-        (count,) = self._find("words", words, _shard_of(words, m.shards), 2)
-        halves = words >> _HALF
-        (before,) = self._find("before", halves, _shard_of(words, m.shards), 2)
-        alone = (np.maximum(before - _discount(before, m.word_discounts), 0) + m.word_backoff * m.n_pairs / (m.n_words + 1)) / max(1, m.n_pairs)
-        pairs, first, pair_at = np.unique(pairs_of(tokens, bounds), return_index=True, return_inverse=True)
-        (together,) = self._find("pairs", pairs, _shard_of(pairs, m.shards), 2)
-        total, one, two, more = self._find("contexts", pairs >> _HALF, _shard_of(pairs, m.shards), 5)
-        saved = one * m.pair_discounts[0] + two * m.pair_discounts[1] + more * m.pair_discounts[2]
-        lower = alone[word_at[first]]
-        known = (np.maximum(together - _discount(together, m.pair_discounts), 0) + saved * lower) / np.maximum(total, 1)
-        chance = np.log10(np.where(total > 0, known, lower))
+        ids, count = files.number(words)
         base = np.log10((count + 0.5) / (m.n_tokens + 0.5 * (m.n_words + 1)))
+        ids = ids[word_at]
+        contexts = contexts_of(ids, bounds)
+        keys, first, key_at = np.unique(triple_keys(contexts, ids), return_index=True, return_inverse=True)
+        contexts, ids = contexts[first], ids[first]
+
+        single, at = np.unique(np.concatenate([ids, contexts & _LOW]), return_inverse=True)
+        links = files.values("links", 6, single, mix(single))
+        before, followers = links[4, at[: len(ids)]], links[:4, at[len(ids) :]]
+        alone = np.maximum(before - _discount(before, m.discounts[2]), 0) / max(1, m.n_pairs) + m.word_backoff / (m.n_words + 1)
+        pairs, at = np.unique(((contexts & _LOW) << _HALF) | ids, return_inverse=True)
+        after_one = _interpolated(files.values("pairs", 2, pairs, mix(pairs))[0, at], followers, m.discounts[1], alone)
+        together = files.values("triples", 2, keys, mix(contexts))[0]
+        longer, at = np.unique(contexts, return_inverse=True)
+        followers = np.zeros((4, len(longer)))
+        for _, part, place, stored in files.find("contexts", 6, longer, mix(longer)):
+            followers[:, part] = [column[stored[1][place]] for column in stored[2:]]
+        chance = np.log10(_interpolated(together, followers[:, at], m.discounts[0], after_one))
         starts = bounds[:-1]
         return [np.diff(bounds), np.add.reduceat((count > 0)[word_at].astype(np.int64), starts),
-                np.add.reduceat(base[word_at], starts), np.add.reduceat(chance[pair_at], starts)]
-
-
-def _discount(counts: np.ndarray, by_count: tuple[float, float, float]) -> np.ndarray:
-    return np.array([0.0, *by_count])[np.minimum(counts, 3).astype(np.int64)]
+                np.add.reduceat(base[word_at], starts), np.add.reduceat(chance[key_at], starts)]
 
 
 def score_texts(text: Column, model: Model) -> Column:
