@@ -33,7 +33,7 @@ END = np.uint64(0xE2D0FF1A77B4C3A5)
 #: Numbers of the mark before the first word and of a word that was not counted; counted words have those between.
 START, UNKNOWN = 0, 0xFFFFFFFF
 #: Text that one shard stands for, about.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Rows gathered before equal ones are added up.
 FOLD = 1 << 21
 _LOW = np.uint64(0xFFFFFFFF)
@@ -75,10 +75,6 @@ def contexts_of(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (earlier << _HALF) | before
 
 
-def triple_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(contexts) + words)
-
-
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> _HALF) * np.uint64(shards)) >> _HALF
 
@@ -170,6 +166,40 @@ def _followers(counts: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return [np.add.reduceat(c.astype(np.uint64), first) for c in (counts, counts == 1, counts == 2, counts > 2)]
 
 
+def _in_bytes(counts: np.ndarray) -> list[np.ndarray]:
+    """Counts as one byte each, with the places and values of those that need more."""
+    many = np.flatnonzero(counts >= 255)
+    return [np.minimum(counts, 255).astype(np.uint8), many, counts[many]]
+
+
+def _counts_at(at: np.ndarray, low: np.ndarray, many: np.ndarray, values: np.ndarray) -> np.ndarray:
+    out = low[at].astype(np.float64)
+    more = np.flatnonzero(out == 255)
+    if len(more):
+        out[more] = values[np.searchsorted(many, at[more])]
+    return out
+
+
+def _places(stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in a sorted array, and whether it is there."""
+    if not len(stored):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
+    return at, stored[at] == keys
+
+
+def _places_between(stored: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The first place from ``start`` to ``end``, a sorted stretch for each key, that holds no less than the key."""
+    start, end = start.copy(), end.copy()
+    left = np.flatnonzero(start < end)
+    while len(left):
+        middle = (start[left] + end[left]) // 2
+        less = stored[middle] < keys[left]
+        start[left[less]], end[left[~less]] = middle[less] + 1, middle[~less]
+        left = left[start[left] < end[left]]
+    return start
+
+
 def _write(folder: str, name: str, arrays: list[np.ndarray]) -> None:
     """Store arrays of whole numbers, all but the first in as few bytes as they need.
 
@@ -179,13 +209,13 @@ def _write(folder: str, name: str, arrays: list[np.ndarray]) -> None:
     own = f"{path}/.{name}-{uuid.uuid4().hex}"
     arrays = [arrays[0], *(a.astype(np.min_scalar_type(int(a.max(initial=0)))) for a in arrays[1:])]
     with store.open_output_stream(own) as out:
-        out.write(np.array([(a.itemsize, len(a)) for a in arrays], np.int64).tobytes())
+        out.write(np.array([len(arrays), *(n for a in arrays for n in (a.itemsize, len(a)))], np.int64).tobytes())
         for a in arrays:
             out.write(a.tobytes() + bytes(-a.nbytes % 8))
     store.move(own, f"{path}/{name}")
 
 
-def _read(folder: str, name: str, columns: int) -> list[np.ndarray]:
+def _read(folder: str, name: str) -> list[np.ndarray]:
     """The arrays of a file, mapped into memory; a file in a remote store is fetched once for each task."""
     store, path = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
@@ -198,8 +228,10 @@ def _read(folder: str, name: str, columns: int) -> list[np.ndarray]:
                 copy.write(block)
             copy.flush()
             data = np.memmap(copy, np.uint8, "r")
-    arrays, at = [], 16 * columns
-    for size, length in data[:at].view(np.int64).reshape(columns, 2).tolist():
+    data = data.view(np.ndarray)
+    at = 8 + 16 * int(data[:8].view(np.int64)[0])
+    arrays = []
+    for size, length in data[8:at].view(np.int64).reshape(-1, 2).tolist():
         arrays.append(data[at : at + size * length].view(f"u{size}"))
         at += size * length + -size * length % 8
     return arrays
@@ -211,35 +243,65 @@ class Files:
     def __init__(self, model: Model) -> None:
         self.model, self.files = model, {}
 
-    def find(self, name: str, columns: int, keys: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """For each shard: its number, which of the sorted keys it holds, where they stand, and its arrays."""
+    def arrays(self, name: str, shard: int) -> list[np.ndarray]:
+        if (name, shard) not in self.files:
+            self.files[name, shard] = _read(self.model.folder, f"{name}-{shard}")
+        return self.files[name, shard]
+
+    def shards(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard that holds any of the hashes, and which, in their order."""
         shard = _shard_of(hashes, self.model.shards)
         order = np.argsort(shard, kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
         for i in np.flatnonzero(np.diff(bounds)).tolist():
-            if (name, i) not in self.files:
-                self.files[name, i] = _read(self.model.folder, f"{name}-{i}", columns)
-            stored, part = self.files[name, i], order[bounds[i] : bounds[i + 1]]
-            if len(stored[0]):
-                at = np.minimum(np.searchsorted(stored[0], keys[part]), len(stored[0]) - 1)
-                same = stored[0][at] == keys[part]
-                yield i, part[same], at[same], stored
-
-    def values(self, name: str, columns: int, keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """A row for each column but the first, with 0 where a key is not stored."""
-        out = np.zeros((columns - 1, len(keys)))
-        for _, part, at, stored in self.find(name, columns, keys, hashes):
-            for row, column in zip(out, stored[1:]):
-                row[part] = column[at]
-        return out
+            yield i, order[bounds[i] : bounds[i + 1]]
 
     def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and counts of words, given their sorted hashes."""
         ids, counts = np.full(len(hashes), UNKNOWN, np.uint64), np.zeros(len(hashes))
-        for i, part, at, stored in self.find("words", 2, hashes, hashes):
-            ids[part], counts[part] = self.model.first_ids[i] + at, stored[1][at]
+        for i, part in self.shards(hashes):
+            words, stored = self.arrays("words", i)
+            at, found = _places(words, hashes[part])
+            ids[part[found]], counts[part[found]] = self.model.first_ids[i] + at[found].astype(np.uint64), stored[at[found]]
         return ids, counts
 
+    def links(self, ids: np.ndarray) -> np.ndarray:
+        """For words by number: the total, ones, twos and more of what follows them, and how many words they follow."""
+        out = np.zeros((5, len(ids)))
+        for i, part in self.shards(mix(ids)):
+            words, *columns = self.arrays("links", i)
+            at, found = _places(words, ids[part])
+            out[:, part[found]] = [c[at[found]] for c in columns]
+        return out
+
+    def pairs(self, pairs: np.ndarray) -> np.ndarray:
+        """How many different words stand before each pair."""
+        out = np.zeros(len(pairs))
+        for i, part in self.shards(mix(pairs)):
+            contexts, (last, *counts) = self.arrays("contexts", i)[0], self.arrays("pairs", i)
+            at, found = _places(contexts, pairs[part])
+            beyond, ending = _places(last, pairs[part])
+            at = np.where(found, at, len(contexts) + beyond)
+            out[part[found | ending]] = _counts_at(at[found | ending], *counts)
+        return out
+
+    def triples(self, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word stands after its context, and the total, ones, twos and more of all that follow it."""
+        together, followers = np.zeros(len(ids)), np.zeros((4, len(ids)))
+        for i, part in self.shards(mix(contexts)):
+            stored, starts, figures, *columns = self.arrays("contexts", i)
+            at, found = _places(stored, contexts[part])
+            at, part = at[found], part[found]
+            followers[:, part] = [c[figures[at]] for c in columns]
+            words, *counts = self.arrays("triples", i)
+            start = starts[at].astype(np.int64)
+            end = start + followers[1:, part].sum(axis=0).astype(np.int64)
+            place = _places_between(words, start, end, ids[part])
+            same = np.flatnonzero(place < end)
+            same = same[words[place[same]] == ids[part[same]]]
+            together[part[same]] = _counts_at(place[same], *counts)
+        return together, followers
+
 
 def discounts(counts: np.ndarray) -> tuple[float, float, float]:
     """Discounts for counts of one, two and more, from how many entries have counts one to four."""
@@ -303,9 +365,7 @@ def train_model(docs: DataFrame, text: str = "text") -> Model:
 
     def merge_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, (contexts, words, counts), _ = _received(batches, 3, 2)
-        keys = triple_keys(contexts, words)
-        order = np.argsort(keys)
-        _write(folder, f"triples-{shard}", [keys[order], counts[order]])
+        _write(folder, f"triples-{shard}", [words.astype(np.uint32), *_in_bytes(counts)])
         found, first = np.unique(contexts, return_index=True)
         followers = _followers(counts, first)
         # Most contexts have the same few figures, so these are stored once.
@@ -313,14 +373,19 @@ def train_model(docs: DataFrame, text: str = "text") -> Model:
         for column in followers:
             mark = mark * np.uint64(MULTIPLIER) + column
         _, example, figures = np.unique(mark, return_index=True, return_inverse=True)
-        _write(folder, f"contexts-{shard}", [found, figures, *(c[example] for c in followers)])
+        _write(folder, f"contexts-{shard}", [found, first, figures, *(c[example] for c in followers)])
         yield _batch([("sums", shard, _sums(0, counts))])
         pairs, before = np.unique(((contexts & _LOW) << _HALF) | words, return_counts=True)
         yield _dealt([pairs, before], mix(pairs), shards)
 
     def merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, (pairs, counts), sums = _received(batches, 2, 1)
-        _write(folder, f"pairs-{shard}", [pairs, counts])
+        # A pair is a context too unless it ends a text, so its count stands where the context does.
+        contexts = _read(folder, f"contexts-{shard}")[0]
+        at, found = _places(contexts, pairs)
+        placed = np.zeros(len(contexts), np.uint64)
+        placed[at[found]] = counts[found]
+        _write(folder, f"pairs-{shard}", [pairs[~found], *_in_bytes(np.concatenate([placed, counts[~found]]))])
         yield _batch([*sums, ("sums", shard, _sums(1, counts))])
         words, first = np.unique(pairs >> _HALF, return_index=True)
         followed, before = np.unique(pairs & _LOW, return_counts=True)
@@ -371,24 +436,19 @@ class Scorer:
         base = np.log10((count + 0.5) / (m.n_tokens + 0.5 * (m.n_words + 1)))
         ids = ids[word_at]
         contexts = contexts_of(ids, bounds)
-        keys, first, key_at = np.unique(triple_keys(contexts, ids), return_index=True, return_inverse=True)
+        _, first, triple_at = np.unique(mix(mix(contexts) + ids), return_index=True, return_inverse=True)
         contexts, ids = contexts[first], ids[first]
 
         single, at = np.unique(np.concatenate([ids, contexts & _LOW]), return_inverse=True)
-        links = files.values("links", 6, single, mix(single))
+        links = files.links(single)
         before, followers = links[4, at[: len(ids)]], links[:4, at[len(ids) :]]
         alone = np.maximum(before - _discount(before, m.discounts[2]), 0) / max(1, m.n_pairs) + m.word_backoff / (m.n_words + 1)
         pairs, at = np.unique(((contexts & _LOW) << _HALF) | ids, return_inverse=True)
-        after_one = _interpolated(files.values("pairs", 2, pairs, mix(pairs))[0, at], followers, m.discounts[1], alone)
-        together = files.values("triples", 2, keys, mix(contexts))[0]
-        longer, at = np.unique(contexts, return_inverse=True)
-        followers = np.zeros((4, len(longer)))
-        for _, part, place, stored in files.find("contexts", 6, longer, mix(longer)):
-            followers[:, part] = [column[stored[1][place]] for column in stored[2:]]
-        chance = np.log10(_interpolated(together, followers[:, at], m.discounts[0], after_one))
+        after_one = _interpolated(files.pairs(pairs)[at], followers, m.discounts[1], alone)
+        chance = np.log10(_interpolated(*files.triples(contexts, ids), m.discounts[0], after_one))
         starts = bounds[:-1]
         return [np.diff(bounds), np.add.reduceat((count > 0)[word_at].astype(np.int64), starts),
-                np.add.reduceat(base[word_at], starts), np.add.reduceat(chance[key_at], starts)]
+                np.add.reduceat(base[word_at], starts), np.add.reduceat(chance[triple_at], starts)]
 
 
 def score_texts(text: Column, model: Model) -> Column:

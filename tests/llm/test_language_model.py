@@ -47,7 +47,7 @@ def test_scores_equal_a_direct_calculation(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(language_model, "SHARD_BYTES", shard_bytes)
     rng = random.Random(3)
     words = ["the", "The", "cat", "dog", "sat", "on", "mat", "é", "ran"]
-    training = [" ".join(rng.choices(words, k=rng.randint(0, 12))) for _ in range(120)]
+    training = [" ".join(rng.choices(words, k=rng.randint(0, 12))) for _ in range(120)] + ["on and on"] * 300
     texts = [*training[:20], "", "the bird sat on the mat", "bird bird", "the the the the the"]
     model = train_model(spark.createDataFrame([(t,) for t in training], "text string"))
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
