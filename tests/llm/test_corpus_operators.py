@@ -18,7 +18,7 @@ from logslice.llm.language_model import score_texts, train_model
 from logslice.llm.line_duplicates import drop_repeated_lines, repeated_lines, within_edits
 from logslice.llm.main_text import extract_main_text
 from logslice.llm.mixing import mix_sources, plan_mix
-from logslice.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from logslice.llm.near_duplicates import _sharing_rare, drop_near_duplicates, near_duplicate_groups
 from logslice.llm.quality import judge_quality
 from logslice.llm.repeated_passages import repeated_passages
 from logslice.llm.token_counts import TokenCounter, count_tokens, read_merges
@@ -161,6 +161,17 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
         assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+def test_only_documents_that_share_rare_shingles_are_compared(spark):
+    rng = random.Random(5)
+    base = words(rng, 100)
+    texts = [[w if rng.random() < 0.7 else words(rng, 1)[0] for w in base] for _ in range(40)]
+    texts.append([*texts[0][:-1], "end"])
+    docs = table(spark, [" ".join(t) for t in texts]).select(F.col("doc_id").alias("id"), "text")
+    members = docs.select("id", F.col("id").alias("component"), F.lit(True).alias("apart"))
+    pairs = {tuple(r) for r in _sharing_rare(docs, members, 2, 80).collect()}
+    assert pairs == {(0, 40), (40, 0)}
+
+
 def test_contamination_equals_direct_search(spark):
     rng = random.Random(4)
     items = [words(rng, n) for n in (30, 12, 10, 4, 1)] + [[]]
