@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logslice.operators import metrics as M
@@ -21,6 +21,11 @@ def distinct_objects(log_files: DataFrame) -> DataFrame:
     return first.select("file_key", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def _digest(text: str) -> Column:
+    """A SHA-256 digest that stands for a long text where rows are only compared; null stays null."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def ingest_audit_per_file(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """Per delivered object: lines, valid, invalid, late, and the valid time range.
 
@@ -52,7 +57,8 @@ def redelivered_objects(log_files: DataFrame, log_lines: DataFrame) -> DataFrame
     One row per ``(lb_name, node_ip, window_start)`` with two or more distinct
     objects. ``same_lines`` is exact: every distinct ``(line_no, value)`` of
     the group must occur in all of its objects (and all objects are empty or
-    none is). Only the lines of redelivered objects are shuffled.
+    none is). Lines are shuffled as digests, so the work does not depend on
+    their length.
     """
     objects = distinct_objects(log_files)
     groups = objects.groupBy("lb_name", "node_ip", "window_start").agg(
@@ -62,7 +68,7 @@ def redelivered_objects(log_files: DataFrame, log_lines: DataFrame) -> DataFrame
     ).where(F.col("copies") >= 2)
     members = objects.join(groups.select("lb_name", "node_ip", "window_start", "copies"),
                            ["lb_name", "node_ip", "window_start"])
-    pairs = log_lines.select("file_key", "line_no", "value").join(
+    pairs = log_lines.select("file_key", "line_no", _digest("value").alias("value")).join(
         members.select("file_key", "lb_name", "node_ip", "window_start", "copies"), "file_key"
     ).distinct()
     per_pair = pairs.groupBy("lb_name", "node_ip", "window_start", "line_no", "value").agg(
