@@ -99,12 +99,17 @@ def deduplicated_hits(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     groups = objects.groupBy(*window).agg(F.min("file_key").alias("_group"), F.count(F.lit(1)).alias("n")).where("n > 1")
     redelivered = objects.join(groups, window).select("file_key", "delivered_at", "_group")
     hits = parse_lines(log_lines, keep=("file_key", "line_no", "value")).where("reason is null")
-    # Only lines of redelivered objects are told apart by their text, so only theirs is shuffled.
-    keyed = hits.join(redelivered, "file_key", "left").withColumn("_text", F.when(F.col("_group").isNotNull(), F.col("value")))
-    first = keyed.groupBy(F.coalesce("_group", "file_key").alias("_object"), "line_no", "_text").agg(
+    hits = hits.select("file_key", "line_no", "ip", "ts_sec", "url", _digest("value").alias("_digest"))
+    # Only lines of redelivered objects are told apart by their text, and only their rows name the object twice.
+    again = F.col("_group").isNotNull()
+    keyed = hits.join(redelivered, "file_key", "left").select(
+        F.coalesce("_group", "file_key").alias("_object"), "line_no", F.when(again, F.col("_digest")).alias("_text"),
+        "delivered_at", F.when(again, F.col("file_key")).alias("file_key"), "ip", "ts_sec", "url",
+    )
+    first = keyed.groupBy("_object", "line_no", "_text").agg(
         F.min(F.struct("delivered_at", "file_key", "ip", "ts_sec", "url")).alias("_first")
     )
-    return first.select("_first.file_key", "line_no", "_first.ip", "_first.ts_sec", "_first.url")
+    return first.select(F.coalesce("_first.file_key", "_object").alias("file_key"), "line_no", "_first.ip", "_first.ts_sec", "_first.url")
 
 
 def reconcile_session_hits(hits: DataFrame, sessions: DataFrame) -> DataFrame:

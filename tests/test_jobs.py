@@ -177,7 +177,7 @@ def test_numbering_survives_split_files(spark, tmp_dir):
 
 def test_lines_are_compared_by_digest(spark, odd):
     files, lines = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("log_files", "log_lines"))
-    for rows in (AU.redelivered_objects(files, lines),):
+    for rows in (AU.redelivered_objects(files, lines), AU.deduplicated_hits(lines, files)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         # Lines lose their text before they meet the manifest.
         assert plan.index("sha2(") > plan.index("Join")
