@@ -172,6 +172,22 @@ def test_only_documents_that_share_rare_shingles_are_compared(spark):
     assert pairs == {(0, 40), (40, 0)}
 
 
+def test_documents_near_a_large_group_are_not_compared_with_all_of_it(spark):
+    rng = random.Random(6)
+    base, footer = words(rng, 100), words(rng, 25)
+    # Made-up copies of one text, then texts that end otherwise, one of them only in its last word.
+    texts = [[words(rng, 1)[0] if i == k % 75 else w for i, w in enumerate(base)] for k in range(200)]
+    texts += [[*base[:80], *footer[:k]] for k in range(20, 25)] + [[*base[:99], "end"]]
+    # Both endings are common elsewhere, so what the texts share is rarer.
+    texts += [[*words(rng, 60), *base[80:], *footer] for _ in range(250)]
+    docs = table(spark, [" ".join(t) for t in texts]).select(F.col("doc_id").alias("id"), "text")
+    members = docs.select("id", F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("component"), (F.col("id") < 206).alias("apart"))
+    sets = [set(zip(t, t[1:])) for t in texts]
+    links = {(a, b) for a in range(200, 206) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    pairs = {(max(r), min(r)) for r in _sharing_rare(docs, members, 2, 80).collect()}
+    assert links <= pairs and len(pairs) <= len(links) + 20
+
+
 def test_contamination_equals_direct_search(spark):
     rng = random.Random(4)
     items = [words(rng, n) for n in (30, 12, 10, 4, 1)] + [[]]
