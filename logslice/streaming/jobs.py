@@ -46,8 +46,10 @@ def top_url_of(client_url: DataFrame) -> DataFrame:
     return M.top_url_from_counts(client_url.select("ip", "url", F.col("n").alias("hits")))
 
 
-def most_engaged_of(client_url: DataFrame, k: int = 10) -> DataFrame:
-    return M.rank_top(avg_time_of(client_url), "avg_time_sec", k).select("rank", "ip", "avg_time_sec")
+def most_engaged_of(client_url: DataFrame, k: int = 10, averages: DataFrame | None = None) -> DataFrame:
+    """The top k by average time; ``averages`` is ``avg_time_of`` the same rows, where it is stored already."""
+    averages = avg_time_of(client_url) if averages is None else averages
+    return M.rank_top(averages, "avg_time_sec", k).select("rank", "ip", "avg_time_sec")
 
 
 # ---------------------------------------------------------------- hit streams
@@ -276,6 +278,7 @@ class _LogReportStream(SessionReportStream):
         self.k = k
         self.clients = HitRollupStream(spark, f"{self.root}/clients", PER_CLIENT_URL)
         self._parsed: DataFrame | None = None
+        self.published = False  # whether the folders and the top k have all batches so far
 
     def prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if self._parsed is not None:
@@ -289,7 +292,8 @@ class _LogReportStream(SessionReportStream):
         return hits
 
     def after_refresh(self, batch_id: int) -> None:
-        if batch_id >= 0 and batch_id % self.publish_every != 0:
+        self.published = batch_id < 0 or batch_id % self.publish_every == 0
+        if not self.published:
             return
         reports = f"{self.root}/reports_text"
         for name, cols, keys in (
@@ -301,8 +305,11 @@ class _LogReportStream(SessionReportStream):
             if rows is not None:
                 write_report(rows.select(*cols), f"{reports}/{name}", sort_by=keys, mode="overwrite")
         client_url = self.clients.rollup()
-        write_report(avg_time_of(client_url), f"{reports}/{J.AVG_TIME_DIR}", mode="overwrite")
-        most_engaged_of(client_url, self.k).write.mode("overwrite").parquet(f"{self.root}/top")
+        # One row a client is stored, so that only this step folds the clients' rollup.
+        avg_time_of(client_url).write.mode("overwrite").parquet(f"{self.root}/averages")
+        averages = self.spark.read.parquet(f"{self.root}/averages")
+        write_report(averages, f"{reports}/{J.AVG_TIME_DIR}", mode="overwrite")
+        most_engaged_of(client_url, self.k, averages).write.mode("overwrite").parquet(f"{self.root}/top")
 
     def invalid_lines(self) -> int:
         if not list_dirs(self.spark, f"{self.root}/invalid"):
@@ -326,6 +333,7 @@ def stream_log_reports(spark: SparkSession, lines_stream: DataFrame, root: str,
     query = job.run(lines_stream, _checkpoint(root, checkpoint), available_now)
     if not available_now:
         return query
-    job.after_refresh(-1)
+    if not job.published:
+        job.after_refresh(-1)
     print(f"invalid lines dropped: {job.invalid_lines()}")
     return spark.read.parquet(f"{base}/top")

@@ -246,3 +246,37 @@ def test_compaction_writes_only_days_with_new_rows(spark, tmp_dir):
     assert bag(store.read().collect()) == bag(partial_rollup(everything, PER_SECOND).collect())
     late = partial_rollup(everything.where("ts_sec >= 2 * 86400 + 3"), PER_SECOND)
     assert bag(store.read(since_sec=2 * 86_400 + 3).collect()) == bag(late.collect())
+
+
+def line_stream(spark, folder, parts):
+    """Files of made-up log lines, one for each micro-batch."""
+    os.makedirs(folder, exist_ok=True)
+    for i, part in enumerate(parts):
+        path = f"{folder}/c{i}.parquet"
+        pq.write_table(pa.table({"value": pa.array(part, pa.string())}), path)
+        os.utime(path, (time.time() + i, time.time() + i))
+    return spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_log_reports_are_published_once_a_batch(spark, tmp_dir, monkeypatch):
+    written = []
+    original = SJ.write_report
+
+    def counted(rows, path, **how):
+        written.append(os.path.basename(path))
+        original(rows, path, **how)
+
+    monkeypatch.setattr(SJ, "write_report", counted)
+    # The last batch has only damaged lines, made up for the test.
+    stream = line_stream(spark, f"{tmp_dir}/src", [G.LINES, ["", "a b c"]])
+    first = SJ.stream_log_reports(spark, stream, f"{tmp_dir}/job").collect()
+    assert len(written) == 8 and len(set(written)) == 4
+    # A run without new lines still leaves all folders complete.
+    assert SJ.stream_log_reports(spark, line_stream(spark, f"{tmp_dir}/src", []), f"{tmp_dir}/job").collect() == first
+    assert len(written) == 12
+
+
+def test_log_reports_without_any_valid_line(spark, tmp_dir):
+    # Damaged lines, made up for the test.
+    stream = line_stream(spark, f"{tmp_dir}/src", [["", None, "a b c"]])
+    assert SJ.stream_log_reports(spark, stream, f"{tmp_dir}/job").collect() == []
