@@ -61,3 +61,21 @@ def test_reports_match_duckdb(spark, request, which, tmp_dir):
     assert_same_rows(V.page_moves(I.filter_valid_hits(lines)), con, V.PAGE_MOVES_SQL)
     assert_same_rows(B.backend_health(lines), con, B.BACKEND_HEALTH_SQL)
     assert_same_rows(V.client_retention(spark.read.parquet(f"{tables}/web_hits.parquet")), con, V.CLIENT_RETENTION_SQL)
+
+
+def test_live_visits_read_the_hits_once(spark):
+    rows = [("10.0.0.1", 3_500, "/a", 2), ("10.0.0.1", 3_700, "/b", 1), ("10.0.0.1", 3_700, "/b", 1), ("10.0.0.1", 3_900, "/a", 1),
+            ("10.0.0.1", 4_500, "/a", 1), ("10.0.0.2", 4_100, None, 1), (None, 4_850, "/c", 1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "ip string, ts_sec bigint, url string, n bigint"
+    visits = V.live_visits(spark.createDataFrame(rows, schema).mapInPandas(counted, schema))
+    assert sorted(map(tuple, visits.collect())) == [
+        ("10.0.0.1", 3_500, 3_900, 5, 2, False), ("10.0.0.1", 4_500, 4_500, 1, 1, False), ("10.0.0.2", 4_100, 4_100, 1, 0, False)
+    ]
+    assert read.value == len(rows)
