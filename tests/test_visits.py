@@ -79,3 +79,16 @@ def test_live_visits_read_the_hits_once(spark):
         ("10.0.0.1", 3_500, 3_900, 5, 2, False), ("10.0.0.1", 4_500, 4_500, 1, 1, False), ("10.0.0.2", 4_100, 4_100, 1, 0, False)
     ]
     assert read.value == len(rows)
+
+
+def test_steps_worked_by_hand(spark):
+    hits = [("a", 3_500, "/x"), ("a", 3_500, "/x"), ("a", 3_550, "/x"), ("a", 3_650, "/x"), ("a", 3_650, "/b"), ("a", 3_950, "/x"),
+            ("a", 4_251, "/x"), ("a", 4_251, "/y"), ("a", 7_300, "/y"), ("b", 3_650, "/x"), (None, 3_650, "/x"), ("b", 3_651, None)]
+    steps = V.visit_steps(spark.createDataFrame(hits, HITS))
+    # A page's URL is carried once, and stored hits are not put in order again by their piece.
+    assert steps.columns == ["ip", "visit_no", "ts_sec", "url"]
+    assert steps._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 3
+    assert sorted(map(tuple, steps.collect())) == [
+        ("a", 1, 3_500, "/x"), ("a", 1, 3_650, "/b"), ("a", 1, 3_650, "/x"), ("a", 2, 4_251, "/x"), ("a", 2, 4_251, "/y"), ("a", 3, 7_300, "/y"),
+        ("b", 1, 3_650, "/x")
+    ]
